@@ -11,3 +11,13 @@ every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query._
 @every_query
 def test_captured_tables(spark, data, query):
     assert_matches_sql(query(spark, data), SQL_OF[query], data)
+
+
+@every_query
+def test_awkward_tables(spark, awkward_data, query):
+    assert_matches_sql(query(spark, awkward_data), SQL_OF[query], awkward_data)
+
+
+@every_query
+def test_empty_tables(spark, empty_data, query):
+    assert_matches_sql(query(spark, empty_data), SQL_OF[query], empty_data)

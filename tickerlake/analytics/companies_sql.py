@@ -25,5 +25,5 @@ SELECT exchange_code, {utc("fetched_at")} AS fetched_at, symbol,
        later.description AS new_description, later.security_type AS new_type
 FROM records later
 FULL JOIN (SELECT * REPLACE (nth + 1 AS nth) FROM records) earlier USING (exchange_code, nth, symbol)
-JOIN (SELECT DISTINCT exchange_code, nth, fetched_at FROM numbered) USING (exchange_code, nth)
+JOIN (SELECT DISTINCT exchange_code, nth, fetched_at FROM numbered WHERE nth > 1) USING (exchange_code, nth)
 WHERE change <> 'changed' OR old_description IS DISTINCT FROM new_description OR old_type IS DISTINCT FROM new_type"""
