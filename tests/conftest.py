@@ -58,3 +58,9 @@ def awkward_data(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    """The captured tables, then tables full of edge cases, then empty tables."""
+    return request.getfixturevalue(request.param)

@@ -2,22 +2,17 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 from tests.sql_cases import SQL_OF
 
 every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
 
 @every_query
-def test_captured_tables(spark, data, query):
-    assert_matches_sql(query(spark, data), SQL_OF[query], data)
+def test_result_equals_sql(spark, any_data, query):
+    assert_matches_sql(query(spark, any_data), SQL_OF[query], any_data)
 
 
 @every_query
-def test_awkward_tables(spark, awkward_data, query):
-    assert_matches_sql(query(spark, awkward_data), SQL_OF[query], awkward_data)
-
-
-@every_query
-def test_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), SQL_OF[query], empty_data)
+def test_the_awkward_tables_give_the_query_something_to_find(awkward_data, query):
+    assert sql_rows(SQL_OF[query], awkward_data)

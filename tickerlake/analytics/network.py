@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import article_copies
-from tickerlake.operators.affiliation import double_ties, neighbour_counts, page_rank, shared_memberships
+from tickerlake.operators.affiliation import double_ties, neighbour_counts, shared_memberships
 from tickerlake.operators.components import connected_components
+from tickerlake.operators.pagerank import page_rank
 from tickerlake.operators.pairs import pairs_sharing
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import run_together, stored_copy

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.clock import epoch_day, is_known_time
 from tickerlake.functions.values import numeric, real_date
 from tickerlake.operators.decoding import with_computed_once
-from tickerlake.operators.selection import keep_last
+from tickerlake.operators.selection import keep_last, pair_order
 
 FREQUENCIES = ("quarterly", "annual")
 
@@ -23,8 +23,7 @@ def daily_closes(quotes: DataFrame, *extra: str) -> DataFrame:
 
     After this step the calendar bounds a symbol's rows, however often it was polled, so windows by symbol are safe.
     """
-    # Time and sequence as one decimal: unlike a struct, that keeps the aggregation hash-based.
-    order = F.expr("CAST(t AS decimal(12, 0)) * 100000000000000000000BD + seq AS order")
+    order = F.expr(pair_order("t", "seq")).alias("order")
     dated = priced_quotes(quotes).select("*", epoch_day(F.col("t")).alias("day"), order)
     picks = [F.max_by(name, "order").alias(name) for name in extra]
     return dated.groupBy("symbol", "day").agg(F.max_by("c", "order").alias("close"), *picks)
@@ -75,23 +74,27 @@ def _lists(frequency: str, metrics: Sequence[str] | None) -> Column:
     return (F.map_filter(lists, lambda name, _: name.isin(*metrics)) if metrics else lists).alias(frequency)
 
 
-def dated_points(polls: DataFrame, *columns: str) -> DataFrame:
-    """One row per point with a real date: `frequency`, `metric`, `position`, `period` and `v`, after `columns`."""
+def metric_lists(polls: DataFrame, *columns: str) -> DataFrame:
+    """One row per series of each poll: `frequency`, `metric` and its list of `points`, after `columns`."""
     series = ", ".join(f"'{name}', {name}" for name in FREQUENCIES if name in polls.columns)
-    points = (
-        polls.selectExpr(*columns, f"explode(map({series})) AS (frequency, lists)")
-        .selectExpr(*columns, "frequency", "explode(lists) AS (metric, points)")
-        .selectExpr(*columns, "frequency", "metric", "posexplode(points) AS (position, point)")
-    )
+    by_frequency = polls.selectExpr(*columns, f"explode(map({series})) AS (frequency, lists)")
+    return by_frequency.selectExpr(*columns, "frequency", "explode(lists) AS (metric, points)")
+
+
+def dated_points(lists: DataFrame) -> DataFrame:
+    """In place of `points`, one row for each point with a real date: its `position`, `period` and `v`."""
+    others = [name for name in lists.columns if name != "points"]
+    points = lists.selectExpr(*others, "posexplode(points) AS (position, point)")
     dated = with_computed_once(points, real_date(F.col("point.period")).alias("period")).where("period IS NOT NULL")
-    return dated.selectExpr(*columns, "frequency", "metric", "bigint(position) AS position", "period", "point.v")
+    return dated.selectExpr(*others, "bigint(position) AS position", "period", "point.v")
 
 
 def current_points(
     financials: DataFrame, metrics: Sequence[str] | None = None, frequencies: Sequence[str] = FREQUENCIES
 ) -> DataFrame:
     """The `dated_points` of each symbol's last poll, for some metrics or for all that arrive."""
-    return dated_points(current_financials(financials, *[_lists(name, metrics) for name in frequencies]), "symbol")
+    polls = current_financials(financials, *[_lists(name, metrics) for name in frequencies])
+    return dated_points(metric_lists(polls, "symbol"))
 
 
 def quarterly_values(financials: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -121,5 +124,5 @@ def article_copies(news: DataFrame, *fields: str) -> DataFrame:
 def standing_articles(news: DataFrame, *fields: str) -> DataFrame:
     """Per `symbol` and `id`, the `datetime` and `fields` of the last copy to arrive, if it has a known time."""
     copies = article_copies(news, "id", "datetime", *fields).where("id IS NOT NULL").drop("fetched_at")
-    latest = keep_last(copies, ["symbol", "id"], F.struct("seq", "position"))
+    latest = keep_last(copies, ["symbol", "id"], "struct(seq, position)")
     return latest.where(is_known_time(F.col("datetime"))).drop("seq", "position")

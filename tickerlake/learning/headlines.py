@@ -1,31 +1,22 @@
-"""Models of news text: whether a headline foretells a rise, and which themes keep coming back."""
+"""Learning from headlines whether the next close will be higher."""
 
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.analytics.polls import current_profiles, daily_closes, standing_articles
+from tickerlake.analytics.polls import daily_closes, standing_articles
 from tickerlake.functions.clock import epoch_day
-from tickerlake.operators.decoding import with_computed_once
-from tickerlake.sources.appended import empty_frame
+from tickerlake.functions.text import words
 from tickerlake.sources.captures import read_capture
-from tickerlake.workspace import cached, checkpointed
+from tickerlake.workspace import checkpointed
 
 FIRST_TEST_DAY = datetime.date(2024, 5, 1)
 
 _VOCABULARY_SIZE = 1 << 16
-_TERMS_PER_TOPIC = 6
-_TOPIC_SCHEMA = "industry string, month date, topic int, terms string, articles bigint, share double"
-
-
-def _words(text: Column | str) -> Column:
-    """The distinct lower-case words of a text, in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))
 
 
 def labelled_headlines(news: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -33,7 +24,7 @@ def labelled_headlines(news: DataFrame, quotes: DataFrame) -> DataFrame:
     was above the last close up to it. Articles that lack either close are left out.
     """
     articles = standing_articles(news, "headline").where("headline IS NOT NULL")
-    dated = articles.select("symbol", "id", epoch_day(F.col("datetime")).alias("day"), _words("headline").alias("words"))
+    dated = articles.select("symbol", "id", epoch_day(F.col("datetime")).alias("day"), words("headline").alias("words"))
 
     # Outcomes are found once per symbol and day, so the calendar bounds the window, however much news there is.
     news_days = dated.select("symbol", "day").distinct()
@@ -72,52 +63,6 @@ def predict_moves(news: DataFrame, quotes: DataFrame, first_test_day: datetime.d
     return scored.select("symbol", "id", "day", "went_up", probability.alias("probability_up"))
 
 
-def topics_by_industry(news: DataFrame, profiles: DataFrame, topics: int = 10, passes: int = 10) -> DataFrame:
-    """Themes found by latent Dirichlet allocation, and their `share` of each industry's news per month.
-
-    An article counts for its strongest theme, once per industry that it was polled under; `terms` are the
-    theme's most likely words. Symbols without a known industry form the null industry.
-    """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    copies = standing_articles(news, "headline", "summary").select(
-        "symbol",
-        "id",
-        F.trunc(epoch_day(F.col("datetime")), "month").alias("month"),
-        F.array_except(_words(F.concat_ws(" ", "headline", "summary")), stop_words).alias("words"),
-    )
-    classified = copies.join(current_profiles(profiles).select("symbol", "industry"), "symbol", "left")
-    articles = checkpointed(classified.groupBy("industry", "month", "id").agg(F.max_by("words", "symbol").alias("words")))
-
-    encoder = CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE).fit(articles)
-    vocabulary = encoder.vocabulary
-    if not vocabulary:
-        return empty_frame(news.sparkSession, _TOPIC_SCHEMA)
-    documents = encoder.transform(articles)
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=7).fit(documents)
-    terms = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    ]
-
-    mixes = with_computed_once(model.transform(documents), vector_to_array(F.col("topicDistribution")).alias("mix"))
-    strongest = F.expr("IF(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, NULL) AS topic")
-    counts = mixes.groupBy("industry", "month", strongest).agg(F.count("*").alias("articles"))
-    return counts.select(
-        "industry",
-        "month",
-        "topic",
-        F.get(F.lit(terms), "topic").alias("terms"),
-        "articles",
-        F.expr("articles / sum(articles) OVER (PARTITION BY industry, month) AS share"),
-    )
-
-
 def predict_move_from_news_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a higher next close for each recent article."""
     return predict_moves(read_capture(spark, data_dir, "news_polls"), read_capture(spark, data_dir, "quote_polls"))
-
-
-def news_topics_by_industry_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of company news per industry and month."""
-    news = read_capture(spark, data_dir, "news_polls")
-    return topics_by_industry(news, read_capture(spark, data_dir, "profile_polls"))

@@ -55,8 +55,8 @@ def predict_industries(financials: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _companies(financials: DataFrame, profiles: DataFrame) -> DataFrame:
     """`symbol`, `known_industry` and the snapshot's `numbers`, on a scale that is logarithmic in both signs."""
-    scaled = F.transform_values("metric", lambda _, text: F.asinh(numeric(text)))
-    numbers = F.map_filter(scaled, lambda _, x: F.abs(x) < float("inf")).alias("numbers")
+    parsed = F.map_filter(F.transform_values("metric", lambda _, text: numeric(text)), lambda _, x: x.isNotNull())
+    numbers = F.transform_values(parsed, lambda _, x: F.signum(x) * F.log1p(F.abs(x))).alias("numbers")
     labels = current_profiles(profiles).where("industry NOT IN ('', 'N/A')")
     return (
         current_financials(financials, numbers)

@@ -27,8 +27,10 @@ def peer_clusters(financials: DataFrame, clusters: int = 8, restarts: int = 4) -
     points = ratios.withColumns(scores).withColumn("features", array_to_vector(F.array(*RATIOS)))
 
     if companies:
-        runs = [KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster") for seed in range(restarts)]
-        models = run_together(financials.sparkSession, [partial(run.fit, points) for run in runs])
+        # The block solver fails when there are fewer different points than clusters.
+        k_means = partial(KMeans, k=clusters, tol=0.01, solver="row", predictionCol="cluster")
+        fits = [partial(k_means(seed=seed).fit, points) for seed in range(restarts)]
+        models = run_together(financials.sparkSession, fits)
         members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         members = points.withColumn("cluster", F.lit(0))

@@ -11,7 +11,6 @@ from tickerlake.operators.pairs import TILE_SIDE, pairs_sharing
 from tickerlake.workspace import checkpointed
 
 _MASK_BITS = 63
-_MOST_ITERATIONS = 200
 
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -32,7 +31,8 @@ def double_ties(shared: DataFrame) -> DataFrame:
         "struct(degree, node, IF(false, group, NULL) AS group) AS node",
         "struct(group_size AS degree, IF(false, node, NULL) AS node, group) AS group",
     )
-    arcs = checkpointed(corners).selectExpr("stack(2, node, group, group, node) AS (middle, far)")
+    both_ways = "inline(array(struct(node AS middle, group AS far), struct(group AS middle, node AS far)))"
+    arcs = checkpointed(corners).selectExpr(both_ways)
     downhill = arcs.where("far > middle").withColumnRenamed("far", "top")
     paths = downhill.join(arcs, "middle").where("far < top").selectExpr("top", "far", "middle.node AS via")
     cycles = paths.groupBy("top", "far").agg(F.count("*").alias("paths"), F.min("via").alias("first_via"))
@@ -77,50 +77,3 @@ def neighbour_counts(shared: DataFrame, wide_from: int = TILE_SIDE) -> DataFrame
         .groupBy("node")
         .agg(F.sum("neighbors").alias("neighbors"))
     )
-
-
-def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Per `node`, its `strength` and PageRank `score`, where two nodes are tied once per shared group.
-
-    With weights W and strengths S, the scores are S y for the solution of (S - damping W) y = constant. That
-    matrix is symmetric and positive definite, so conjugate gradients solve it in about a fifth of the passes
-    that power iteration needs. Every score ends within the relative `tolerance`.
-    """
-    state = shared.groupBy("node").agg(F.expr("sum(group_size - 1) AS strength"), F.expr("count(*) AS groups"))
-    state = state.selectExpr("*", "0D AS y", "1D AS residual", "1D / strength AS direction")
-    for _ in range(_MOST_ITERATIONS):
-        state = checkpointed(_with_image(state, shared, damping))
-        sums = state.selectExpr(
-            "count(*) AS nodes",
-            "max(abs(residual)) AS error",
-            "sum(residual * residual / strength) AS norm",
-            "sum(direction * image) AS curvature",
-            "sum(residual * image / strength) AS mixed",
-            "sum(image * image / strength) AS image_norm",
-        ).first()
-        if not sums.nodes or sums.error <= tolerance:
-            score = F.col("y") * F.col("strength") * ((1 - damping) / max(sums.nodes, 1))
-            return state.select("node", "strength", score.alias("score"))
-
-        # The next residual's norm follows from these sums, which saves a second pass.
-        step = sums.norm / sums.curvature
-        next_norm = max(sums.norm - 2 * step * sums.mixed + step**2 * sums.image_norm, 0.0)
-        residual = F.col("residual") - step * F.col("image")
-        state = state.withColumns(
-            {
-                "y": F.col("y") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("strength") + next_norm / sums.norm * F.col("direction"),
-            }
-        ).drop("image")
-    raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance} in {_MOST_ITERATIONS} passes")
-
-
-def _with_image(state: DataFrame, shared: DataFrame, damping: float) -> DataFrame:
-    """Add `image`, (S - damping W) times `direction`: summed into each group, handed back, less the own part."""
-    totals = shared.join(state, "node").groupBy("group").agg(F.sum("direction").alias("flow"))
-    flows = shared.join(totals, "group").select("node", "flow")
-    kept = [F.max(name).alias(name) for name in state.columns if name != "node"]
-    gathered = state.unionByName(flows, allowMissingColumns=True).groupBy("node").agg(*kept, F.sum("flow").alias("flow"))
-    image = F.expr("strength * direction") - damping * F.expr("flow - groups * direction")
-    return gathered.withColumn("image", image).drop("flow")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.running import Running, quantile_blocks, with_running
+from tickerlake.functions.hashing import symbol_hash, symbol_range
+from tickerlake.operators.running import Running, block_count, quantile_blocks, with_running
 
 _WHOLE_CHUNK = 1 << 28
 _SIZE_CLASSES = 32
-_HASH_BITS = 14
 
 
 def chunk_by_bytes(records: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -22,7 +22,8 @@ def chunk_by_bytes(records: DataFrame, groups: Sequence[str]) -> DataFrame:
     charge begins. Larger classes come first, so the last record of a chunk always fits that reserve. Chunks
     are at least half full on average, and 97% full where records are small.
     """
-    classed = records.withColumn("_class", F.expr(f"least(capacity div record_bytes, {_SIZE_CLASSES})"))
+    size_class = F.expr(f"least(capacity div record_bytes, {_SIZE_CLASSES})")
+    classed = records.withColumns({"_class": size_class, "_hash": symbol_hash()})
     charge = F.expr(
         f"""CASE _class
               WHEN 0 THEN 0
@@ -30,10 +31,12 @@ def chunk_by_bytes(records: DataFrame, groups: Sequence[str]) -> DataFrame:
               ELSE (record_bytes * {_WHOLE_CHUNK}L - 1) div (capacity - capacity div _class) + 1
             END"""
     )
-    block = F.expr(f"shiftleft(_class, {_HASH_BITS}) + shiftrightunsigned(xxhash64(symbol), {64 - _HASH_BITS})")
-    placed = with_running(classed, groups, block, ["symbol"], before={"_start": Running(F.sum, charge)})
+    # Blocks are ranges of the hash order, so their number has no effect on the result.
+    ranges = block_count(records)
+    block = F.col("_class") * ranges + symbol_range(ranges)
+    placed = with_running(classed, groups, block, ["_hash", "symbol"], before={"_start": Running(F.sum, charge)})
     chunk = F.expr(f"IF(_class > 0, coalesce(_start, 0) div {_WHOLE_CHUNK} + 1, NULL)")
-    return placed.withColumn("chunk", chunk).drop("_class", "_start")
+    return placed.withColumn("chunk", chunk).drop("_class", "_hash", "_start")
 
 
 def chunk_by_count(records: DataFrame, groups: Sequence[str]) -> DataFrame:

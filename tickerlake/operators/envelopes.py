@@ -20,39 +20,36 @@ TAG_BYTES = 64
 WITH_RECORDS = "map<string,variant>"
 
 
-def packing_problem(max_bytes: int) -> Column:
-    """Why a row's `symbol` and `record` (JSON text) can't go into any message; null if they can."""
-    return (
-        F.when(F.col("symbol") == TAG_KEY, "reserved_symbol")
-        .when(F.octet_length(_entry()) > _capacity(max_bytes), "oversize")
+def as_entries(records: DataFrame, max_bytes: int) -> DataFrame:
+    """Turn `record` (JSON text) into the `entry` that it makes in a message of at most `max_bytes`.
+
+    Also adds `record_bytes`, `capacity` and `reason`, which is null unless no message can take the entry.
+    """
+    if max_bytes <= TAG_BYTES:
+        raise ValueError(f"A message limit of {max_bytes} bytes leaves no room beside the tag")
+    entry = F.concat(json_string("symbol"), F.lit(":"), "record", F.lit(","))
+    return records.withColumn("entry", entry).selectExpr(
+        "* EXCEPT (record)",
+        "octet_length(entry) AS record_bytes",
+        f"{max_bytes - TAG_BYTES} AS capacity",
+        f"""CASE WHEN symbol = '{TAG_KEY}' THEN 'reserved_symbol'
+                 WHEN record_bytes > capacity THEN 'oversize'
+            END AS reason""",
     )
 
 
-def pack(records: DataFrame, max_bytes: int, runs: Sequence[str] = ()) -> DataFrame:
-    """Pack `(feed, symbol, record)` rows into `(feed, chunk, msg_value)` messages of at most `max_bytes`.
+def pack(entries: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    """Pack the entries without a `reason` into `(feed, chunk, msg_value)` messages.
 
-    Chunks are numbered per feed, and afresh for each value of the `runs` columns. Rows with a
-    `packing_problem` are left out; it is for the caller to report them.
+    Chunks are numbered per feed, and afresh for each value of the `runs` columns. The sizes are read in a pass of
+    their own, so `entries` is best a stored table.
     """
-    entries = records.where(packing_problem(max_bytes).isNull()).select(
-        *runs, "feed", "symbol", _entry().alias("entry"), F.lit(_capacity(max_bytes)).alias("capacity")
-    )
-    chunked = chunk_by_bytes(entries.withColumn("record_bytes", F.octet_length("entry")), [*runs, "feed"])
+    chunked = chunk_by_bytes(entries.where("reason IS NULL"), [*runs, "feed"])
     body = F.array_join(F.sort_array(F.collect_list("entry")), "")
     text = F.concat(F.lit("{"), body, F.lit(f'"{TAG_KEY}":"'), make_tag("feed", "chunk"), F.lit('"}'))
     return chunked.groupBy(*runs, "feed", "chunk").agg(text.cast("binary").alias("msg_value"))
 
 
-def _entry() -> Column:
-    return F.concat(json_string("symbol"), F.lit(":"), "record", F.lit(","))
-
-
-def _capacity(max_bytes: int) -> int:
-    if max_bytes <= TAG_BYTES:
-        raise ValueError(f"A message limit of {max_bytes} bytes leaves no room beside the tag")
-    return max_bytes - TAG_BYTES
-
-
 def open_messages(messages: DataFrame, envelope_type: str = KEYS_ONLY) -> DataFrame:
     """Add `envelope`, `tag`, `feed`, `chunk` and `reason` to topic messages, batch or streaming.
 

@@ -56,12 +56,17 @@ def with_running(
     return accumulate(seeded, [*keys, "_block"], ["_is_row"], order).where("_is_row").drop("_block", "_is_row")
 
 
+def block_count(rows: DataFrame) -> int:
+    """Enough blocks for one huge group to keep the whole cluster busy."""
+    return min(max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_BLOCKS), _MOST_BLOCKS)
+
+
 def quantile_blocks(rows: DataFrame, column: str) -> Bucketizer:
     """A transformer that adds `block`, cutting a numeric column into ranges of about equally many rows.
 
     For orders with no natural unit, such as sequence numbers with gaps. Costs one pass over that column.
     """
-    count = min(max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_BLOCKS), _MOST_BLOCKS)
+    count = block_count(rows)
     cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="block")

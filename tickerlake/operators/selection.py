@@ -4,28 +4,36 @@ One row per key is picked by aggregation instead of a window. Each map task then
 however often the key occurs, and columns that nobody reads are still pruned from the scan.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the whole row with the greatest `order`, nulls included."""
-    return _keep(rows, keys, order, F.max_by)
+def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the whole row with the greatest value of the SQL expression `order`, nulls included."""
+    return _keep(rows, keys, "max_by", order)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Per key, the whole row with the least `order`, nulls included."""
-    return _keep(rows, keys, order, F.min_by)
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the whole row with the least value of the SQL expression `order`, nulls included."""
+    return _keep(rows, keys, "min_by", order)
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]) -> DataFrame:
-    values = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
+def _keep(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
+    values = [F.expr(f"{pick}(`{name}`, {order}) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values)
 
 
+def pair_order(major: str, minor: str) -> str:
+    """SQL for one number that sorts like the pair: `major` of up to 12 digits, then any bigint `minor`.
+
+    A struct would do the same, but turns a hash aggregation into a sort.
+    """
+    return f"CAST({major} AS decimal(12, 0)) * {10**20}BD + {minor}"
+
+
 def watched_symbols(watchlist: DataFrame) -> DataFrame:
     """The distinct non-null symbols of a hand-kept watchlist."""
     return watchlist.where("symbol IS NOT NULL").select("symbol").distinct()

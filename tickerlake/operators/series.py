@@ -6,12 +6,13 @@ Every group here lies within one such row, so input that is partitioned by symbo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import numeric, real_date
 from tickerlake.model.tables import series_column
 from tickerlake.operators.decoding import with_computed_once
+from tickerlake.operators.discovery import with_names
 
 SERIES_TYPE = "map<string,array<struct<period:string,v:string>>>"
 
@@ -77,9 +78,9 @@ def align_by_position(series: DataFrame, metrics: Sequence[str], grain: str) ->
     return _named(offers.groupBy("symbol", "period").agg(*columns), metrics)
 
 
-def _lists_of(metrics: Sequence[str]):
+def _lists_of(metrics: Sequence[str]) -> Column:
     return F.transform(F.lit(list(metrics)), lambda metric: F.try_element_at("series", metric))
 
 
 def _named(aligned: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return aligned.toDF("symbol", "period", *map(series_column, metrics))
+    return with_names(aligned, ["symbol", "period", *map(series_column, metrics)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.model.feeds import MAX_MESSAGE_BYTES
 from tickerlake.plans.producer import publish
-from tickerlake.plans.refresh import export_datasets
+from tickerlake.plans.refresh import ExportOptions, export_datasets
 from tickerlake.plans.star_reports import watchlist_summary
 from tickerlake.plans.warehouse import Warehouse, unused_database_name
 from tickerlake.sources.captures import read_capture
@@ -31,6 +31,7 @@ class RunSettings:
     files_per_batch: int = 1000
     strict: bool = False
     layout: Layout = Layout()
+    exports: ExportOptions = ExportOptions()
 
 
 def run_all(responses: DataFrame, watchlist: DataFrame, settings: RunSettings) -> Warehouse:
@@ -45,7 +46,7 @@ def run_all(responses: DataFrame, watchlist: DataFrame, settings: RunSettings) -
     consumer = Consumer(spark, run_folder, settings.layout)
     consumer.drain(topic.stream(spark))
 
-    export_datasets(consumer.files(), watchlist, exports, quarantine)
+    export_datasets(consumer.files(), watchlist, exports, quarantine, settings.exports)
 
     warehouse = Warehouse(spark, f"{settings.folder}/warehouse", settings.database)
     warehouse.load(exports)

@@ -5,18 +5,20 @@ increments may come in any order, and twice.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.analytics.polls import article_copies, dated_points
+from tickerlake.analytics.polls import article_copies, dated_points, metric_lists
 from tickerlake.functions.clock import epoch_day, is_known_time, utc_day
 from tickerlake.model.feeds import QUOTE_VALUES
-from tickerlake.operators.selection import keep_first, keep_last
+from tickerlake.operators.decoding import with_computed_once
+from tickerlake.operators.selection import keep_last
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
 from tickerlake.sources.stored import Layout, StoredTable
-from tickerlake.workspace import new_folder
+from tickerlake.workspace import new_folder, run_together
 
 
 class History(ABC):
@@ -53,9 +55,12 @@ class History(ABC):
         """Upsert one named increment, wholly or not at all. A name that was applied before is skipped."""
         if increment in self.table.notes:
             return
+        changes = self.changes(polls)
+        preparations = [partial(self.table.parts_of, changes, self.find_by)]
         if (rejects := self.rejects(polls)) is not None:
-            set_aside(rejects, self.quarantine, "polls", increment)
-        self.table.upsert(self.changes(polls), self.merge, {increment: "applied"}, self.find_by)
+            preparations.append(partial(set_aside, rejects, self.quarantine, "polls", increment))
+        parts, *_ = run_together(polls.sparkSession, preparations)
+        self.table.upsert(changes, self.merge, {increment: "applied"}, parts)
 
     def catch_up(self, polls: DataFrame) -> None:
         """Apply the polls in one increment per UTC quarter of `fetched_at`, resuming where a run stopped.
@@ -162,8 +167,13 @@ class FinancialHistory(History):
         return layout.by_symbol()
 
     def changes(self, polls: DataFrame) -> DataFrame:
-        points = dated_points(polls, "symbol", "seq").where("v IS NOT NULL")
-        return keep_first(points, [*self.key, "seq"], "position").selectExpr(
+        # Of several values for a period in one list, the first counts. That is settled in the list, unshuffled.
+        numbered = "transform(points, (point, at) -> struct(point.period AS period, at, point.v AS v))"
+        by_period = F.expr(f"sort_array(filter({numbered}, point -> point.v IS NOT NULL)) AS sorted")
+        firsts = F.expr("filter(sorted, (point, at) -> NOT point.period <=> get(sorted, at - 1).period) AS points")
+        lists = with_computed_once(metric_lists(polls, "symbol", "seq"), by_period).drop("points")
+        lists = with_computed_once(lists, firsts).drop("sorted")
+        return dated_points(lists).selectExpr(
             *self.key, "v", "seq AS last_seq", "v AS first_v", "seq AS first_seq", "v AS least_v", "v AS greatest_v"
         )
 

@@ -1,6 +1,5 @@
 """Exports of polled data that the star schema has no room for: every snapshot metric, and all article text."""
 
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,12 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.polls import current_financials
 from tickerlake.functions.values import numeric
 from tickerlake.model.tables import snapshot_column
+from tickerlake.operators.discovery import distinct_keys, with_names
 from tickerlake.operators.selection import union_all
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.exports import read_export, write_export
 from tickerlake.workspace import cached, new_folder, run_together
 
-# Warehouses refuse wider tables, and so many metric names mean that the feed is broken.
-MOST_COLUMNS = 10_000
-
 ARTICLE_FORMATS = ("csv", "json")
 ARTICLE_SCHEMA = (
     "seq bigint, position bigint, symbol string, category string, datetime bigint, headline string, id bigint, "
@@ -27,19 +24,9 @@ ARTICLE_SCHEMA = (
 def export_wide_snapshot(financials: DataFrame, folder: str) -> None:
     """Write one row per symbol's current snapshot, with a text column for every metric that any symbol has."""
     with cached(current_financials(financials, "metric").where("size(metric) > 0")) as snapshots:
-        names = snapshots.select(F.explode(F.map_keys("metric")).alias("name")).distinct()
-        metrics = sorted(row.name for row in names.take(MOST_COLUMNS + 1))
-        if len(metrics) > MOST_COLUMNS:
-            raise ValueError(f"The snapshots hold more than {MOST_COLUMNS} different metrics")
-
-        columns = ["symbol", *map(snapshot_column, metrics)]
-        uses = Counter(column.lower() for column in columns)
-        if clashes := [column for column in columns if uses[column.lower()] > 1]:
-            raise ValueError(f"Metric names collide as columns: {clashes}")
-
-        snapshot = F.col("metric")
-        wide = snapshots.select("symbol", *[snapshot[metric] for metric in metrics]).toDF(*columns)
-        wide.write.parquet(folder, mode="overwrite")
+        metrics, snapshot = distinct_keys(snapshots, "metric"), F.col("metric")
+        wide = snapshots.select("symbol", *[snapshot[metric] for metric in metrics])
+        with_names(wide, ["symbol", *map(snapshot_column, metrics)]).write.parquet(folder, mode="overwrite")
 
 
 def column_profile(wide: DataFrame) -> DataFrame:

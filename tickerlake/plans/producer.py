@@ -11,13 +11,13 @@ from tickerlake.functions.variants import json_string
 from tickerlake.model.feeds import FEEDS, LISTING, MAX_MESSAGE_BYTES, PRICE, QUOTE_VALUES
 from tickerlake.operators.chunking import chunk_by_bytes, chunk_by_count
 from tickerlake.operators.decoding import decode_json
-from tickerlake.operators.envelopes import TAG_BYTES, WITH_RECORDS, open_messages, pack, packing_problem, unpack
+from tickerlake.operators.envelopes import TAG_BYTES, WITH_RECORDS, as_entries, open_messages, pack, unpack
 from tickerlake.operators.selection import keep_last, only_watched
 from tickerlake.plans.responses import judge, require_success
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
 from tickerlake.sources.topics import FolderTopic, Topic
-from tickerlake.workspace import cached, checkpointed, new_folder, run_together
+from tickerlake.workspace import cached, checkpointed, new_folder, run_together, stored_copy
 
 # The bytes around an answer in a message, "<symbol>":{"symbol":"<symbol>","metrics":<answer>}, and a comma.
 _WRAPPER_BYTES = 28
@@ -46,8 +46,8 @@ def publish(
         if strict:
             require_success(judged)
         winners = latest_records(judged.where("reason IS NULL"), watchlist)
-        records = checkpointed(winners.withColumn("reason", packing_problem(max_bytes)))
-        messages = pack(records, max_bytes).withColumns({"run": F.lit(run), "msg_time": F.current_timestamp()})
+        records = stored_copy(as_entries(winners, max_bytes))
+        messages = pack(records).withColumns({"run": F.lit(run), "msg_time": F.current_timestamp()})
         run_together(
             responses.sparkSession,
             [
@@ -85,7 +85,7 @@ def _latest_listings(answers: DataFrame) -> DataFrame:
         "position",
         "to_json(element) AS record",
     )
-    latest = keep_last(records.where("symbol IS NOT NULL"), ["feed", "symbol"], F.struct("seq", "position"))
+    latest = keep_last(records.where("symbol IS NOT NULL"), ["feed", "symbol"], "struct(seq, position)")
     return latest.drop("position")
 
 
@@ -140,7 +140,7 @@ def quote_messages(quotes: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> Dat
     records = keep_last(daily, ["run", "symbol"], "seq").select(
         "run", F.lit(PRICE).alias("feed"), "symbol", record.alias("record")
     )
-    messages = pack(checkpointed(records), max_bytes, runs=["run"])
+    messages = pack(stored_copy(as_entries(records, max_bytes)), runs=["run"])
     return messages.withColumn("msg_time", F.timestamp_seconds(F.col("run").cast("bigint") * DAY_SECONDS))
 
 

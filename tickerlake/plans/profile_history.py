@@ -69,7 +69,7 @@ class ProfileHistory:
             layout.by_symbol(),
         )
 
-    def apply(self, polls: DataFrame) -> None:
+    def catch_up(self, polls: DataFrame) -> None:
         """Merge further polls in, in any order. Repeating an increment, whole or stopped halfway, is harmless."""
         new = named_profiles(polls).select("symbol", "fetched_at", "seq", *TRACKED)
         self.sightings.upsert(new, DataFrame.distinct)
@@ -86,6 +86,6 @@ def company_profile_history_query(spark: SparkSession, data_dir: str) -> DataFra
     polls = read_capture(spark, data_dir, "profile_polls")
     history = ProfileHistory(spark, new_folder(spark, "profiles"), Layout.for_capture(spark, data_dir, "profile_polls"))
     halfway = polls.select(F.percentile_approx("seq", 0.5, 100)).first()[0]
-    history.apply(polls.where(F.col("seq") <= halfway))
-    history.apply(polls.where(F.col("seq") > halfway))
+    history.catch_up(polls.where(F.col("seq") <= halfway))
+    history.catch_up(polls.where(F.col("seq") > halfway))
     return history.read()

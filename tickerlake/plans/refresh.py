@@ -1,11 +1,13 @@
 """The batch job: rebuild all eight datasets from the landed messages and export them."""
 
+import datetime
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.model.feeds import FEEDS
-from tickerlake.model.tables import ALL_TABLES, DIM_DATE, FEED_TABLES, Table
+from tickerlake.model.tables import ALL_TABLES, CALENDAR_END, CALENDAR_START, DIM_DATE, FEED_TABLES, Table
 from tickerlake.operators.selection import union_all
 from tickerlake.plans.landing_audit import landing_rejects, open_for_reuse
 from tickerlake.plans.star import BUILDERS, dim_date, standing_records
@@ -16,17 +18,26 @@ from tickerlake.sources.quarantine import set_aside
 from tickerlake.workspace import cached, new_folder, run_together
 
 
+@dataclass(frozen=True)
+class ExportOptions:
+    """The span of the calendar dimension, and whether each dataset should be one file (for small data only)."""
+
+    calendar_start: datetime.date = CALENDAR_START
+    calendar_end: datetime.date = CALENDAR_END
+    single_files: bool = False
+
+
 def refresh_exports(
-    landing_folder: str, watchlist: DataFrame, exports: str, quarantine: str, single_files: bool = False
+    landing_folder: str, watchlist: DataFrame, exports: str, quarantine: str, options: ExportOptions = ExportOptions()
 ) -> DataFrame:
     """Export all datasets from a folder of landed files, and return the `export_summary`."""
     spark = watchlist.sparkSession
-    export_datasets(read_landing_folder(spark, landing_folder), watchlist, exports, quarantine, single_files)
+    export_datasets(read_landing_folder(spark, landing_folder), watchlist, exports, quarantine, options)
     return export_summary(spark, exports)
 
 
 def export_datasets(
-    files: DataFrame, watchlist: DataFrame, exports: str, quarantine: str, single_files: bool = False
+    files: DataFrame, watchlist: DataFrame, exports: str, quarantine: str, options: ExportOptions = ExportOptions()
 ) -> None:
     """Replace the eight export folders under `exports`. Every file is parsed once for all of them.
 
@@ -35,7 +46,7 @@ def export_datasets(
     spark = files.sparkSession
 
     def export(table: Table, rows: DataFrame) -> None:
-        write_export(rows, f"{exports}/{table.export_name}", table.export_format, single_files)
+        write_export(rows, f"{exports}/{table.export_name}", table.export_format, options.single_files)
 
     def export_table(table: Table, records: DataFrame) -> None:
         export(table, BUILDERS[table](records))
@@ -54,7 +65,7 @@ def export_datasets(
             spark,
             [
                 *[partial(export_feed, feed, opened) for feed in FEEDS],
-                lambda: export(DIM_DATE, dim_date(spark)),
+                lambda: export(DIM_DATE, dim_date(spark, options.calendar_start, options.calendar_end)),
                 lambda: set_aside(landing_rejects(opened), quarantine, "landed_records"),
             ],
         )

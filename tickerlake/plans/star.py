@@ -19,6 +19,7 @@ from tickerlake.model.feeds import FINANCIALS, LISTING
 from tickerlake.model.metrics import ANNUAL_METRICS, QUARTERLY_METRICS, SNAPSHOT_DATES, SNAPSHOT_METRICS
 from tickerlake.model.tables import Table
 from tickerlake.operators.decoding import with_computed_once
+from tickerlake.operators.discovery import distinct_keys
 from tickerlake.operators.envelopes import WITH_RECORDS, open_files, unpack
 from tickerlake.operators.selection import keep_first, only_watched
 from tickerlake.operators.series import SERIES_TYPE, align_by_period, align_by_position
@@ -117,6 +118,14 @@ def fact_yearly_financial(records: DataFrame, align: Callable[..., DataFrame] =
     return align(_series(records, "annual"), ANNUAL_METRICS, "year")
 
 
+def all_series(records: DataFrame, frequency: str) -> DataFrame:
+    """Like the `quarterly` or `annual` fact, with a column for every metric that arrives, declared or not."""
+    series = _series(records, frequency)
+    grain, declared = ("quarter", QUARTERLY_METRICS) if frequency == "quarterly" else ("year", ANNUAL_METRICS)
+    undeclared = [name for name in distinct_keys(series, "series") if name not in declared]
+    return align_by_period(series, [*declared, *undeclared], grain)
+
+
 def _series(records: DataFrame, frequency: str) -> DataFrame:
     series = F.try_variant_get("record", f"$.metrics.series.{frequency}", SERIES_TYPE)
     return with_computed_once(records, series.alias("series")).select("symbol", "series")

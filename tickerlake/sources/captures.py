@@ -33,8 +33,20 @@ def capture_path(data_dir: str, name: str) -> str:
 
 
 def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A captured table with its declared schema, so that building a plan reads no file."""
-    return spark.read.schema(SCHEMAS[name]).parquet(capture_path(data_dir, name))
+    """A table of a data folder."""
+    return read_table(spark, capture_path(data_dir, name), name)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path, with the declared schema of the named table, so that building a plan reads no file."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """A watchlist from a `.txt` file with one symbol per line, or else from Parquet."""
+    if path.endswith(".txt"):
+        return spark.read.text(path).where("value <> ''").toDF("symbol")
+    return read_table(spark, path, "watchlist")
 
 
 def stream_capture(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -62,6 +62,15 @@ class Folder:
         self._fs.delete(self._at(name), True)
 
 
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a scan, from the listing that Spark holds anyway, without leaving the JVM."""
+    spark = scan.sparkSession
+    jvm = spark._jvm
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    dataset = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
+
+
 def draft_name() -> str:
     """A unique name that Spark's readers skip."""
     return f"_draft-{uuid.uuid4().hex}"

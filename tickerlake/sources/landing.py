@@ -6,7 +6,9 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.sources.files import Folder
+from tickerlake.sources.files import Folder, listed_uris
+
+_BYTES_PER_TASK = 128 << 20
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,12 +20,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         "string(content) AS content",
     )
     # A scan skips empty files. They are the trace of an interrupted write, so they are taken from its listing.
-    listed = spark.sql(
-        """SELECT url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name, '' AS content
-           FROM explode(split(:uris, ' ')) AS listing(uri)
-           WHERE uri <> ''""",
-        args={"uris": " ".join(scan.inputFiles())},
+    listed = listed_uris(scan).selectExpr(
+        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name", "'' AS content"
     )
+    # Left alone, Spark gives a task only 32 files, however small they are.
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _BYTES_PER_TASK))
     return files.unionByName(listed.join(files, "file_name", "left_anti"), allowMissingColumns=True)
 
 

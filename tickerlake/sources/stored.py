@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.hashing import symbol_range
 from tickerlake.sources.appended import empty_frame
 from tickerlake.sources.captures import capture_path
 from tickerlake.sources.files import Folder
@@ -21,6 +22,10 @@ from tickerlake.sources.files import Folder
 _GIGABYTE = 1 << 30
 _FEWEST_BUCKETS = 2
 
+# Up to this many partitions, every task may write a file into each; beyond it, rows are regrouped first.
+_FEW_PARTS = 4
+_WRITERS_PER_PART = 16
+
 # Readers that started on an earlier commit can finish while this many later ones are made.
 KEPT_COMMITS = 10
 
@@ -43,8 +48,7 @@ class Layout:
         return day if self.period == "day" else F.trunc(day, self.period)
 
     def by_symbol(self) -> Column:
-        """Ranges of the symbol hash. Messages are packed in that order too, so each touches few buckets."""
-        return F.expr(f"shiftright(shiftrightunsigned(xxhash64(symbol), 32) * {self.buckets}, 32)")
+        return symbol_range(self.buckets)
 
 
 class StoredTable:
@@ -53,6 +57,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, part: Column):
         self.spark = spark
         self.schema = schema
+        self._layout = layout
         self._part = part.cast("string")
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
@@ -62,8 +67,6 @@ class StoredTable:
         self._commit = {"version": 0, "layout": asdict(layout), "parts": {}, "notes": {}}
         if names := self._commits.names():
             self._commit = json.loads(self._commits.read_text(names[-1]))
-        if self._commit["layout"] != asdict(layout):
-            raise ValueError(f"{path} was created with the layout {self._commit['layout']}, not {layout}")
 
     @property
     def notes(self) -> Mapping[str, object]:
@@ -78,41 +81,51 @@ class StoredTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self._data.path}/{current[p]}" for p in chosen])
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The existing partitions in which these rows would lie."""
+    def parts_of(self, rows: DataFrame, find_by: Sequence[str] = ()) -> set[str]:
+        """The partitions to read and rewrite for these rows; none while the table is empty.
+
+        Where the key doesn't decide the partition, name it in `find_by`: the stored key columns are then searched
+        for further partitions that hold one of the keys.
+        """
         if not self._commit["parts"]:
             return set()
-        return set(rows.select(F.collect_set(self._part)).first()[0]) & self._commit["parts"].keys()
+        if find_by:
+            rows = rows.unionByName(self.read().join(rows.select(*find_by).distinct(), list(find_by), "left_semi"))
+        return set(rows.select(F.collect_set(self._part)).first()[0])
 
     def upsert(
         self,
         changes: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, object] | None = None,
-        find_by: Sequence[str] = (),
+        parts: set[str] | None = None,
     ) -> None:
-        """Merge `changes` in. `merge` reduces stored and new rows together to one row per key.
+        """Merge `changes` in. `merge` aggregates stored and new rows together to one row per key.
 
-        Where the key doesn't decide the partition, name it in `find_by`: its columns are then searched for
-        the partitions that hold a changed key.
+        Pass `parts` if `parts_of` the changes is already known.
         """
-        affected = changes
-        if find_by:
-            matches = self.read().join(changes.select(*find_by).distinct(), list(find_by), "left_semi")
-            affected = changes.unionByName(matches)
-        parts = self.parts_of(affected)
-        self.overwrite(parts, merge(self.read(parts).unionByName(changes)), notes)
+        parts = self.parts_of(changes) if parts is None else parts
+        merged = merge(self.read(parts).unionByName(changes))
+        self._commit_parts(parts, merged, notes or {}, regroup=not 0 < len(parts) <= _FEW_PARTS)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete every stored row that matches a row of `keys`, and add `rows`, whose keys are among those."""
         parts = self.parts_of(keys)
         self.overwrite(parts, self.read(parts).join(keys, keys.columns, "left_anti").unionByName(rows))
 
-    def overwrite(self, parts: set[str], rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
+    def overwrite(self, parts: set[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of `parts` and of any new partition that they fall in."""
+        self._commit_parts(parts, rows, {}, regroup=True)
+
+    def _commit_parts(self, parts: set[str], rows: DataFrame, notes: Mapping[str, object], regroup: bool) -> None:
+        if self._commit["layout"] != asdict(self._layout):
+            raise ValueError(f"{self._data.path} has the layout {self._commit['layout']}, not {self._layout}")
         version = self._commit["version"] + 1
         folder = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.withColumn("part", self._part).hint("rebalance", "part")
+        placed = rows.withColumn("part", self._part)
+        if regroup:
+            writer = F.pmod(F.hash(rows.columns[0]), _WRITERS_PER_PART)
+            placed = placed.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
         placed.write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
 
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in self._data.names(folder)}
@@ -120,8 +133,7 @@ class StoredTable:
         if clash := kept.keys() & written.keys():
             raise ValueError(f"Rows fall in partitions that were not to be replaced: {sorted(clash)}")
 
-        notes = {**self.notes, **(notes or {})}
-        commit = self._commit | {"version": version, "parts": kept | written, "notes": notes}
+        commit = self._commit | {"version": version, "parts": kept | written, "notes": {**self.notes, **notes}}
         self._commits.create_text(f"{version:012d}.json", json.dumps(commit))
         self._commit = commit
         self._own_folders[folder] = version

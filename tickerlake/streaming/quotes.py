@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.polls import priced_quotes
 from tickerlake.functions.clock import hour_start, utc_day
 from tickerlake.operators.running import Running, quantile_blocks, with_running
+from tickerlake.operators.selection import pair_order
 from tickerlake.sources.appended import AppendedTable
 from tickerlake.sources.captures import stream_capture
 from tickerlake.streaming.job import StreamJob
@@ -32,12 +33,13 @@ class HourlyBars(StreamJob):
         return (
             priced_quotes(stream.select("seq", "symbol", "t", "c"))
             .dropDuplicates(["seq"])
+            .withColumn("order", F.expr(pair_order("t", "seq")))
             .groupBy("symbol", hour_start(F.col("t")).alias("hour_start"))
             .agg(
-                F.min_by("c", F.struct("t", "seq")).alias("open"),
+                F.min_by("c", "order").alias("open"),
                 F.max("c").alias("high"),
                 F.min("c").alias("low"),
-                F.max_by("c", F.struct("t", "seq")).alias("close"),
+                F.max_by("c", "order").alias("close"),
                 F.count("*").alias("quotes"),
             )
         )
