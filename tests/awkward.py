@@ -13,7 +13,7 @@ DAY = 86_400
 START = seconds("2023-12-18")
 
 # The last two sort differently by code point and by UTF-16 unit.
-SYMBOLS = ["AAA", "aaa", "AAA ", "BB.B", "C-W", 'Q"\\', "[x]", "", "category", "É", "É", "Ａ", "\U0001f600"]
+SYMBOLS = ["AAA", "aaa", "AAA ", "BB.B", "C-W", 'Q"\\', "[x]", "", "category", "É", "E\u0301", "\uff21", "\U0001f600"]
 TEXTS = [None, "", " ", "\\N", "null", '""', 'a, "b"', "line\nbreak\r\n", "tab\t", "ends in \\", "#1", "é\U0001f600"]
 NUMBER_TEXTS = [None, "", "NaN", "N/A", "1,204.5", "1d", " 7", "7\n", "1e999", "3e-06", "+2", "-1.5", "0", "12.5", "8"]
 ODD_TIMES = [None, 0, -5, 1, 253_402_300_799, 253_402_300_800, 2**62]

@@ -28,7 +28,7 @@ both_formats = pytest.mark.parametrize("file_format", ["csv", "json"])
 
 @both_formats
 def test_any_text_reads_back_unchanged(spark, tmp_path, file_format):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "N", "\0", "#", "﻿", "\t", " ", "\U0001f600"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "N", "\0", "#", "\ufeff", "\t", "\u2028", "\U0001f600"]
     texts = [None, *("".join(letters) for length in range(4) for letters in product(alphabet, repeat=length))]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     schema = "first string, number bigint, last string"
@@ -51,13 +51,24 @@ def test_reading_fails_on_other_columns(spark, tmp_path, file_format):
         read_export(spark, str(tmp_path), file_format, "a string, b string").collect()
 
 
-def test_landed_names_cannot_leave_their_folder(spark, tmp_path):
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_export(spark.range(1), str(tmp_path), "csv")
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_landed_names_cannot_leave_their_folder_and_strays_are_not_opened(spark, tmp_path):
     names = ["message_price_1.json", "../escape", "_hidden", "a b+c"]
     files = frame(spark, "landed_files", [{"file_name": name, "content": "é"} for name in names])
     write_landing_folder(files, str(tmp_path / "landing zone"))
     assert [path.name for path in tmp_path.iterdir()] == ["landing zone"]
+    strays = ["%2E.%2Fescape", "%5Fhidden", "a b+c"]
+    written = {path.name: path.read_bytes() for path in (tmp_path / "landing zone").iterdir()}
+    assert written == dict.fromkeys([names[0], *strays], "é".encode())
+
     found = read_landing_folder(spark, str(tmp_path / "landing zone")).select("file_name", "content").collect()
-    assert_same_rows(found, [(name, "é") for name in ["message_price_1.json", "%2E.%2Fescape", "%5Fhidden", "a b+c"]])
+    assert_same_rows(found, [(names[0], "é"), *[(name, None) for name in strays]])
 
 
 def test_a_refresh_sets_bad_files_aside_and_replaces_an_interrupted_export(spark, tmp_path):
@@ -73,7 +84,9 @@ def test_a_refresh_sets_bad_files_aside_and_replaces_an_interrupted_export(spark
     for _ in range(2):
         refresh_exports(str(landing), watchlist(spark, "AAA", "BBB"), str(exports), quarantine)
         assert read_dataset(spark, str(exports), FACT_PRICE).select("symbol", "c").collect() == [("AAA", 3.0)]
-        assert sorted(read_quarantine(spark, quarantine, "landed_records").select("file_name", "reason").collect()) == [
+        rejects = read_quarantine(spark, quarantine, "landed_records").collect()
+        this_run = max(row.delivery for row in rejects)
+        assert sorted((row.file_name, row.reason) for row in rejects if row.delivery == this_run) == [
             ("message_None.json", "bad_name"),
             ("message_price_1.json", "bad_file"),
             ("message_price_2.json", "bad_file"),

@@ -11,15 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickerlake.operators import running
-from tickerlake.operators.affiliation import double_ties, neighbour_counts, shared_memberships
+from tickerlake.operators import pagerank, totals
+from tickerlake.operators.affiliation import double_ties, neighbour_counts
 from tickerlake.operators.chunking import chunk_by_bytes, chunk_by_count
 from tickerlake.operators.components import connected_components
-from tickerlake.operators.pagerank import page_rank
-from tickerlake.operators.pairs import pairs_sharing
+from tickerlake.operators.pairs import pairs_sharing, shared_memberships
 from tickerlake.operators.ranks import median, ranked_values
-from tickerlake.operators.running import Running, quantile_blocks, with_running
+from tickerlake.operators.running import quantile_blocks, with_running
 from tickerlake.operators.sliding import with_trailing
+from tickerlake.operators.totals import Total, row_count, with_totals
 from tickerlake.workspace import stored_copy
 
 
@@ -32,8 +32,8 @@ def test_running_aggregates_equal_a_plain_window(spark):
         ["key"],
         F.floor(F.col("at") / 7),
         ["at"],
-        before={"total": Running(F.sum, F.col("v"))},
-        after={"least": Running(F.min, F.col("v") * F.col("at"))},
+        before={"total": Total(F.sum, F.col("v"))},
+        after={"least": Total(F.min, F.col("v") * F.col("at"))},
     )
     window = "PARTITION BY key ORDER BY at ROWS BETWEEN"
     expected = frame.selectExpr(
@@ -44,6 +44,13 @@ def test_running_aggregates_equal_a_plain_window(spark):
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_totals_equal_a_plain_window(spark):
+    frame = spark.range(500).selectExpr("IF(id < 300, 0, id div 3) AS key", "id")
+    result = with_totals(frame, ["key"], ["id"], {"rows": row_count(), "last": Total(F.max, F.col("id"))})
+    expected = frame.selectExpr("*", "count(*) OVER (PARTITION BY key)", "max(id) OVER (PARTITION BY key)")
+    assert_same_rows(result.collect(), expected.collect())
+
+
 def test_quantile_blocks_are_even_however_uneven_the_numbers(spark):
     rows = spark.range(20_000).selectExpr("IF(id < 19000, id, id * 100000000000) AS seq")
     blocks = quantile_blocks(rows, "seq").transform(rows).groupBy("block").count().collect()
@@ -69,7 +76,7 @@ def test_trailing_aggregates_cover_exactly_their_span(spark, span):
     first = datetime.date(1969, 12, 1)
     values = {first + datetime.timedelta(days): chance.randrange(50) for days in chance.sample(range(80), 45)}
     frame = spark.createDataFrame([("A", *item) for item in values.items()], "symbol string, day date, v int")
-    totals = {name: Running(getattr(F, name), F.col("v")) for name in ("sum", "min", "max")}
+    totals = {name: Total(getattr(F, name), F.col("v")) for name in ("sum", "min", "max")}
     windows = {day: [v for past, v in values.items() if 0 <= (day - past).days < span] for day in values}
     expected = [("A", day, values[day], sum(window), min(window), max(window)) for day, window in windows.items()]
     assert_same_rows(with_trailing(frame, span, totals).collect(), expected)
@@ -77,7 +84,9 @@ def test_trailing_aggregates_cover_exactly_their_span(spark, span):
 
 def sized_records(spark, sizes_by_feed, capacity):
     rows = [
-        (feed, f"S{seq}", seq, size, capacity) for feed, sizes in sizes_by_feed.items() for seq, size in enumerate(sizes)
+        (feed, f"S{seq}", seq, size, capacity)
+        for feed, sizes in sizes_by_feed.items()
+        for seq, size in enumerate(sizes)
     ]
     return spark.createDataFrame(rows, "feed string, symbol string, seq bigint, record_bytes bigint, capacity bigint")
 
@@ -114,7 +123,7 @@ def test_small_records_fill_their_chunks(spark):
 def test_chunks_do_not_depend_on_partitioning_or_cluster_size(spark, monkeypatch):
     records = sized_records(spark, {"news": random.Random(4).choices(range(1, 300), k=400)}, 1000)
     expected = chunk_by_bytes(records, ["feed"]).collect()
-    monkeypatch.setattr(running, "_FEWEST_BLOCKS", 1000)
+    monkeypatch.setattr(totals, "_FEWEST_BLOCKS", 1000)
     assert_same_rows(chunk_by_bytes(records.repartition(3), ["feed"]).collect(), expected)
 
 
@@ -150,7 +159,7 @@ def weights(groups):
 
 @pytest.mark.parametrize("tile_side", [3, 256])
 def test_tiles_give_every_pair_once(shared, weights, tile_side):
-    pairs = pairs_sharing(shared, "group", "node", tile_side).select("a.node", "b.node").collect()
+    pairs = pairs_sharing(shared, tile_side).select("a.node", "b.node").collect()
     assert Counter(map(tuple, pairs)) == weights
 
 
@@ -174,7 +183,8 @@ def test_two_huge_groups_are_linked_without_their_pairs(spark):
     assert double_ties(shared_memberships(memberships)).count() == 50_000
 
 
-def test_page_rank_solves_its_equations(shared, weights):
+def test_page_rank_solves_its_equations_with_salted_links(shared, weights, monkeypatch):
+    monkeypatch.setattr(pagerank, "LINKS_PER_SALT", 10)
     nodes = sorted({node for pair in weights for node in pair})
     matrix = np.zeros((len(nodes), len(nodes)))
     for (a, b), weight in weights.items():
@@ -182,6 +192,6 @@ def test_page_rank_solves_its_equations(shared, weights):
     strengths = matrix.sum(axis=0)
     scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * matrix / strengths, np.full(len(nodes), 0.15 / len(nodes)))
 
-    ranks = sorted(page_rank(shared).collect())
+    ranks = sorted(pagerank.page_rank(shared).collect())
     assert [(row.node, row.strength) for row in ranks] == list(zip(nodes, strengths))
     assert [row.score for row in ranks] == pytest.approx(scores, rel=1e-9)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tests.compare import assert_same_rows
 from tests.tables import envelope, frame, landed_file, watchlist
 from tickerlake.model.feeds import FINANCIALS, NEWS, PRICE
 from tickerlake.model.tables import ALL_TABLES
@@ -62,6 +63,13 @@ def test_undeclared_series_can_be_kept(spark):
     assert sorted(rows) == [("AAA", 1.0, None), ("BBB", None, 2.0)]
 
 
+def test_keeping_undeclared_series_changes_no_declared_value(spark, data):
+    fact = star.fact_quarterly_financial_query(spark, data)
+    widened = star.quarterly_all_metrics_query(spark, data)
+    with_values = {"how": "all", "subset": fact.columns[2:]}
+    assert_same_rows(widened.select(fact.columns).dropna(**with_values).collect(), fact.dropna(**with_values).collect())
+
+
 def test_the_lowest_chunk_wins_even_if_it_gives_no_row(spark):
     files = [
         landed_file("price_10", envelope("price_10", AAA={"c": 10}, BBB={"c": 10}, CCC={"c": 10})),

@@ -27,17 +27,16 @@ from tickerlake.streaming.quotes import HourlyBars, PriceAlerts
 LAYOUT = Layout("month", 3)
 
 JOBS = {
-    Consumer: (["topic_messages"], results_sql.LANDING_ZONE),
-    FeedCounts: (["topic_messages"], results_sql.FEED_COUNTS),
-    QuoteBoard: (["topic_messages"], results_sql.QUOTE_BOARD),
-    LiveWarehouse: (["topic_messages"], results_sql.LIVE_WAREHOUSE_SUMMARY),
-    HourlyBars: (["quote_polls"], results_sql.HOURLY_BARS),
-    PriceAlerts: (["quote_polls"], results_sql.PRICE_ALERTS),
-    NewArticles: (["news_polls"], results_sql.NEW_ARTICLES),
-    NewsBursts: (["news_polls"], results_sql.NEWS_BURSTS),
-    NewsOnBigMoves: (["news_polls", "quote_polls"], results_sql.NEWS_ON_BIG_MOVES),
+    Consumer: results_sql.LANDING_ZONE,
+    FeedCounts: results_sql.FEED_COUNTS,
+    QuoteBoard: results_sql.QUOTE_BOARD,
+    LiveWarehouse: results_sql.LIVE_WAREHOUSE_SUMMARY,
+    HourlyBars: results_sql.HOURLY_BARS,
+    PriceAlerts: results_sql.PRICE_ALERTS,
+    NewArticles: results_sql.NEW_ARTICLES,
+    NewsBursts: results_sql.NEWS_BURSTS,
+    NewsOnBigMoves: results_sql.NEWS_ON_BIG_MOVES,
 }
-NEED_ORDER = (PriceAlerts, NewArticles)
 
 
 @dataclass
@@ -65,7 +64,7 @@ def inbox(tmp_path):
 
 @pytest.mark.parametrize("job_type", JOBS, ids=lambda job_type: job_type.__name__)
 def test_batches_stops_and_redelivery_change_nothing(spark, awkward_data, inbox, tmp_path, job_type):
-    names, sql = JOBS[job_type]
+    names, sql = job_type.inputs, JOBS[job_type]
     tables = awkward_tables()
     inputs = [read_capture(spark, awkward_data, "watchlist")] if issubclass(job_type, WatchlistJob) else []
 
@@ -79,7 +78,7 @@ def test_batches_stops_and_redelivery_change_nothing(spark, awkward_data, inbox,
         job.drain(*[inbox.stream(spark, name) for name in names])
         return job
 
-    first, second, third = (0, 1, 2) if job_type in NEED_ORDER else (1, 2, 0)
+    first, second, third = (0, 1, 2) if job_type.needs_order else (1, 2, 0)
     deliver_third(first)
     restart()
 

@@ -27,7 +27,7 @@ def any_mode(spark, request):
 
 def test_numeric_takes_only_finite_decimal_numbers(any_mode):
     expected = {"3e-06": 3e-06, "-1.5": -1.5, "+2": 2.0, ".5": 0.5, "007": 7.0}
-    expected |= dict.fromkeys([None, "", "NaN", "Infinity", "1e999", "1,204.5", "1d", " 7", "7\n", "0x1p3", "٣"])
+    expected |= dict.fromkeys([None, "", "NaN", "Infinity", "1e999", "1,204.5", "1d", " 7", "7\n", "0x1p3", "\u0663"])
     assert applied(any_mode, numeric, expected) == expected
 
 
@@ -78,7 +78,7 @@ def test_json_strings_survive_any_text(spark):
 def test_only_one_complete_json_value_is_json(spark):
     good = ["null", "0", '""', "[]", ' {"a": [1, {}]}\r\n']
     bad = [None, "", " ", "{", '{"a": 1', '{"a": 1}x', '{"a": 1}]', "{}{}", "{},{}", "1,", "{'a': 1}", '{"a": NaN}']
-    bad += ['{"a": 1,}', '{"a": 01}', '"\t"', "﻿{}", "tru"]
+    bad += ['{"a": 1,}', '{"a": 01}', '"\t"', "\ufeff{}", "tru"]
     rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
     assert dict(decode_json(rows, "text").collect()) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import article_copies
-from tickerlake.operators.affiliation import double_ties, neighbour_counts, shared_memberships
+from tickerlake.operators.affiliation import double_ties, neighbour_counts
 from tickerlake.operators.components import connected_components
 from tickerlake.operators.pagerank import page_rank
-from tickerlake.operators.pairs import pairs_sharing
+from tickerlake.operators.pairs import pairs_sharing, shared_memberships
+from tickerlake.operators.totals import row_count, with_totals
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import run_together, stored_copy
 
@@ -19,22 +20,15 @@ def _mentions(news: DataFrame) -> DataFrame:
 
 def co_mentions(news: DataFrame) -> DataFrame:
     """Every pair of symbols with an article in common: how many they share, and their Jaccard overlap."""
-    mentions = stored_copy(_mentions(news))
-    pairs = pairs_sharing(mentions, "group", "node").selectExpr("a.node AS symbol_a", "b.node AS symbol_b")
-    totals = mentions.groupBy("node").count()
-    return (
-        pairs.groupBy("symbol_a", "symbol_b")
-        .agg(F.count("*").alias("shared"))
-        .join(totals.toDF("symbol_a", "articles_a"), "symbol_a")
-        .join(totals.toDF("symbol_b", "articles_b"), "symbol_b")
-        .selectExpr(
-            "symbol_a",
-            "symbol_b",
-            "shared",
-            "articles_a",
-            "articles_b",
-            "shared / (articles_a + articles_b - shared) AS jaccard",
-        )
+    counted = with_totals(_mentions(news), ["node"], ["group"], {"articles": row_count()})
+    pairs = pairs_sharing(stored_copy(shared_memberships(counted))).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return pairs.selectExpr(
+        "a.node AS symbol_a",
+        "b.node AS symbol_b",
+        "shared",
+        "a.articles AS articles_a",
+        "b.articles AS articles_b",
+        "shared / (a.articles + b.articles - shared) AS jaccard",
     )
 
 
@@ -42,13 +36,10 @@ def co_mention_groups(news: DataFrame) -> DataFrame:
     """Groups of symbols that are linked, directly or through others, by sharing at least two articles."""
     mentions = stored_copy(_mentions(news))
     roots = connected_components(double_ties(shared_memberships(mentions)))
-    sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(F.count("*").alias("others"))
     symbols = mentions.select("node").distinct().join(roots, "node", "left")
-    return (
-        symbols.selectExpr("node AS symbol", "coalesce(root, node) AS group_symbol")
-        .join(sizes, "group_symbol", "left")
-        .selectExpr("symbol", "group_symbol", "coalesce(others, 0) + 1 AS group_size")
-    )
+    grouped = symbols.selectExpr("node AS symbol", "coalesce(root, node) AS group_symbol")
+    sized = with_totals(grouped, ["group_symbol"], ["symbol"], {"group_size": row_count()})
+    return sized.select("symbol", "group_symbol", "group_size")
 
 
 def co_mention_rank(news: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import daily_closes, with_previous_close
-from tickerlake.operators.running import Running
 from tickerlake.operators.sliding import with_trailing
+from tickerlake.operators.totals import Total, row_count
 from tickerlake.sources.captures import read_capture
 
 TRADING_DAYS_PER_YEAR = 252
@@ -65,9 +65,9 @@ def moving_statistics(closes: DataFrame) -> DataFrame:
 def trailing_range(closes: DataFrame) -> DataFrame:
     """For every day, the high and low of the 52 weeks up to it, with their dates; ties go to the later day."""
     totals = {
-        "closes": Running(F.sum, F.lit(1)),
-        "high": Running(F.max, F.struct("close", "day")),
-        "low": Running(F.max, F.expr("struct(-close AS negated, day)")),
+        "closes": row_count(),
+        "high": Total(F.max, F.struct("close", "day")),
+        "low": Total(F.max, F.expr("struct(-close AS negated, day)")),
     }
     return with_trailing(closes, DAYS_IN_52_WEEKS, totals).selectExpr(
         "symbol",

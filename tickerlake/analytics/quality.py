@@ -7,8 +7,9 @@ from tickerlake.analytics.polls import market_days, priced_quotes
 from tickerlake.functions.clock import epoch_day
 from tickerlake.model.feeds import LISTING, PROFILE, QUOTE_VALUES
 from tickerlake.operators.keys import key_violations
-from tickerlake.operators.running import Running, quantile_blocks, with_running
+from tickerlake.operators.running import quantile_blocks, with_running
 from tickerlake.operators.selection import union_all
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
 
 # Price, previous close and change are each rounded to the cent.
@@ -27,7 +28,7 @@ def quote_quality(quotes: DataFrame) -> DataFrame:
     flagged = quotes.selectExpr("symbol", "seq", "t", *[f"{test} AS {name}" for name, test in _FAULTS.items()])
     distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
     blocked = quantile_blocks(quotes, "seq").transform(distinct)
-    ordered = with_running(blocked, ["symbol"], F.col("block"), ["seq"], {"newest": Running(F.max, F.col("t"))})
+    ordered = with_running(blocked, ["symbol"], F.col("block"), ["seq"], {"newest": Total(F.max, F.col("t"))})
     return ordered.groupBy("symbol").agg(
         F.expr("count(*) AS quotes"),
         F.expr("sum(copies - 1) AS repeated_rows"),
@@ -51,8 +52,8 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
 
 def symbol_key_violations(profiles: DataFrame, listings: DataFrame) -> DataFrame:
     """Symbols that would break a key if all profile polls, or the latest listings, were loaded as they are."""
-    last_fetches = listings.groupBy("exchange_code").agg(F.max("fetched_at").alias("fetched_at"))
-    loads = {PROFILE: profiles, LISTING: listings.join(last_fetches, last_fetches.columns, "left_semi")}
+    dated = with_totals(listings, ["exchange_code"], ["seq"], {"last_fetch": Total(F.max, F.col("fetched_at"))})
+    loads = {PROFILE: profiles, LISTING: dated.where("fetched_at = last_fetch").drop("last_fetch")}
     return union_all(
         key_violations(rows, "symbol", rows.drop("symbol", "seq", "fetched_at").columns).select(
             F.lit(dataset).alias("dataset"), "*"

@@ -16,7 +16,7 @@ from tickerlake.plans.profile_history import ProfileHistory
 from tickerlake.plans.refresh import ExportOptions, export_datasets, export_summary
 from tickerlake.plans.warehouse import Warehouse, load_report
 from tickerlake.session import build_session
-from tickerlake.sources.captures import read_table, read_watchlist, stream_capture
+from tickerlake.sources.captures import read_table, read_watchlist
 from tickerlake.sources.landing import read_landing_folder
 from tickerlake.sources.stored import Layout
 from tickerlake.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -36,11 +36,11 @@ HISTORIES = {
 }
 LIVE_TABLES = {"warehouse": LiveWarehouse, "quotes": QuoteBoard}
 POLL_STREAMS = {
-    "hourly-bars": (HourlyBars, ["quote_polls"]),
-    "price-alerts": (PriceAlerts, ["quote_polls"]),
-    "new-articles": (NewArticles, ["news_polls"]),
-    "news-bursts": (NewsBursts, ["news_polls"]),
-    "news-on-big-moves": (NewsOnBigMoves, ["news_polls", "quote_polls"]),
+    "hourly-bars": HourlyBars,
+    "price-alerts": PriceAlerts,
+    "new-articles": NewArticles,
+    "news-bursts": NewsBursts,
+    "news-on-big-moves": NewsOnBigMoves,
 }
 
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "DAY"}
@@ -124,8 +124,8 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the quote and news polls."""
-    job_type, captures = POLL_STREAMS[args.name]
-    _run_stream(spark, args, job_type, *[stream_capture(spark, args.data, name) for name in captures])
+    job_type = POLL_STREAMS[args.name]
+    _run_stream(spark, args, job_type, *job_type.input_streams(spark, args.data))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:

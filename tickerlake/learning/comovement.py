@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerlake.analytics.polls import daily_closes, market_days, priced_quotes
 from tickerlake.functions.clock import epoch_day
 from tickerlake.operators.decoding import with_computed_once
-from tickerlake.operators.pairs import pairs_sharing
+from tickerlake.operators.pairs import pairs_sharing, shared_memberships
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import stored_copy
 
@@ -92,12 +92,12 @@ def correlated_pairs(quotes: DataFrame, threshold: float = 0.9, miss_rate: float
     most_differing = _SKETCH_BITS * differs + 4 * math.sqrt(_SKETCH_BITS * differs * (1 - differs))
 
     signed = stored_copy(vectors.select("symbol", _signature(bands, band_bits)("vector").alias("signature")))
-    members = signed.selectExpr("symbol", "signature.sketch", "explode(signature.buckets) AS bucket")
+    members = signed.selectExpr("symbol AS node", "signature.sketch", "explode(signature.buckets) AS group")
     differing = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS))
     candidates = (
-        pairs_sharing(members, "bucket", "symbol")
+        pairs_sharing(shared_memberships(members))
         .where(F.expr(differing) <= most_differing)
-        .selectExpr("a.symbol AS symbol_a", "b.symbol AS symbol_b")
+        .selectExpr("a.node AS symbol_a", "b.node AS symbol_b")
         .distinct()
         .join(vectors.toDF("symbol_a", "vector_a"), "symbol_a")
         .join(vectors.toDF("symbol_b", "vector_b"), "symbol_b")

@@ -45,11 +45,16 @@ def predict_industries(financials: DataFrame, profiles: DataFrame) -> DataFrame:
     sizes = _from_other_folds(companies, [], {"n": "count(*)"})
     priors = companies.join(sizes, "fold").selectExpr("symbol", "known_industry", "industry", "ln(n) AS score")
 
-    scores = evidence.unionByName(priors).groupBy("symbol", "known_industry", "industry").agg(F.expr("sum(score) score"))
     return (
-        scores.selectExpr("*", "exp(score - max(score) OVER (PARTITION BY symbol)) AS odds")
+        evidence.unionByName(priors)
+        .groupBy("symbol", "known_industry", "industry")
+        .agg(F.sum("score").alias("score"))
+        .selectExpr("*", "exp(score - max(score) OVER (PARTITION BY symbol)) AS odds")
         .groupBy("symbol", "known_industry")
-        .agg(F.expr("max(struct(score, industry)).industry AS predicted_industry"), F.expr("1 / sum(odds) AS confidence"))
+        .agg(
+            F.expr("max(struct(score, industry)).industry AS predicted_industry"),
+            F.expr("1 / sum(odds) AS confidence"),
+        )
     )
 
 

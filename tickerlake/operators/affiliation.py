@@ -1,24 +1,19 @@
 """Graph measures for nodes that are tied by the groups that they belong to.
 
-Input is distinct `(node, group)` memberships. The node-to-node graph would have n² edges for a group of n, so
+They all take `shared_memberships`. The node-to-node graph would have n² edges for a group of n, so
 these operators work on the memberships themselves.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.pairs import TILE_SIDE, pairs_sharing
+from tickerlake.operators.pairs import TILE_SIDE, pairs_sharing, shared_memberships
+from tickerlake.operators.totals import Total, row_count, with_totals
 from tickerlake.workspace import checkpointed
 
 _MASK_BITS = 63
 
 
-def shared_memberships(memberships: DataFrame) -> DataFrame:
-    """The memberships of groups with at least two nodes, with `group_size`. The other operators take these."""
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("group_size"))
-    return memberships.join(sizes.where("group_size > 1"), "group")
-
-
 def double_ties(shared: DataFrame) -> DataFrame:
     """Links `(a, b)` that connect exactly what all pairs sharing two or more groups would connect.
 
@@ -26,21 +21,21 @@ def double_ties(shared: DataFrame) -> DataFrame:
     along paths that only visit lower corners (Chiba and Nishizeki, 1985), so no path runs *through* a huge
     group or a very busy node unless a still larger one is next to it.
     """
-    degrees = shared.groupBy("node").agg(F.count("*").alias("degree")).where("degree > 1")
-    corners = shared.join(degrees, "node").selectExpr(
+    counted = with_totals(shared, ["node"], ["group"], {"degree": row_count()})
+    corners = counted.where("degree > 1").selectExpr(
         "struct(degree, node, IF(false, group, NULL) AS group) AS node",
         "struct(group_size AS degree, IF(false, node, NULL) AS node, group) AS group",
     )
     both_ways = "inline(array(struct(node AS middle, group AS far), struct(group AS middle, node AS far)))"
     arcs = checkpointed(corners).selectExpr(both_ways)
     downhill = arcs.where("far > middle").withColumnRenamed("far", "top")
-    paths = downhill.join(arcs, "middle").where("far < top").selectExpr("top", "far", "middle.node AS via")
-    cycles = paths.groupBy("top", "far").agg(F.count("*").alias("paths"), F.min("via").alias("first_via"))
+    paths = downhill.join(arcs, "middle").where("far < top")
+    totals = {"paths": row_count(), "first_via": Total(F.min, F.col("middle.node"))}
 
     # Between two nodes, a cycle links those two. Between two groups, it links all nodes that are in both, for
     # which a star around the first one is enough.
-    on_cycles = paths.join(cycles.where("paths > 1"), ["top", "far"])
-    return on_cycles.selectExpr("coalesce(top.node, via) AS a", "coalesce(far.node, first_via) AS b")
+    on_cycles = with_totals(paths, ["top", "far"], ["middle"], totals).where("paths > 1")
+    return on_cycles.selectExpr("coalesce(top.node, middle.node) AS a", "coalesce(far.node, first_via) AS b")
 
 
 def neighbour_counts(shared: DataFrame, wide_from: int = TILE_SIDE) -> DataFrame:
@@ -55,25 +50,27 @@ def neighbour_counts(shared: DataFrame, wide_from: int = TILE_SIDE) -> DataFrame
         .limit(_MASK_BITS)
         .selectExpr("posexplode(sort_array(collect_list(group))) AS (bit, group)")
     )
-    marked = shared.join(F.broadcast(bits), "group", "left")
-    masks = checkpointed(marked.groupBy("node").agg(F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")))
+    mask = Total(F.bit_or, F.expr("coalesce(shiftleft(1L, bit), 0)"))
+    numbered = shared.join(F.broadcast(bits), "group", "left")
+    marked = checkpointed(with_totals(numbered, ["node"], ["group"], {"mask": mask}))
+    masks = marked.where("bit IS NOT NULL").select("node", "mask").distinct()
 
-    kinds = masks.where("mask <> 0").groupBy("mask").agg(F.count("*").alias("nodes"))
-    set_bits = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1))")
-    overlaps = pairs_sharing(kinds.withColumn("bit", set_bits), "bit", "mask").distinct()
+    kinds = masks.groupBy("mask").agg(F.count("*").alias("nodes"))
+    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)"
+    by_bit = kinds.selectExpr("mask AS node", "nodes", f"explode({set_bits}) AS group")
     through_wide = (
-        overlaps.selectExpr("stack(2, a.mask, b.nodes, b.mask, a.nodes) AS (mask, nodes)")
+        pairs_sharing(shared_memberships(by_bit))
+        .distinct()
+        .selectExpr("stack(2, a.node, b.nodes, b.node, a.nodes) AS (mask, nodes)")
         .unionByName(kinds.selectExpr("mask", "nodes - 1 AS nodes"))
         .groupBy("mask")
         .agg(F.sum("nodes").alias("neighbors"))
     )
 
-    narrow = checkpointed(marked.where("bit IS NULL").join(masks, "node").select("group", "node", "mask"))
-    further = pairs_sharing(narrow, "group", "node").where("a.mask & b.mask = 0").selectExpr("a.node a", "b.node b")
+    further = pairs_sharing(marked.where("bit IS NULL").drop("bit")).where("a.mask & b.mask = 0").distinct()
     return (
-        further.distinct()
-        .selectExpr("explode(array(a, b)) AS node", "1L AS neighbors")
-        .unionByName(masks.where("mask <> 0").join(through_wide, "mask").drop("mask"))
+        further.selectExpr("explode(array(a.node, b.node)) AS node", "1L AS neighbors")
+        .unionByName(masks.join(checkpointed(through_wide), "mask").drop("mask"))
         .groupBy("node")
         .agg(F.sum("neighbors").alias("neighbors"))
     )

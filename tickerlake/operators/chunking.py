@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.hashing import symbol_hash, symbol_range
-from tickerlake.operators.running import Running, block_count, quantile_blocks, with_running
+from tickerlake.operators.running import quantile_blocks, with_running
+from tickerlake.operators.totals import Total, block_count, row_count
 
 _WHOLE_CHUNK = 1 << 28
 _SIZE_CLASSES = 32
@@ -34,7 +35,7 @@ def chunk_by_bytes(records: DataFrame, groups: Sequence[str]) -> DataFrame:
     # Blocks are ranges of the hash order, so their number has no effect on the result.
     ranges = block_count(records)
     block = F.col("_class") * ranges + symbol_range(ranges)
-    placed = with_running(classed, groups, block, ["_hash", "symbol"], before={"_start": Running(F.sum, charge)})
+    placed = with_running(classed, groups, block, ["_hash", "symbol"], before={"_start": Total(F.sum, charge)})
     chunk = F.expr(f"IF(_class > 0, coalesce(_start, 0) div {_WHOLE_CHUNK} + 1, NULL)")
     return placed.withColumn("chunk", chunk).drop("_class", "_hash", "_start")
 
@@ -45,12 +46,13 @@ def chunk_by_count(records: DataFrame, groups: Sequence[str]) -> DataFrame:
     The length follows from the average of `record_bytes`, so a run of large records can exceed `capacity`.
     `records` is read several times; pass a frame that is cheap to read.
     """
-    sizes = records.groupBy(*groups).agg(
-        F.expr("(sum(record_bytes) - 1) div max(capacity) + 1 AS planned_chunks"),
-        F.expr("count(*) AS _records"),
-    )
-    plan = sizes.selectExpr(*groups, "planned_chunks", "(_records - 1) div planned_chunks + 1 AS chunk_length")
+    size = Total(F.sum, F.col("record_bytes"))
+    before, after = {"_before": row_count(), "_bytes_before": size}, {"_after": row_count(), "_bytes_after": size}
     blocked = quantile_blocks(records, "seq").transform(records)
-    numbered = with_running(blocked, groups, F.col("block"), ["seq"], {"_earlier": Running(F.sum, F.lit(1))})
-    chunk = F.expr("coalesce(_earlier, 0) div chunk_length + 1")
-    return numbered.join(plan, list(groups)).withColumn("chunk", chunk).drop("block", "_earlier")
+    placed = with_running(blocked, groups, F.col("block"), ["seq"], before, after).fillna(0, [*before, *after])
+    return placed.selectExpr(
+        *records.columns,
+        "(_bytes_before + record_bytes + _bytes_after - 1) div capacity + 1 AS planned_chunks",
+        "(_before + _after) div planned_chunks + 1 AS chunk_length",
+        "_before div chunk_length + 1 AS chunk",
+    )

@@ -6,6 +6,7 @@ The number of steps grows with the logarithm of a component's size, not with the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.workspace import stored_copy
 
 
@@ -20,20 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
+    return with_totals(arcs.toDF("node", "other"), ["node"], ["other"], {"least": Total(F.min, F.col("other"))})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of every edge on to its own least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    """Tie the higher neighbours of every node to the least node around it."""
+    arcs = _with_least_neighbour(edges.selectExpr("stack(2, high, low, low, high)"))
+    return arcs.where("other > node").selectExpr("other AS high", "least(least, node) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the least of them."""
-    joined = edges.join(_least_neighbours(edges), "high")
-    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    return _with_least_neighbour(edges).selectExpr("IF(other = least, node, other) AS high", "least AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

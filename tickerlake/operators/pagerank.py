@@ -11,19 +11,22 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.totals import Total, row_count, with_totals
 from tickerlake.workspace import stored_copy
 
+LINKS_PER_SALT = 500_000
+
 _STEPS_PER_COPY = 4
 _MOST_STEPS = 400
 
 
 def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Per `node` of `shared_memberships`: its `strength`, and its `score` to within the relative `tolerance`."""
-    nodes = shared.groupBy("node").agg(F.expr("sum(group_size - 1) AS strength"), F.expr("count(*) AS groups"))
-    links = stored_copy(_links(shared, nodes, damping))
+    links = stored_copy(_links(shared, damping))
+    nodes = links.where("strength IS NOT NULL")
 
     # `share` is what a node gives along each unit of its strength.
-    state = nodes.selectExpr("node", f"1D / strength / {1 - damping}D AS share", "0D AS last_share")
+    state = nodes.selectExpr("node", "node_salts", f"1D / strength / {1 - damping}D AS share", "0D AS last_share")
     boosts = _chebyshev_boosts(damping)
     for _ in range(_MOST_STEPS // _STEPS_PER_COPY):
         for boost in islice(boosts, _STEPS_PER_COPY):
@@ -36,32 +39,56 @@ def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
 
 
-def _links(shared: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+def _links(shared: DataFrame, damping: float) -> DataFrame:
     """What each node draws from each of its pools.
 
     Every node also has a private pool. Through it the node takes back out what it put into the others, and its
     state travels with the flow, so that a step reads the state only once.
     """
-    common = shared.join(nodes, "node").selectExpr(
-        "node", "concat('group ', group) AS pool", f"{damping}D / strength AS weight"
+    totals = {"strength": Total(F.sum, F.col("group_size") - 1), "groups": row_count()}
+    members = with_totals(shared, ["node"], ["group"], totals)
+    common = members.selectExpr(
+        "node", "groups", "concat('group ', group) AS pool", "group_size", f"{damping}D / strength AS weight"
     )
+    nodes = members.select("node", "groups", "strength").distinct()
     private = nodes.selectExpr(
-        "node", "concat('node ', node) AS pool", f"-{damping}D * groups / strength AS weight", "1D / strength AS base"
+        "*", "concat('node ', node) AS pool", "1L AS group_size", f"-{damping}D * groups / strength AS weight"
+    )
+    return common.unionByName(private, allowMissingColumns=True).selectExpr(
+        "node",
+        "pool",
+        "weight",
+        "strength",
+        f"groups div {LINKS_PER_SALT} + 1 AS node_salts",
+        f"group_size div {LINKS_PER_SALT} + 1 AS pool_salts",
+        "pmod(xxhash64(pool), node_salts) AS node_salt",
+        "pmod(xxhash64(node), pool_salts) AS pool_salt",
     )
-    return common.unionByName(private, allowMissingColumns=True)
+
+
+def _along_links(values: DataFrame, links: DataFrame, end: str) -> DataFrame:
+    """Join one row per `node` or `pool` to its links. A row with very many is copied once for each salt."""
+    copies = values.selectExpr(f"* EXCEPT ({end}_salts)", f"explode(sequence(0, {end}_salts - 1)) AS {end}_salt")
+    return links.join(copies, [end, f"{end}_salt"])
 
 
 def _step(state: DataFrame, links: DataFrame, boost: float) -> DataFrame:
     """One step: `plain` is the result of power iteration, and `share` overshoots it by `boost`."""
-    pools = links.join(state, "node").groupBy("pool").agg(
-        F.expr("sum(share) AS pooled"), F.expr("sum(last_share) AS pooled_before")
+    given = _along_links(state, links, "node").groupBy("pool")
+    pools = given.agg(
+        F.expr("max(pool_salts) AS pool_salts"),
+        F.expr("sum(share) AS pooled"),
+        F.expr("sum(last_share) AS pooled_before"),
     )
-    drawn = links.join(pools, "pool").groupBy("node").agg(
-        F.expr("sum(weight * pooled) + max(base) AS plain"),
-        F.expr("max(IF(base IS NULL, NULL, pooled)) AS last_share"),
-        F.expr("max(IF(base IS NULL, NULL, pooled_before)) AS older"),
+    drawn = _along_links(pools, links, "pool").groupBy("node")
+    plain = "(sum(weight * pooled) + 1D / max(strength))"
+    older = "max(IF(strength IS NULL, NULL, pooled_before))"
+    return drawn.agg(
+        F.expr("max(node_salts) AS node_salts"),
+        F.expr("max(IF(strength IS NULL, NULL, pooled)) AS last_share"),
+        F.expr(f"{plain} AS plain"),
+        F.expr(f"{older} + {boost}D * ({plain} - {older}) AS share"),
     )
-    return drawn.selectExpr("node", "plain", "last_share", f"older + {boost}D * (plain - older) AS share")
 
 
 def _chebyshev_boosts(damping: float) -> Iterator[float]:

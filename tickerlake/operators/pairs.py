@@ -1,26 +1,33 @@
-"""Matching items that share a group, for jobs whose very result is pairs."""
+"""Matching nodes that share a group, for jobs whose very result is pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.totals import row_count, with_totals
+
 TILE_SIDE = 256
 
 
-def pairs_sharing(members: DataFrame, group: str, item: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Rows `a` and `b` (structs of the other columns) with the same `group` and `a.item < b.item`.
+def shared_memberships(memberships: DataFrame) -> DataFrame:
+    """Of rows that are unique in `node` and `group`, those whose group has other nodes too, with `group_size`."""
+    return with_totals(memberships, ["group"], ["node"], {"group_size": row_count()}).where("group_size > 1")
+
+
+def pairs_sharing(shared: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """From `shared_memberships`, rows `a` and `b` (structs) that have the same group and `a.node < b.node`.
 
     The pairs of a large group are cut into square tiles with their own join keys, so they spread over the
-    cluster, and none is left out. `members` is read several times; pass a frame that is cheap to read.
+    cluster, and none is left out.
     """
-    large = members.groupBy(group).agg(F.ceil(F.count("*") / tile_side).alias("tiles")).where("tiles > 1")
-    tiled = members.join(large, group, "left").select(
-        group,
-        F.struct(*members.drop(group).columns).alias("member"),
-        F.expr(f"pmod(xxhash64({item}), coalesce(tiles, 1)) AS own"),
-        F.expr("explode(sequence(0, coalesce(tiles, 1) - 1)) AS other"),
+    tiles = f"((group_size - 1) div {tile_side} + 1)"
+    tiled = shared.select(
+        "group",
+        F.struct(*shared.drop("group", "group_size").columns).alias("member"),
+        F.expr(f"pmod(xxhash64(node), {tiles}) AS own"),
+        F.expr(f"explode(sequence(0, {tiles} - 1)) AS other"),
     )
-    left = tiled.selectExpr(group, "own AS tile_row", "other AS tile_column", "member AS a")
-    right = tiled.selectExpr(group, "other AS tile_row", "own AS tile_column", "member AS b")
+    left = tiled.selectExpr("group", "own AS tile_row", "other AS tile_column", "member AS a")
+    right = tiled.selectExpr("group", "other AS tile_row", "own AS tile_column", "member AS b")
     # A broadcast join would leave all tiles of a group in the task that read it.
-    joined = left.hint("merge").join(right, [group, "tile_row", "tile_column"])
-    return joined.where(f"a.{item} < b.{item}").select("a", "b")
+    joined = left.hint("merge").join(right, ["group", "tile_row", "tile_column"])
+    return joined.where("a.node < b.node").select("a", "b")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.running import Running, with_running
+from tickerlake.operators.running import with_running
+from tickerlake.operators.totals import Total
 
 _BLOCKS_PER_DOUBLING = 128
 # Lifts the base-2 logarithm of every positive double above zero.
@@ -17,7 +18,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     magnitude = f"floor((log2(abs({value})) + {_EXPONENT_BIAS}) * {_BLOCKS_PER_DOUBLING})"
     block = F.expr(f"CASE WHEN {value} > 0 THEN {magnitude} WHEN {value} < 0 THEN -{magnitude} ELSE 0 END")
-    ties = Running(F.sum, F.col("ties"))
+    ties = Total(F.sum, F.col("ties"))
     placed = with_running(counts, keys, block, [value], before={"below": ties}, after={"above": ties})
     return placed.fillna(0, ["below", "above"]).withColumn("total", F.expr("below + ties + above")).drop("above")
 

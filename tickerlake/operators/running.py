@@ -6,22 +6,13 @@ partitioned by key *and* block. The result is exactly that of the plain window.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FEWEST_BLOCKS = 16
-_MOST_BLOCKS = 4096
-
-
-class Running(NamedTuple):
-    """An aggregate of `value`. `combine` must also merge its own results, as sum, min and max do."""
-
-    combine: Callable[[str], Column]
-    value: Column
+from tickerlake.operators.totals import Total, block_count
 
 
 def with_running(
@@ -29,8 +20,8 @@ def with_running(
     keys: Sequence[str],
     block: Column,
     order: Sequence[str],
-    before: Mapping[str, Running],
-    after: Mapping[str, Running] | None = None,
+    before: Mapping[str, Total],
+    after: Mapping[str, Total] | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key strictly `before`, or strictly `after`, each row.
 
@@ -56,11 +47,6 @@ def with_running(
     return accumulate(seeded, [*keys, "_block"], ["_is_row"], order).where("_is_row").drop("_block", "_is_row")
 
 
-def block_count(rows: DataFrame) -> int:
-    """Enough blocks for one huge group to keep the whole cluster busy."""
-    return min(max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_BLOCKS), _MOST_BLOCKS)
-
-
 def quantile_blocks(rows: DataFrame, column: str) -> Bucketizer:
     """A transformer that adds `block`, cutting a numeric column into ranges of about equally many rows.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.running import Running
+from tickerlake.operators.totals import Total
 
 _OF_TWO = {
     F.max: F.greatest,
@@ -14,7 +14,7 @@ _OF_TWO = {
 }
 
 
-def with_trailing(days: DataFrame, span: int, totals: Mapping[str, Running]) -> DataFrame:
+def with_trailing(days: DataFrame, span: int, totals: Mapping[str, Total]) -> DataFrame:
     """Add sums, minima or maxima over each `day` of a `symbol` and the `span - 1` calendar days before it.
 
     Spark evaluates a sliding frame from scratch for every row. Instead, time is cut into blocks of one span

@@ -9,8 +9,9 @@ from tickerlake.model.feeds import FEEDS, FINANCIALS, PRICE, PROFILE
 from tickerlake.model.metrics import ANNUAL_METRICS, QUARTERLY_METRICS, SNAPSHOT_METRICS
 from tickerlake.model.tables import DIM_COMPANY, FACT_PRICE
 from tickerlake.operators.envelopes import WITH_RECORDS, open_files, symbol_count, unpack, unusable_records
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
-from tickerlake.sources.quarantine import read_quarantine, set_aside
+from tickerlake.sources.quarantine import set_aside
 from tickerlake.workspace import cached, new_folder
 
 # For each part of a record that feeds a table: its feed, its path in the record and its declared fields.
@@ -39,16 +40,15 @@ def open_for_reuse(files: DataFrame) -> DataFrame:
 def quarantine_landing_rejects(files: DataFrame, quarantine: str) -> DataFrame:
     """Set aside what can't be expanded into rows, and list it."""
     with cached(open_for_reuse(files)) as opened:
-        set_aside(landing_rejects(opened), quarantine, "landed_records")
-    return read_quarantine(files.sparkSession, quarantine, "landed_records").drop("payload")
+        return set_aside(landing_rejects(opened), quarantine, "landed_records").drop("payload")
 
 
 def shadowed_records(files: DataFrame) -> DataFrame:
     """Records that a lower-numbered file of their feed hides. An obsolete file holds nothing else."""
     opened = open_files(files).withColumn("symbols", symbol_count())
     held = unpack(opened, "feed", "chunk", "file_name", "modified_at", "symbols")
-    winners = held.groupBy("feed", "symbol").agg(F.expr("min(struct(chunk, file_name, modified_at)) AS winner"))
-    hidden = held.join(winners, ["feed", "symbol"]).where("chunk > winner.chunk")
+    winner = Total(F.min, F.struct("chunk", "file_name", "modified_at"))
+    hidden = with_totals(held, ["feed", "symbol"], ["chunk"], {"winner": winner}).where("chunk > winner.chunk")
     return hidden.selectExpr(
         "file_name",
         "symbol",

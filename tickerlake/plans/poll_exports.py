@@ -22,11 +22,11 @@ ARTICLE_SCHEMA = (
 
 
 def export_wide_snapshot(financials: DataFrame, folder: str) -> None:
-    """Write one row per symbol's current snapshot, with a text column for every metric that any symbol has."""
+    """Write a new table of the current snapshots, with a text column for every metric that any symbol has."""
     with cached(current_financials(financials, "metric").where("size(metric) > 0")) as snapshots:
         metrics, snapshot = distinct_keys(snapshots, "metric"), F.col("metric")
         wide = snapshots.select("symbol", *[snapshot[metric] for metric in metrics])
-        with_names(wide, ["symbol", *map(snapshot_column, metrics)]).write.parquet(folder, mode="overwrite")
+        with_names(wide, ["symbol", *map(snapshot_column, metrics)]).write.parquet(folder)
 
 
 def column_profile(wide: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import named_profiles
 from tickerlake.functions.clock import hour_start
-from tickerlake.operators.running import Running, with_running
+from tickerlake.operators.running import with_running
+from tickerlake.operators.totals import Total, row_count
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.stored import Layout, StoredTable
 from tickerlake.workspace import checkpointed, new_folder
@@ -19,22 +20,22 @@ def profile_versions(sightings: DataFrame) -> DataFrame:
     """One row per run of a symbol's distinct polls, in time order, that agree in the tracked fields."""
     tracked = ", ".join(TRACKED)
 
-    def along_time(rows: DataFrame, before: dict[str, Running], after: dict[str, Running]) -> DataFrame:
+    def along_time(rows: DataFrame, before: dict[str, Total], after: dict[str, Total]) -> DataFrame:
         hour = hour_start(F.unix_seconds("fetched_at"))
         return with_running(rows, ["symbol"], hour, ["fetched_at", "seq"], before, after)
 
     polls = along_time(
         sightings,
-        before={"previous": Running(F.max, F.expr(f"struct(fetched_at, seq, struct({tracked}) AS profile)"))},
-        after={"later_polls": Running(F.sum, F.lit(1))},
+        before={"previous": Total(F.max, F.expr(f"struct(fetched_at, seq, struct({tracked}) AS profile)"))},
+        after={"later_polls": row_count()},
     )
     starts = polls.where(f"previous.profile IS DISTINCT FROM struct({tracked})").selectExpr(
         *sightings.columns, "coalesce(later_polls, 0) + 1 AS polls_left"
     )
     versions = along_time(
         checkpointed(starts),
-        before={"earlier_versions": Running(F.sum, F.lit(1))},
-        after={"next": Running(F.min, F.struct("fetched_at", "seq", "polls_left"))},
+        before={"earlier_versions": row_count()},
+        after={"next": Total(F.min, F.struct("fetched_at", "seq", "polls_left"))},
     )
     return versions.selectExpr(
         "symbol",

@@ -9,6 +9,7 @@ from tickerlake.functions.variants import text_struct
 from tickerlake.model.feeds import LISTING, NEWS, NEWS_LOOK_BACK_DAYS
 from tickerlake.model.tables import STOCK_INFO
 from tickerlake.operators.decoding import decode_json, with_computed_once
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import checkpointed
 
@@ -42,8 +43,10 @@ def failed_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
     verdicts = checkpointed(judge(responses).select("seq", "feed", "request_key", "status", "reason", "message"))
     if strict:
         require_success(verdicts)
-    successes = verdicts.where("reason IS NULL").groupBy("feed", "request_key").agg(F.max("seq").alias("last_good"))
-    failures = verdicts.where("reason IS NOT NULL").join(successes, ["feed", "request_key"], "left")
+    last_good = Total(F.max, F.expr("IF(reason IS NULL, seq, NULL)"))
+    failures = with_totals(verdicts, ["feed", "request_key"], ["seq"], {"last_good": last_good}).where(
+        "reason IS NOT NULL"
+    )
     return failures.selectExpr(*verdicts.columns, "coalesce(last_good > seq, false) AS recovered")
 
 
@@ -61,8 +64,9 @@ def listing_records(responses: DataFrame) -> DataFrame:
         .selectExpr("seq", "bigint(position) AS position", "request_key AS exchange_code", "element.*")
         .where("symbol IS NOT NULL")
     )
-    latest = records.groupBy("symbol").agg(F.expr("max(struct(seq, position)) AS latest"))
-    return records.join(latest, "symbol").selectExpr(*records.columns, "struct(seq, position) = latest AS is_latest")
+    arrival = ["seq", "position"]
+    marked = with_totals(records, ["symbol"], arrival, {"latest": Total(F.max, F.struct(*arrival))})
+    return marked.select(*records.columns, (F.struct(*arrival) == F.col("latest")).alias("is_latest"))
 
 
 def recent_articles(responses: DataFrame, days: int = NEWS_LOOK_BACK_DAYS) -> DataFrame:

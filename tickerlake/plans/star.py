@@ -225,6 +225,11 @@ def fact_yearly_financial_query(spark: SparkSession, data_dir: str) -> DataFrame
     return fact_yearly_financial(_captured_records(spark, data_dir, FINANCIALS))
 
 
+def quarterly_all_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly fact, widened by the metrics that arrive without a declared column."""
+    return all_series(_captured_records(spark, data_dir, FINANCIALS), "quarterly")
+
+
 def quarterly_financial_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly fact under the legacy alignment by list position."""
     return fact_quarterly_financial(_captured_records(spark, data_dir, FINANCIALS), align_by_position)

@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.variants import KEYS_ONLY
 from tickerlake.operators.envelopes import WITH_RECORDS, open_messages, unpack
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
-from tickerlake.sources.quarantine import read_quarantine, set_aside
+from tickerlake.sources.quarantine import set_aside
 from tickerlake.workspace import new_folder
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
     """One row per record of every good message, marking the latest of each feed and symbol."""
     distinct = messages.select("msg_offset", "msg_value").dropDuplicates(["msg_offset"])
-
-    def records(envelope_type: str) -> DataFrame:
-        good = open_messages(distinct, envelope_type).where("feed IS NOT NULL")
-        return unpack(good, "msg_offset", "feed", "chunk")
-
-    latest = records(KEYS_ONLY).groupBy("feed", "symbol").agg(F.max("msg_offset").alias("latest"))
-    marked = records(WITH_RECORDS).join(latest, ["feed", "symbol"])
-    return marked.withColumn("record", F.to_json("record")).selectExpr(
+    good = open_messages(distinct, WITH_RECORDS).where("feed IS NOT NULL")
+    records = unpack(good, "msg_offset", "feed", "chunk").withColumn("record", F.to_json("record"))
+    latest = {"latest": Total(F.max, F.col("msg_offset"))}
+    return with_totals(records, ["feed", "symbol"], ["msg_offset"], latest).selectExpr(
         "msg_offset",
         "symbol",
         "feed",
@@ -42,8 +38,7 @@ def bad_messages(opened: DataFrame) -> DataFrame:
 
 def quarantine_bad_messages(messages: DataFrame, quarantine: str) -> DataFrame:
     """Set the unusable messages aside, bytes unchanged, and list them."""
-    set_aside(bad_messages(open_messages(messages)), quarantine, "messages")
-    return read_quarantine(messages.sparkSession, quarantine, "messages").selectExpr(
+    return set_aside(bad_messages(open_messages(messages)), quarantine, "messages").selectExpr(
         "msg_offset", "reason", "tag", "bigint(octet_length(msg_value)) AS value_bytes", "deliveries"
     )
 

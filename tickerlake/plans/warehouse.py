@@ -60,7 +60,9 @@ class Warehouse:
         check_export(self.spark, f"{exports}/{table.export_name}", table.export_format, list(table.columns))
 
     def _copy(self, exports: str, table: Table) -> None:
-        read_dataset(self.spark, exports, table).write.parquet(f"{self.folder}/{table.name}", mode="overwrite")
+        place = Folder(self.spark, f"{self.folder}/{table.name}")
+        place.check_replaceable()
+        read_dataset(self.spark, exports, table).write.parquet(place.path, mode="overwrite")
 
 
 def _properties(table: Table) -> str:

@@ -6,7 +6,7 @@ from tickerlake.sources.files import Folder, draft_name
 
 
 class AppendedTable:
-    """A folder with one subfolder per named delivery. It serves as event log, as quarantine and as topic."""
+    """A folder with one subfolder per named delivery. It serves as event log and as topic."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -14,11 +14,7 @@ class AppendedTable:
         self.folder = Folder(spark, path)
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add all of `rows` or none. If a delivery of this name is already there, it stands."""
-        if not self.folder.exists(delivery):
-            draft = draft_name()
-            rows.write.parquet(f"{self.folder.path}/{draft}")
-            self.folder.publish(draft, delivery)
+        deliver(rows, self.folder, delivery)
 
     def read(self) -> DataFrame:
         if not self.folder.exists():
@@ -26,6 +22,14 @@ class AppendedTable:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
 
 
+def deliver(rows: DataFrame, folder: Folder, delivery: str) -> None:
+    """Add all of `rows` as a subfolder, or none. If a delivery of this name is already there, it stands."""
+    if not folder.exists(delivery):
+        draft = draft_name()
+        rows.write.parquet(f"{folder.path}/{draft}")
+        folder.publish(draft, delivery)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

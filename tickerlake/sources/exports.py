@@ -32,6 +32,7 @@ def write_export(rows: DataFrame, folder: str, file_format: str, single_file: bo
 
     `single_file` sends all rows through one task. Use it only for a small export that a person will open.
     """
+    Folder(rows.sparkSession, folder).check_replaceable()
     options = _WRITE_OPTIONS[file_format]
     if single_file:
         rows, options = rows.repartition(1), options | {"maxRecordsPerFile": 0}

@@ -58,6 +58,11 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"Can't create {self.path}/{name}; is another writer running?")
 
+    def check_replaceable(self) -> None:
+        """Guard against a mistyped path: only a folder that holds nothing but Spark's output may be replaced."""
+        if others := [name for name in self.names() if not name.startswith("part-")]:
+            raise FileExistsError(f"{self.path} holds {others[0]}, which no earlier run of this job wrote")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
 

@@ -12,20 +12,23 @@ _BYTES_PER_TASK = 128 << 20
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of the folder, strays included. Each is one message, and is read whole by an executor."""
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.selectExpr(
+    """Every file of the folder. Those named like a message are read, each whole, by the executors.
+
+    Strays are not opened and a scan skips empty files, so both come from the listing, with null content.
+    """
+    messages = spark.read.load(folder, "binaryFile", pathGlobFilter="message_*.json").selectExpr(
         "substring_index(path, '/', -1) AS file_name",
         "modificationTime AS modified_at",
         "string(content) AS content",
     )
-    # A scan skips empty files. They are the trace of an interrupted write, so they are taken from its listing.
-    listed = listed_uris(scan).selectExpr(
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name", "'' AS content"
-    )
     # Left alone, Spark gives a task only 32 files, however small they are.
-    files = files.coalesce(max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _BYTES_PER_TASK))
-    return files.unionByName(listed.join(files, "file_name", "left_anti"), allowMissingColumns=True)
+    tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _BYTES_PER_TASK)
+    messages = messages.coalesce(tasks)
+
+    listed = listed_uris(spark.read.load(folder, "binaryFile")).selectExpr(
+        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+    )
+    return messages.unionByName(listed.join(messages, "file_name", "left_anti"), allowMissingColumns=True)
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:

@@ -1,15 +1,28 @@
-"""Where jobs set aside the input that they can't use, so that nothing disappears unseen."""
+"""Where jobs set aside the input that they can't use, so that nothing disappears unseen. It only ever grows."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.sources.appended import deliver
+from tickerlake.sources.files import Folder
+
+
+def set_aside(rejects: DataFrame, quarantine: str, kind: str, delivery: str | None = None) -> DataFrame:
+    """Store rows that carry a `reason`, and return them as stored.
 
-def set_aside(rejects: DataFrame, quarantine: str, kind: str, delivery: str = "latest") -> None:
-    """Store rows that carry a `reason`. Doing a delivery again replaces its rejects instead of adding to them."""
+    A named delivery is stored once, however often it is repeated. Without a name, it is named after the time.
+    """
     if "reason" not in rejects.columns:
         raise ValueError("Rejected rows need a reason")
-    rejects.write.mode("overwrite").parquet(f"{quarantine}/{kind}/{delivery}")
+    spark = rejects.sparkSession
+    folder = Folder(spark, f"{quarantine}/{kind}")
+    delivery = delivery or f"{datetime.datetime.now(datetime.UTC):%Y%m%d-%H%M%S-%f}"
+    deliver(rejects, folder, delivery)
+    return spark.read.schema(rejects.schema).parquet(f"{folder.path}/{delivery}")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str, kind: str) -> DataFrame:
-    """The rejects of one kind, from all deliveries."""
-    return spark.read.option("recursiveFileLookup", True).parquet(f"{quarantine}/{kind}")
+    """The rejects of one kind, each with the name of its `delivery`."""
+    rejects = spark.read.option("recursiveFileLookup", True).parquet(f"{quarantine}/{kind}")
+    return rejects.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS delivery")

@@ -38,7 +38,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         # Offsets may have gaps, so run, feed and chunk give the order without a global sort.
-        slot = F.shiftleft(F.col("run").cast("bigint"), _FEED_BITS) + F.array_position(F.lit(list(FEEDS)), F.col("feed"))
+        feed_number = F.array_position(F.lit(list(FEEDS)), F.col("feed"))
+        slot = F.shiftleft(F.col("run").cast("bigint"), _FEED_BITS) + feed_number
         offset = F.shiftleft(slot, _CHUNK_BITS) + F.col("chunk")
         rows = messages.select(offset.alias("msg_offset"), "msg_time", "msg_value")
         self._table(messages.sparkSession).append(rows.sortWithinPartitions("msg_offset"), delivery)
@@ -66,7 +67,8 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         with cached(messages):
             for feed in FEEDS:
-                to_kafka_rows(messages.where(F.col("feed") == feed)).write.save(format="kafka", mode="append", **options)
+                rows = to_kafka_rows(messages.where(F.col("feed") == feed))
+                rows.write.save(format="kafka", mode="append", **options)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import article_copies
 from tickerlake.functions.clock import DAY_SECONDS, epoch_day, is_known_time
+from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.appended import AppendedTable
-from tickerlake.sources.captures import stream_capture
 from tickerlake.streaming.job import StreamJob
 from tickerlake.workspace import cached
 
@@ -20,12 +20,14 @@ def _events(news: DataFrame) -> DataFrame:
 
 
 class NewArticles(StreamJob):
-    """Each symbol's article once, as first seen. Batches must come in `seq` order.
+    """Each symbol's article once, as first seen.
 
     `dropDuplicates` would keep any copy of a batch, not the first, so the state is an aggregate instead. It also
     holds the first and last batch that saw each article: a new one is an article for which those are the same.
     """
 
+    inputs = ("news_polls",)
+    needs_order = True
     output_mode = "update"
 
     def open_tables(self) -> None:
@@ -72,6 +74,8 @@ class NewsBursts(StreamJob):
     bursts, and only bursts that changed are counted again, from the stored events of their days.
     """
 
+    inputs = ("news_polls",)
+
     def open_tables(self) -> None:
         self.events = self.stored_table(
             "events", "symbol string, id bigint, datetime bigint, day date", self.layout.by_period(F.col("day"))
@@ -127,6 +131,8 @@ class NewsOnBigMoves(StreamJob):
     period, and the periods that a batch touches are matched again, with the moves of a day summed up first.
     """
 
+    inputs = ("news_polls", "quote_polls")
+
     def open_tables(self) -> None:
         period = self.layout.by_period(F.col("day"))
         self.seen = self.stored_table(
@@ -147,39 +153,28 @@ class NewsOnBigMoves(StreamJob):
     def apply(self, batch: DataFrame, delivery: str) -> None:
         self.seen.upsert(batch, DataFrame.distinct)
         parts = self.seen.parts_of(batch)
-        seen = self.seen.read(parts)
-        moves = (
-            seen.where("id IS NULL")
-            .groupBy("symbol", "day")
-            .agg(
-                F.expr("count(*) AS big_moves"),
-                F.expr("timestamp_seconds(min(t)) AS first_move"),
-                F.expr("max(abs_dp) AS max_abs_dp"),
-            )
-        )
-        articles = seen.where("id IS NOT NULL").select("symbol", "day", "id")
-        self.matches.overwrite(parts, articles.join(moves, ["symbol", "day"]))
+        moves = {
+            "big_moves": Total(F.sum, F.expr("IF(seq IS NULL, NULL, 1)")),
+            "first_move": Total(F.min, F.timestamp_seconds("t")),
+            "max_abs_dp": Total(F.max, F.col("abs_dp")),
+        }
+        days = with_totals(self.seen.read(parts), ["symbol", "day"], ["id"], moves)
+        self.matches.overwrite(parts, days.where("id IS NOT NULL AND big_moves > 0").drop("seq", "t", "abs_dp"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def _after_captured_news(job_type: type[StreamJob], spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    job = job_type.for_capture(spark, data_dir, "news_polls")
-    job.drain(*[stream_capture(spark, data_dir, name) for name in ("news_polls", *others)])
-    return job.result()
-
-
 def stream_new_articles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article of the captured polls, as first seen."""
-    return _after_captured_news(NewArticles, spark, data_dir)
+    return NewArticles.backfill(spark, data_dir)
 
 
 def stream_news_bursts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of coverage in the captured polls."""
-    return _after_captured_news(NewsBursts, spark, data_dir)
+    return NewsBursts.backfill(spark, data_dir)
 
 
 def stream_news_on_big_moves_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured articles that fall on a big move."""
-    return _after_captured_news(NewsOnBigMoves, spark, data_dir, "quote_polls")
+    return NewsOnBigMoves.backfill(spark, data_dir)

@@ -10,9 +10,7 @@ from tickerlake.functions.tags import landing_name
 from tickerlake.operators.envelopes import open_messages, symbol_count
 from tickerlake.operators.selection import keep_last
 from tickerlake.plans.topic_audit import bad_messages
-from tickerlake.sources.captures import capture_path
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.sources.topics import FolderTopic
 from tickerlake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -28,6 +26,8 @@ class Consumer(StreamJob):
     millions of small files. Other messages go to the quarantine.
     """
 
+    inputs = ("topic_messages",)
+
     def open_tables(self) -> None:
         self.zone = self.stored_table(
             "landing",
@@ -70,6 +70,7 @@ class FeedCounts(StreamJob):
     A message counts however late it comes, so there is no watermark, and the state holds every offset seen.
     """
 
+    inputs = ("topic_messages",)
     output_mode = "update"
 
     def open_tables(self) -> None:
@@ -106,20 +107,11 @@ class FeedCounts(StreamJob):
         return self.counts.read()
 
 
-def captured_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured topic as a stream."""
-    return FolderTopic(capture_path(data_dir, "topic_messages")).stream(spark)
-
-
 def land_topic_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing zone after consuming the captured topic."""
-    job = Consumer.for_capture(spark, data_dir, "topic_messages")
-    job.drain(captured_topic(spark, data_dir))
-    return job.result()
+    return Consumer.backfill(spark, data_dir)
 
 
 def stream_feed_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after consuming the captured topic."""
-    job = FeedCounts.for_capture(spark, data_dir, "topic_messages")
-    job.drain(captured_topic(spark, data_dir))
-    return job.result()
+    return FeedCounts.backfill(spark, data_dir)

@@ -5,9 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerlake.session import briefly_set
+from tickerlake.sources.captures import stream_capture
 from tickerlake.sources.stored import Layout, StoredTable
 from tickerlake.workspace import cached, new_folder
 
+FILES_PER_BATCH = 1000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PARTITIONS_PER_BUCKET = 4
+
 
 class StreamJob(ABC):
     """Keeps tables under `folder` current from a stream.
@@ -16,6 +25,10 @@ class StreamJob(ABC):
     where the last one stopped. Spark then offers the unfinished batch again; `apply` must tolerate that.
     """
 
+    # The tables whose streams `prepare` takes.
+    inputs: tuple[str, ...]
+    # Whether every batch must follow the ones before it in `seq`. Within a batch, order never matters.
+    needs_order = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout(), checkpoint: str | None = None):
@@ -27,10 +40,18 @@ class StreamJob(ABC):
         self.open_tables()
 
     @classmethod
-    def for_capture(cls, spark: SparkSession, data_dir: str, name: str, **arguments):
-        """A job in a new folder, with a layout that suits the captured table which it will read."""
-        folder = new_folder(spark, cls.__name__.lower())
-        return cls(spark, folder, layout=Layout.for_capture(spark, data_dir, name), **arguments)
+    def input_streams(cls, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+        """The job's inputs from a data folder. Waiting files have no order, so a job that needs one takes all."""
+        limit = None if cls.needs_order else FILES_PER_BATCH
+        return [stream_capture(spark, data_dir, name, limit) for name in cls.inputs]
+
+    @classmethod
+    def backfill(cls, spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
+        """Run the job in a new folder over everything that a data folder holds, and return its result."""
+        layout = Layout.for_capture(spark, data_dir, cls.inputs[0])
+        job = cls(spark, new_folder(spark, cls.__name__.lower()), layout=layout, **arguments)
+        job.drain(*cls.input_streams(spark, data_dir))
+        return job.result()
 
     @abstractmethod
     def open_tables(self) -> None:
@@ -60,14 +81,20 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, self.layout, part)
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(self._run_batch)
-            .start()
-        )
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with briefly_set(self.spark, self._state_settings()):
+            return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._run_batch).start()
+
+    def _state_settings(self) -> dict[str, object]:
+        """State outgrows the heap, so it goes to RocksDB unless the session names another store. Each of its
+        partitions writes a file per batch, so a small layout gets few.
+        """
+        enough = max(self.spark.sparkContext.defaultParallelism, _STATE_PARTITIONS_PER_BUCKET * self.layout.buckets)
+        return {
+            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+            _PARTITIONS: min(int(self.spark.conf.get(_PARTITIONS)), enough),
+        }
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, so they need the query's id to be unique.

@@ -16,13 +16,14 @@ from tickerlake.plans.star_reports import watchlist_summary
 from tickerlake.plans.topic_audit import bad_messages
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.streaming.consumer import captured_topic
 from tickerlake.streaming.job import StreamJob
 from tickerlake.workspace import cached, run_together
 
 
 class WatchlistJob(StreamJob):
-    """A streaming job that follows the symbols of a watchlist."""
+    """A job that follows the symbols of a watchlist on the topic."""
+
+    inputs = ("topic_messages",)
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame, **settings):
         self.watchlist = watchlist
@@ -111,16 +112,9 @@ class QuoteBoard(WatchlistJob):
 
 def stream_topic_to_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live warehouse after the captured topic, summarized per watched symbol."""
-    return _after_captured_topic(LiveWarehouse, spark, data_dir)
+    return LiveWarehouse.backfill(spark, data_dir, watchlist=read_capture(spark, data_dir, "watchlist"))
 
 
 def stream_latest_quote_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote board after the captured topic."""
-    return _after_captured_topic(QuoteBoard, spark, data_dir)
-
-
-def _after_captured_topic(job_type: type[WatchlistJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    watchlist = read_capture(spark, data_dir, "watchlist")
-    job = job_type.for_capture(spark, data_dir, "topic_messages", watchlist=watchlist)
-    job.drain(captured_topic(spark, data_dir))
-    return job.result()
+    return QuoteBoard.backfill(spark, data_dir, watchlist=read_capture(spark, data_dir, "watchlist"))

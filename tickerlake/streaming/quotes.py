@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import priced_quotes
 from tickerlake.functions.clock import hour_start, utc_day
-from tickerlake.operators.running import Running, quantile_blocks, with_running
+from tickerlake.operators.running import quantile_blocks, with_running
 from tickerlake.operators.selection import pair_order
+from tickerlake.operators.totals import Total
 from tickerlake.sources.appended import AppendedTable
-from tickerlake.sources.captures import stream_capture
 from tickerlake.streaming.job import StreamJob
 
 ALERT_THRESHOLD = 0.05
@@ -20,6 +20,7 @@ class HourlyBars(StreamJob):
     A quote corrects its hour however late it comes, so there is no watermark and state is never dropped.
     """
 
+    inputs = ("quote_polls",)
     output_mode = "update"
 
     def open_tables(self) -> None:
@@ -52,12 +53,15 @@ class HourlyBars(StreamJob):
 
 
 class PriceAlerts(StreamJob):
-    """An alert for every jump of more than 5% between accepted quotes. Batches must come in `seq` order.
+    """An alert for every jump of more than 5% between accepted quotes.
 
     A quote is accepted if it is newer than all before it, so the last accepted one is a running maximum. That
     lets many tasks share a busy symbol, which a stateful function per key could not.
     """
 
+    inputs = ("quote_polls",)
+    needs_order = True
+
     def open_tables(self) -> None:
         self.alerts = AppendedTable(
             self.spark,
@@ -76,7 +80,7 @@ class PriceAlerts(StreamJob):
 
         # The newest quote, and among equally new ones the first to arrive.
         newest = F.expr("struct(t, -block AS early_block, ~seq AS early_seq, c)")
-        compared = with_running(quotes, ["symbol"], F.col("block"), ["seq"], {"previous": Running(F.max, newest)})
+        compared = with_running(quotes, ["symbol"], F.col("block"), ["seq"], {"previous": Total(F.max, newest)})
         jumps = compared.where(f"t > previous.t AND abs(c / previous.c - 1) > {ALERT_THRESHOLD}D").selectExpr(
             "seq",
             "symbol",
@@ -95,17 +99,11 @@ class PriceAlerts(StreamJob):
         return self.alerts.read()
 
 
-def _after_captured_quotes(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    job = job_type.for_capture(spark, data_dir, "quote_polls")
-    job.drain(stream_capture(spark, data_dir, "quote_polls"))
-    return job.result()
-
-
 def stream_hourly_bars_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars after the captured quotes."""
-    return _after_captured_quotes(HourlyBars, spark, data_dir)
+    return HourlyBars.backfill(spark, data_dir)
 
 
 def stream_price_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by the captured quotes."""
-    return _after_captured_quotes(PriceAlerts, spark, data_dir)
+    return PriceAlerts.backfill(spark, data_dir)

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.session import briefly_set
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -50,7 +52,9 @@ def stored_copy(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the length of a block. Lineage stays, so lost partitions are rebuilt."""
-    rows.persist()
+    # Without this, a cached shuffle keeps all its partitions, and every later write makes as many files.
+    with briefly_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.persist()
     try:
         rows.count()
         yield rows
