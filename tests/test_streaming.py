@@ -129,6 +129,15 @@ def test_a_following_consumer_picks_up_new_messages(spark, inbox, tmp_path):
     assert json.loads(consumer.files().first().content)["AAA"]["metrics"] == {"c": 2}
 
 
+def test_totals_refuse_a_new_checkpoint_instead_of_counting_twice(spark, inbox, tmp_path):
+    inbox.deliver("topic_messages", [message(1, envelope("price_1"))])
+    FeedCounts(spark, str(tmp_path / "job"), LAYOUT).drain(inbox.stream(spark, "topic_messages"))
+    job = FeedCounts(spark, str(tmp_path / "job"), LAYOUT, checkpoint=str(tmp_path / "another"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.drain(inbox.stream(spark, "topic_messages"))
+    assert job.result().first().messages == 1
+
+
 def test_a_newer_record_removes_rows_even_if_it_is_unusable(spark, inbox, tmp_path):
     job = LiveWarehouse(spark, str(tmp_path / "job"), watchlist(spark, "AAA", "BBB", "CCC"), layout=LAYOUT)
     both = [{"id": 1}, {"id": 2}]

@@ -74,7 +74,7 @@ class ProfileHistory:
         """Merge further polls in, in any order. Repeating an increment, whole or stopped halfway, is harmless."""
         new = named_profiles(polls).select("symbol", "fetched_at", "seq", *TRACKED)
         self.sightings.upsert(new, DataFrame.distinct)
-        symbols = new.select("symbol").distinct()
+        symbols = checkpointed(new.select("symbol").distinct())
         affected = self.sightings.read(self.sightings.parts_of(new)).join(symbols, "symbol", "left_semi")
         self.versions.replace(symbols, profile_versions(affected))
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.sources.files import Folder, draft_name
 
+# A row can be a whole message of a megabyte. Parquet's defaults would have a task hold gigabytes of those at once.
+PARQUET_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 8}
+
 
 class AppendedTable:
     """A folder with one subfolder per named delivery. It serves as event log and as topic."""
@@ -26,7 +29,7 @@ def deliver(rows: DataFrame, folder: Folder, delivery: str) -> None:
     """Add all of `rows` as a subfolder, or none. If a delivery of this name is already there, it stands."""
     if not folder.exists(delivery):
         draft = draft_name()
-        rows.write.parquet(f"{folder.path}/{draft}")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/{draft}")
         folder.publish(draft, delivery)
 
 

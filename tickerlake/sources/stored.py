@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.hashing import symbol_range
-from tickerlake.sources.appended import empty_frame
+from tickerlake.sources.appended import PARQUET_OPTIONS, empty_frame
 from tickerlake.sources.captures import capture_path
 from tickerlake.sources.files import Folder
 
@@ -126,7 +126,7 @@ class StoredTable:
         if regroup:
             writer = F.pmod(F.hash(rows.columns[0]), _WRITERS_PER_PART)
             placed = placed.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
-        placed.write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
+        placed.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(f"{self._data.path}/{folder}")
 
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in self._data.names(folder)}
         kept = {part: place for part, place in self._commit["parts"].items() if part not in parts}

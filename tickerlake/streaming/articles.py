@@ -8,6 +8,7 @@ from tickerlake.functions.clock import DAY_SECONDS, epoch_day, is_known_time
 from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.appended import AppendedTable
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.once import with_is_new
 from tickerlake.workspace import cached
 
 BIG_MOVE_PERCENT = 5
@@ -20,11 +21,7 @@ def _events(news: DataFrame) -> DataFrame:
 
 
 class NewArticles(StreamJob):
-    """Each symbol's article once, as first seen.
-
-    `dropDuplicates` would keep any copy of a batch, not the first, so the state is an aggregate instead. It also
-    holds the first and last batch that saw each article: a new one is an article for which those are the same.
-    """
+    """Each symbol's article once, as first seen; later copies, edited or not, add nothing."""
 
     inputs = ("news_polls",)
     needs_order = True
@@ -40,15 +37,8 @@ class NewArticles(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         copies = article_copies(stream, "id", "headline", "source", "datetime").where("id IS NOT NULL")
-        # In a stream, the current time is the batch's own time; the checkpoint keeps it for a repeat.
-        return (
-            copies.withColumn("batch_time", F.current_timestamp())
-            .groupBy("symbol", "id")
-            .agg(
-                F.expr("min(struct(seq, position, fetched_at, headline, source, datetime)) AS copy"),
-                F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            )
-        )
+        first_copy = F.expr("min(struct(seq, position, fetched_at, headline, source, datetime)) AS copy")
+        return with_is_new(copies, ["symbol", "id"], first_copy)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         new = batch.where("is_new").selectExpr(

@@ -12,6 +12,7 @@ from tickerlake.operators.selection import keep_last
 from tickerlake.plans.topic_audit import bad_messages
 from tickerlake.sources.quarantine import set_aside
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.once import TallyJob
 
 log = logging.getLogger(__name__)
 
@@ -64,47 +65,34 @@ class Consumer(StreamJob):
         return self.result().selectExpr("file_name", "msg_time AS modified_at", "content")
 
 
-class FeedCounts(StreamJob):
-    """Messages, records and bytes per feed and hour; unusable messages count under the feed `rejected`.
-
-    A message counts however late it comes, so there is no watermark, and the state holds every offset seen.
-    """
+class FeedCounts(TallyJob):
+    """Messages, records and bytes per feed and hour; unusable messages count under the feed `rejected`."""
 
     inputs = ("topic_messages",)
-    output_mode = "update"
 
     def open_tables(self) -> None:
-        self.counts = self.stored_table(
+        self.table = self.stored_table(
             "counts",
             "feed string, hour_start timestamp, messages bigint, records bigint, value_bytes bigint, "
             "last_offset bigint",
             self.layout.by_period(utc_day("hour_start")),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        measures = open_messages(stream).select(
+    def measure(self, stream: DataFrame) -> DataFrame:
+        return open_messages(stream).select(
             "msg_offset",
             F.expr("coalesce(feed, 'rejected') AS feed"),
             hour_start(F.unix_seconds("msg_time")).alias("hour_start"),
-            F.when(F.col("feed").isNotNull(), symbol_count()).otherwise(0).alias("records"),
-            F.expr("coalesce(octet_length(msg_value), 0) AS value_bytes"),
-        )
-        return (
-            measures.dropDuplicates(["msg_offset"])
-            .groupBy("feed", "hour_start")
-            .agg(
-                F.count("*").alias("messages"),
-                F.sum("records").alias("records"),
-                F.sum("value_bytes").alias("value_bytes"),
-                F.max("msg_offset").alias("last_offset"),
-            )
+            F.when(F.col("reason").isNull(), symbol_count()).otherwise(0).alias("records"),
+            F.expr("coalesce(octet_length(msg_value), 0L) AS value_bytes"),
         )
 
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        self.counts.replace(batch.select("feed", "hour_start"), batch)
+    def as_totals(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("* EXCEPT (msg_offset, is_new)", "1L AS messages", "msg_offset AS last_offset")
 
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("messages", "records", "value_bytes")]
+        return totals.groupBy("feed", "hour_start").agg(*sums, F.max("last_offset").alias("last_offset"))
 
 
 def land_topic_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:

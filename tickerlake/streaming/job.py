@@ -77,6 +77,11 @@ class StreamJob(ABC):
         """Keep running in the background until the returned query is stopped."""
         return self._start(streams, processingTime=every)
 
+    @property
+    def query_id(self) -> str:
+        """Within `apply`, the identity of the checkpoint. Batch numbers alone start again with a new one."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     def stored_table(self, name: str, schema: str, part: Column) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, self.layout, part)
 
@@ -97,8 +102,6 @@ class StreamJob(ABC):
         }
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint, so they need the query's id to be unique.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Rebuilding the rows drops the sort order that a stateful batch claims, which Spark 4.1 fails to cache.
         with cached(batch.selectExpr("inline(array(struct(*)))")) as rows:
-            self.apply(rows, f"batch-{batch_id:08d}-{query_id}")
+            self.apply(rows, f"batch-{batch_id:08d}-{self.query_id}")

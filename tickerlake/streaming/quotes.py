@@ -10,46 +10,50 @@ from tickerlake.operators.selection import pair_order
 from tickerlake.operators.totals import Total
 from tickerlake.sources.appended import AppendedTable
 from tickerlake.streaming.job import StreamJob
+from tickerlake.streaming.once import TallyJob
 
 ALERT_THRESHOLD = 0.05
 
 
-class HourlyBars(StreamJob):
-    """Open, high, low and close per symbol and hour of quote time.
-
-    A quote corrects its hour however late it comes, so there is no watermark and state is never dropped.
-    """
+class HourlyBars(TallyJob):
+    """Open, high, low and close per symbol and hour of quote time. A quote corrects its hour, however late."""
 
     inputs = ("quote_polls",)
-    output_mode = "update"
 
     def open_tables(self) -> None:
-        self.bars = self.stored_table(
+        self.table = self.stored_table(
             "bars",
-            "symbol string, hour_start timestamp, open double, high double, low double, close double, quotes bigint",
+            "symbol string, hour_start timestamp, open double, high double, low double, close double, quotes bigint, "
+            "open_order decimal(38,0), close_order decimal(38,0)",
             self.layout.by_period(utc_day("hour_start")),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            priced_quotes(stream.select("seq", "symbol", "t", "c"))
-            .dropDuplicates(["seq"])
-            .withColumn("order", F.expr(pair_order("t", "seq")))
-            .groupBy("symbol", hour_start(F.col("t")).alias("hour_start"))
-            .agg(
-                F.min_by("c", "order").alias("open"),
-                F.max("c").alias("high"),
-                F.min("c").alias("low"),
-                F.max_by("c", "order").alias("close"),
-                F.count("*").alias("quotes"),
-            )
+    def measure(self, stream: DataFrame) -> DataFrame:
+        return priced_quotes(stream.select("seq", "symbol", "t", "c"))
+
+    def as_totals(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("hour_start", hour_start(F.col("t"))).selectExpr(
+            "symbol",
+            "hour_start",
+            *[f"c AS {name}" for name in ("open", "high", "low", "close")],
+            "1L AS quotes",
+            f"CAST({pair_order('t', 'seq')} AS decimal(38,0)) AS open_order",
+            "open_order AS close_order",
         )
 
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        self.bars.replace(batch.select("symbol", "hour_start"), batch)
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy("symbol", "hour_start").agg(
+            F.min_by("open", "open_order").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "close_order").alias("close"),
+            F.sum("quotes").alias("quotes"),
+            F.min("open_order").alias("open_order"),
+            F.max("close_order").alias("close_order"),
+        )
 
     def result(self) -> DataFrame:
-        return self.bars.read()
+        return self.table.read().drop("open_order", "close_order")
 
 
 class PriceAlerts(StreamJob):
