@@ -1,4 +1,6 @@
-"""Each query against plain SQL over the same tables."""
+"""Each query against plain SQL: on the captured tables, on tables full of edge cases, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,9 +10,24 @@ from tests.sql_cases import SQL_OF
 every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data, awkward_data, empty_data):
+    """The selected comparisons, started side by side: on tables this small, each alone keeps one core busy."""
+    folders = {"captured": data, "awkward": awkward_data, "empty": empty_data}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), SQL_OF[query], folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @every_query
-def test_result_equals_sql(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), SQL_OF[query], any_data)
+@pytest.mark.parametrize("tables", ["captured", "awkward", "empty"])
+def test_result_equals_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @every_query

@@ -10,6 +10,8 @@ from tickerlake.plans.warehouse import unused_database_name
 from tickerlake.sources.captures import read_watchlist
 from tickerlake.sources.topics import KafkaTopic
 from tickerlake.streaming import results_sql
+from tickerlake.streaming.consumer import FeedCounts
+from tickerlake.streaming.live_tables import QuoteBoard
 from tickerlake.streaming.quotes import PriceAlerts
 
 
@@ -44,6 +46,16 @@ def test_report_merge_and_watch(spark, small_data, tmp_path):
     assert_matches_sql(PriceAlerts(spark, f"{tmp_path}/alerts").result(), results_sql.PRICE_ALERTS, small_data)
 
 
+def test_jobs_on_the_topic(spark, small_data, tmp_path):
+    topic, watchlist = f"--topic {small_data}/topic_messages.parquet", f"{small_data}/watchlist.parquet"
+    run(spark, f"monitor {topic} --folder {tmp_path}/counts")
+    assert_matches_sql(FeedCounts(spark, f"{tmp_path}/counts").result(), results_sql.FEED_COUNTS, small_data)
+
+    run(spark, f"live quotes {topic} --watchlist {watchlist} --folder {tmp_path}/board")
+    board = QuoteBoard(spark, f"{tmp_path}/board", read_watchlist(spark, watchlist))
+    assert_matches_sql(board.result(), results_sql.QUOTE_BOARD, small_data)
+
+
 def test_kafka_addresses_and_text_watchlists(spark, tmp_path):
     assert open_topic("kafka://a:9092,b:9092/feeds", 50) == KafkaTopic("a:9092,b:9092", "feeds", 50)
     (tmp_path / "symbols.txt").write_text("AAA\n\nBb.B\n")

@@ -98,7 +98,7 @@ def test_the_warehouse_holds_exactly_the_built_tables(spark, awkward_data, tmp_p
     files, symbols = read_capture(spark, awkward_data, "landed_files"), read_capture(spark, awkward_data, "watchlist")
     exports, quarantine = str(tmp_path / "exports"), str(tmp_path / "quarantine")
     export_datasets(files, symbols, exports, quarantine)
-    rejects = read_quarantine(spark, quarantine, "landed_records").drop("payload")
+    rejects = read_quarantine(spark, quarantine, "landed_records").drop("payload", "delivery")
     assert_same_rows(rejects.collect(), sql_rows(landing_audit_sql.LANDING_REJECTS, awkward_data))
 
     warehouse = Warehouse(spark, str(tmp_path / "stored tables"), unused_database_name())

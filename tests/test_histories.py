@@ -51,7 +51,7 @@ def test_late_profiles_take_their_place_in_stored_versions(spark, awkward_data,
 
 def test_a_stop_leaves_no_half_increment_and_the_next_run_resumes(spark, small_data, tmp_path):
     quotes = read_capture(spark, small_data, "quote_polls")
-    with stopping_at(Folder, "publish", call=2), pytest.raises(Stopped):
+    with stopping_at(Folder, "create_text", call=2), pytest.raises(Stopped):
         PriceHistory(spark, str(tmp_path), LAYOUT).catch_up(quotes)
 
     history = PriceHistory(spark, str(tmp_path), LAYOUT)

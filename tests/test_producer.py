@@ -36,6 +36,13 @@ def test_replayed_quotes_keep_every_digit_and_null(spark, any_data):
     assert Counter(map(tuple, decoded)) == Counter(sql_rows(producer_sql.REPLAYED_QUOTES, any_data))
 
 
+def test_extreme_doubles_survive_a_replay_bit_for_bit(spark):
+    values = {"c": 5e-324, "d": -0.0, "dp": 1.7976931348623157e308, "h": 0.1 + 0.2, "l": 1e23, "t": 2**63 - 1}
+    quotes = frame(spark, "quote_polls", [{"seq": 1, "symbol": "AAA", "fetched_at": instant(0)} | values])
+    decoded = producer.quotes_in_messages(producer.quote_messages(quotes)).first()
+    assert [repr(decoded[name]) for name in values] == list(map(repr, values.values()))
+
+
 def test_planned_chunks_by_bytes(spark, data):
     rows = producer.chunk_by_bytes_query(spark, data).collect()
     sizes = {row[1:4] for row in sql_rows(producer_sql.CHUNKS_BY_COUNT, data)}

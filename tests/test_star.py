@@ -58,14 +58,14 @@ def test_the_latest_numeric_point_of_a_quarter_wins(spark):
 
 
 def test_undeclared_series_can_be_kept(spark):
-    both = records(spark, FINANCIALS, AAA=quarterly(eps=[("2024-03-31", 1)]), BBB=quarterly(novel=[("2024-03-31", 2)]))
-    rows = star.all_series(both, "quarterly").select("symbol", "eps_v", "novel_v").collect()
+    both = records(spark, FINANCIALS, AAA=quarterly(eps=[("2024-03-31", 1)]), BBB=quarterly(EPS=[("2024-03-31", 2)]))
+    rows = star.all_series(both, "quarterly").select("symbol", "eps_v", "EPS_v2").collect()
     assert sorted(rows) == [("AAA", 1.0, None), ("BBB", None, 2.0)]
 
 
-def test_keeping_undeclared_series_changes_no_declared_value(spark, data):
-    fact = star.fact_quarterly_financial_query(spark, data)
-    widened = star.quarterly_all_metrics_query(spark, data)
+def test_keeping_undeclared_series_changes_no_declared_value(spark, any_data):
+    fact = star.fact_quarterly_financial_query(spark, any_data)
+    widened = star.quarterly_all_metrics_query(spark, any_data)
     with_values = {"how": "all", "subset": fact.columns[2:]}
     assert_same_rows(widened.select(fact.columns).dropna(**with_values).collect(), fact.dropna(**with_values).collect())
 

@@ -149,6 +149,14 @@ def test_a_newer_record_removes_rows_even_if_it_is_unusable(spark, inbox, tmp_pa
     assert rejects.collect() == [("BBB", "bad_metrics", '{"metrics":"no access","symbol":"BBB"}')]
 
 
+def test_the_board_reads_a_tag_that_is_written_with_escapes(spark, inbox, tmp_path):
+    escaped = envelope("price_1", AAA={"c": 2}).replace("price_", "pric\\u0065_")
+    inbox.deliver("topic_messages", [message(1, escaped)])
+    job = QuoteBoard(spark, str(tmp_path / "job"), watchlist(spark, "AAA"), layout=LAYOUT)
+    job.drain(inbox.stream(spark, "topic_messages"))
+    assert job.result().select("symbol", "c").collect() == [("AAA", 2.0)]
+
+
 def test_a_late_article_joins_two_bursts_across_partitions(spark, inbox, tmp_path):
     day = 86_400
     job = NewsBursts(spark, str(tmp_path / "job"), Layout("day", 2))

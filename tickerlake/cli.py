@@ -91,8 +91,12 @@ def _export_options(args: Arguments) -> ExportOptions:
     return ExportOptions(args.calendar_start, args.calendar_end, args.single_files)
 
 
-def _run_stream(spark: SparkSession, args: Arguments, job_type: type[StreamJob], *streams: DataFrame, **inputs) -> None:
+def _run_stream(spark: SparkSession, args: Arguments, job_type: type[StreamJob], **inputs) -> None:
     job = job_type(spark, args.folder, layout=_layout(args), checkpoint=args.checkpoint, **inputs)
+    if "topic" in args:
+        streams = [open_topic(args.topic, args.batch_limit).stream(spark)]
+    else:
+        streams = job.input_streams(args.data)
     if args.follow:
         job.follow(*streams, every=args.follow).awaitTermination()
     else:
@@ -108,24 +112,22 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
     """Land the latest message of every category."""
-    _run_stream(spark, args, Consumer, open_topic(args.topic, args.batch_limit).stream(spark))
+    _run_stream(spark, args, Consumer)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Count the topic's messages, records and bytes per feed and hour."""
-    _run_stream(spark, args, FeedCounts, open_topic(args.topic, args.batch_limit).stream(spark))
+    _run_stream(spark, args, FeedCounts)
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep the warehouse tables, or the quote board, current straight from the topic."""
-    stream = open_topic(args.topic, args.batch_limit).stream(spark)
-    _run_stream(spark, args, LIVE_TABLES[args.name], stream, watchlist=read_watchlist(spark, args.watchlist))
+    _run_stream(spark, args, LIVE_TABLES[args.name], watchlist=read_watchlist(spark, args.watchlist))
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the quote and news polls."""
-    job_type = POLL_STREAMS[args.name]
-    _run_stream(spark, args, job_type, *job_type.input_streams(spark, args.data))
+    _run_stream(spark, args, POLL_STREAMS[args.name])
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -1,7 +1,7 @@
 """Graph measures for nodes that are tied by the groups that they belong to.
 
-They all take `shared_memberships`. The node-to-node graph would have n² edges for a group of n, so
-these operators work on the memberships themselves.
+They all take `shared_memberships`. The node-to-node graph would have n² edges for a group of n, so these operators
+work on the memberships themselves.
 """
 
 from pyspark.sql import DataFrame
@@ -31,10 +31,10 @@ def double_ties(shared: DataFrame) -> DataFrame:
     downhill = arcs.where("far > middle").withColumnRenamed("far", "top")
     paths = downhill.join(arcs, "middle").where("far < top")
     totals = {"paths": row_count(), "first_via": Total(F.min, F.col("middle.node"))}
+    on_cycles = with_totals(paths, ["top", "far"], ["middle"], totals).where("paths > 1")
 
     # Between two nodes, a cycle links those two. Between two groups, it links all nodes that are in both, for
     # which a star around the first one is enough.
-    on_cycles = with_totals(paths, ["top", "far"], ["middle"], totals).where("paths > 1")
     return on_cycles.selectExpr("coalesce(top.node, middle.node) AS a", "coalesce(far.node, first_via) AS b")
 
 

@@ -67,6 +67,12 @@ def open_messages(messages: DataFrame, envelope_type: str = KEYS_ONLY) -> DataFr
     return opened.withColumns(split_tag(F.col("tag"))).withColumn("reason", reason).drop("is_json")
 
 
+def may_belong_to(feed: str) -> Column:
+    """A cheap test before parsing. It never loses a message: a tag is either spelled out, or uses escapes."""
+    text = F.col("msg_value").cast("string")
+    return text.contains(f'"{feed}_') | text.contains("\\u")
+
+
 def open_files(files: DataFrame, envelope_type: str = KEYS_ONLY, feed: str | None = None) -> DataFrame:
     """Add `feed`, `chunk` and `envelope` to landed files: to all of them, or to those of one feed.
 

@@ -4,6 +4,7 @@ The input has one row per `symbol`, with `series`: a map from metric name to a l
 Every group here lies within one such row, so input that is partitioned by symbol is not shuffled again.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from tickerlake.functions.values import numeric, real_date
 from tickerlake.model.tables import series_column
 from tickerlake.operators.decoding import with_computed_once
-from tickerlake.operators.discovery import with_names
 
 SERIES_TYPE = "map<string,array<struct<period:string,v:string>>>"
 
@@ -83,4 +83,9 @@ def _lists_of(metrics: Sequence[str]) -> Column:
 
 
 def _named(aligned: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return with_names(aligned, ["symbol", "period", *map(series_column, metrics)])
+    """Column names ignore case, so a metric that differs from an earlier one only by case gets a number."""
+    uses, names = Counter(), []
+    for name in map(series_column, metrics):
+        uses[name.lower()] += 1
+        names.append(name if uses[name.lower()] == 1 else f"{name}{uses[name.lower()]}")
+    return aligned.toDF("symbol", "period", *names)

@@ -23,7 +23,9 @@ def row_count() -> Total:
 
 def block_count(rows: DataFrame) -> int:
     """Into how many blocks a huge group is split, to keep the whole cluster busy."""
-    return min(max(rows.sparkSession.sparkContext.defaultParallelism, _FEWEST_BLOCKS), _MOST_BLOCKS)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(spark.sparkContext.defaultParallelism, partitions, _FEWEST_BLOCKS), _MOST_BLOCKS)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickerlake.functions.clock import DAY_SECONDS, utc_day
 from tickerlake.functions.tags import make_tag
 from tickerlake.functions.variants import json_string
-from tickerlake.model.feeds import FEEDS, LISTING, MAX_MESSAGE_BYTES, PRICE, QUOTE_VALUES
+from tickerlake.model.feeds import FEEDS, LISTING, MAX_MESSAGE_BYTES, PRICE, QUOTE_VALUES, TAG_KEY
 from tickerlake.operators.chunking import chunk_by_bytes, chunk_by_count
-from tickerlake.operators.decoding import decode_json
+from tickerlake.operators.decoding import decode_json, with_computed_once
 from tickerlake.operators.envelopes import TAG_BYTES, WITH_RECORDS, as_entries, open_messages, pack, unpack
 from tickerlake.operators.selection import keep_last, only_watched
 from tickerlake.plans.responses import judge, require_success
@@ -145,16 +145,16 @@ def quote_messages(quotes: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> Dat
 
 
 def quotes_in_messages(messages: DataFrame) -> DataFrame:
-    """The inverse of `quote_messages`."""
-    opened = open_messages(messages, "map<string,struct<metrics:map<string,string>>>")
-    return unpack(opened, utc_day("msg_time").alias("run_day"), "tag").selectExpr(
-        "run_day",
-        "symbol",
-        "tag AS category",
-        "bigint(size(record.metrics)) AS metric_keys",
-        *[f"double(record.metrics['{name}']) AS {name}" for name in QUOTE_VALUES],
-        "bigint(record.metrics['t']) AS t",
+    """The inverse of `quote_messages`. Those are known to be well typed, so numbers are parsed as numbers."""
+    opened = with_computed_once(messages, F.expr("from_json(string(msg_value), 'map<string,string>') AS envelope"))
+    records = unpack(opened, utc_day("msg_time").alias("run_day"), F.col("envelope")[TAG_KEY].alias("category"))
+    values = ", ".join(f"{name}: double" for name in QUOTE_VALUES)
+    decoded = with_computed_once(
+        records,
+        F.expr("bigint(size(json_object_keys(get_json_object(record, '$.metrics')))) AS metric_keys"),
+        F.from_json("record", f"metrics struct<{values}, t: bigint>").alias("quote"),
     )
+    return decoded.select("run_day", "symbol", "category", "metric_keys", "quote.metrics.*")
 
 
 def publish_feed_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:

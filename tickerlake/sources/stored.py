@@ -21,6 +21,7 @@ from tickerlake.sources.files import Folder
 
 _GIGABYTE = 1 << 30
 _FEWEST_BUCKETS = 2
+_MOST_BUCKETS = 20_000
 
 # Up to this many partitions, every task may write a file into each; beyond it, rows are regrouped first.
 _FEW_PARTS = 4
@@ -42,7 +43,7 @@ class Layout:
         """A layout in proportion to the captured table that will fill it."""
         gigabytes = Folder(spark, capture_path(data_dir, name)).size() / _GIGABYTE
         period = "quarter" if gigabytes < 1 else "month" if gigabytes < 30 else "day"
-        return cls(period, max(math.ceil(gigabytes), _FEWEST_BUCKETS))
+        return cls(period, min(max(math.ceil(gigabytes), _FEWEST_BUCKETS), _MOST_BUCKETS))
 
     def by_period(self, day: Column) -> Column:
         return day if self.period == "day" else F.trunc(day, self.period)

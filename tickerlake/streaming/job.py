@@ -16,6 +16,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PARTITIONS_PER_BUCKET = 4
+_FILES_PER_BUCKET = 4
 
 
 class StreamJob(ABC):
@@ -39,18 +40,20 @@ class StreamJob(ABC):
         self.quarantine = f"{folder}/quarantine"
         self.open_tables()
 
-    @classmethod
-    def input_streams(cls, spark: SparkSession, data_dir: str) -> list[DataFrame]:
-        """The job's inputs from a data folder. Waiting files have no order, so a job that needs one takes all."""
-        limit = None if cls.needs_order else FILES_PER_BATCH
-        return [stream_capture(spark, data_dir, name, limit) for name in cls.inputs]
+    def input_streams(self, data_dir: str) -> list[DataFrame]:
+        """The job's inputs from a data folder. Waiting files have no order, so a job that needs one takes all.
+
+        Other batches grow with the layout, to stay in proportion to the partitions that they rewrite.
+        """
+        limit = None if self.needs_order else max(FILES_PER_BATCH, _FILES_PER_BUCKET * self.layout.buckets)
+        return [stream_capture(self.spark, data_dir, name, limit) for name in self.inputs]
 
     @classmethod
     def backfill(cls, spark: SparkSession, data_dir: str, **arguments) -> DataFrame:
         """Run the job in a new folder over everything that a data folder holds, and return its result."""
         layout = Layout.for_capture(spark, data_dir, cls.inputs[0])
         job = cls(spark, new_folder(spark, cls.__name__.lower()), layout=layout, **arguments)
-        job.drain(*cls.input_streams(spark, data_dir))
+        job.drain(*job.input_streams(data_dir))
         return job.result()
 
     @abstractmethod

@@ -9,7 +9,7 @@ from tickerlake.functions.clock import epoch_timestamp
 from tickerlake.functions.values import numeric, whole_number
 from tickerlake.model.feeds import LISTING, PRICE, QUOTE_VALUES
 from tickerlake.model.tables import DIM_DATE, FEED_TABLES, Table
-from tickerlake.operators.envelopes import WITH_RECORDS, open_messages, unpack, unusable_records
+from tickerlake.operators.envelopes import WITH_RECORDS, may_belong_to, open_messages, unpack, unusable_records
 from tickerlake.operators.selection import keep_last, only_watched, watched_symbols
 from tickerlake.plans.star import BUILDERS, Tables, dim_date
 from tickerlake.plans.star_reports import watchlist_summary
@@ -91,7 +91,7 @@ class QuoteBoard(WatchlistJob):
         self.board = self.stored_table("board", schema, self.layout.by_symbol())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        opened = open_messages(stream, "map<string,struct<metrics:map<string,string>>>")
+        opened = open_messages(stream.where(may_belong_to(PRICE)), "map<string,struct<metrics:map<string,string>>>")
         records = unpack(opened.where(F.col("feed") == PRICE), "msg_offset").where("size(record.metrics) > 0")
         fields = F.col("record.metrics")
         quotes = records.select(
