@@ -2,7 +2,7 @@
 
 from tickerlake.analytics.polls_sql import ARTICLES
 
-_PAIRS = f"""{ARTICLES},
+PAIRS = f"""{ARTICLES},
 mentions AS (
     SELECT symbol, id, count(*) OVER (PARTITION BY symbol) AS articles FROM last_copies
 ),
@@ -13,11 +13,11 @@ pairs AS (
 )"""
 
 CO_MENTIONS = f"""
-WITH {_PAIRS}
+WITH {PAIRS}
 SELECT *, shared / (articles_a + articles_b - shared) AS jaccard FROM pairs WHERE symbol_a < symbol_b"""
 
 CO_MENTION_GROUPS = f"""
-WITH RECURSIVE {_PAIRS},
+WITH RECURSIVE {PAIRS},
 reach(symbol, reached) AS (
     SELECT symbol, symbol FROM mentions
     UNION

@@ -32,8 +32,9 @@ def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         for boost in islice(boosts, _STEPS_PER_COPY):
             state = _step(state, links, boost)
         state = stored_copy(state)
-        count, change, least = state.selectExpr("count(*)", "max(abs(plain - last_share))", "min(plain)").first()
-        if not count or change * damping / (1 - damping) <= tolerance * least:
+        # The error that remains is about the last change, summed over all further steps.
+        count, change = state.selectExpr("count(*)", "max(abs(try_divide(last_share, plain) - 1))").first()
+        if not count or 2 * change / (1 - damping) <= tolerance:
             score = f"plain * strength * {1 - damping}D / {count} AS score"
             return state.join(nodes, "node").selectExpr("node", "strength", score)
     raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
