@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tickerlake.analytics import market, news, prices, sketches
-from tickerlake.plans import star, star_reports
+from tickerlake.plans import producer, star, star_reports
 from tickerlake.session import briefly_set
+from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import SHARED_FOLDER_SETTING, shared_folder, stored_copy
 
 
@@ -50,6 +51,13 @@ def test_the_three_financial_tables_share_one_parse(plan_of):
     assert plan_of(star_reports.company_overview_query).count("parseJson") == 4
 
 
+@pytest.mark.parametrize("decode", [producer.quotes_in_messages, producer.published_records])
+def test_a_record_does_not_carry_its_whole_message_along(plan_of, decode):
+    plan = plan_of(lambda spark, data_dir: decode(read_capture(spark, data_dir, "topic_messages")))
+    (carried,) = re.findall(r"Generate explode\(envelope#\d+\), \[(.*?)\]", plan)
+    assert "envelope" not in carried and "msg_value" not in carried
+
+
 def test_quotes_shrink_to_daily_closes_before_any_shuffle(plan_of):
     plan = plan_of(prices.max_drawdown_query)
     assert "ReadSchema: struct<seq:bigint,symbol:string,c:double,t:bigint>" in plan and "GreaterThan(c,0.0)" in plan

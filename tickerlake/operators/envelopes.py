@@ -87,7 +87,9 @@ def open_files(files: DataFrame, envelope_type: str = KEYS_ONLY, feed: str | Non
 
 def unpack(opened: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `symbol` and `record` of each envelope, beside the given columns."""
-    entries = opened.select(*columns, F.explode("envelope").alias("symbol", "record"))
+    # Selected beside the generator, an expression would be evaluated for every record instead of once.
+    messages = opened.select(*columns, "envelope")
+    entries = messages.selectExpr("* EXCEPT (envelope)", "explode(envelope) AS (symbol, record)")
     return entries.where(f"symbol <> '{TAG_KEY}'")
 
 

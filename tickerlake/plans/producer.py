@@ -151,7 +151,7 @@ def quotes_in_messages(messages: DataFrame) -> DataFrame:
     values = ", ".join(f"{name}: double" for name in QUOTE_VALUES)
     decoded = with_computed_once(
         records,
-        F.expr("bigint(size(json_object_keys(get_json_object(record, '$.metrics')))) AS metric_keys"),
+        F.expr("bigint(size(from_json(record, 'metrics map<string,double>').metrics)) AS metric_keys"),
         F.from_json("record", f"metrics struct<{values}, t: bigint>").alias("quote"),
     )
     return decoded.select("run_day", "symbol", "category", "metric_keys", "quote.metrics.*")

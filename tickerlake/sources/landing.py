@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.sources.files import Folder, listed_uris
 
-_BYTES_PER_TASK = 128 << 20
+# Tasks get equally many files, in order of size, so they are kept small enough to even out.
+_BYTES_PER_TASK = 16 << 20
+_TASKS_PER_CORE = 4
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +24,8 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         "string(content) AS content",
     )
     # Left alone, Spark gives a task only 32 files, however small they are.
-    tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _BYTES_PER_TASK)
-    messages = messages.coalesce(tasks)
+    fewest_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    messages = messages.coalesce(max(fewest_tasks, Folder(spark, folder).size() // _BYTES_PER_TASK))
 
     listed = listed_uris(spark.read.load(folder, "binaryFile")).selectExpr(
         "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"

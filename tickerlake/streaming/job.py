@@ -101,6 +101,7 @@ class StreamJob(ABC):
         return {
             _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
             _PARTITIONS: min(int(self.spark.conf.get(_PARTITIONS)), enough),
         }
 
