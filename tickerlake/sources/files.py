@@ -22,6 +22,10 @@ class Folder:
         self._fs.mkdirs(self._at(""))
         return self._fs.makeQualified(self._at("")).toString()
 
+    def uri(self) -> str:
+        """The absolute, percent-encoded URI, for libraries other than Hadoop's."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
