@@ -1,0 +1,26 @@
+"""Joining facts about keys to rows of which any share may have the same key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerlake.operators.totals import block_count
+from tickerlake.workspace import stored_copy
+
+BROADCAST_BYTES = 16 << 20
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """Left-join `facts`, which are unique in `keys`. The `salt_by` columns of `rows` vary within a key.
+
+    The facts are measured, and broadcast if they are small, so that the rows stay where they are. Otherwise both
+    sides are salted. A fact is repeated only for the salts that its key really has, so rare keys cost nothing.
+    """
+    facts = stored_copy(facts)
+    size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), list(keys), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), block_count(rows)))
+    spread = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
+    return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")
