@@ -2,7 +2,8 @@
 
 No word list is built in. A *cue* is a word or the beginning of one. Spark counts all cues in the restored labelled
 texts, those that clearly lean toxic become the features of a sparse logistic regression, and a text's score comes
-from the cues in it. Cues only ever add to a score, so a toxic passage can't hide in a long, harmless text.
+from how densely it holds them. Cues only ever add to a score, and beyond a few pages more text dilutes them no
+further, so a toxic passage can't hide in a very long, harmless document.
 """
 
 import math
@@ -25,9 +26,12 @@ from tickerlake.workspace import stored_copy
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_MIN_LIFT = 4.0
-_MIN_EVIDENCE = 1.0
-_SPARSITY = 0.3
+_MIN_LIFT = 3.0
+# Density is measured per page of this many characters, in texts taken to have from a tenth of a page to two.
+_PAGE = 3000
+_L1_PENALTY = 0.2
+_L2_PENALTY = 0.2
+_TOXIC_EXAMPLE_WEIGHT = 3.0
 _FIT_STEPS = 300
 
 
@@ -64,8 +68,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows_per_l
     restored = _restored(letter_costs).alias("text")
     examples = stored_copy(drawn.where("toxic IS NOT NULL").select("toxic", restored).distinct())
 
-    cues = _leaning_cues(examples)
-    weights, bias = _fit_logistic(_cue_table(examples, cues), len(cues))
+    cues, lifts = _leaning_cues(examples)
+    weights, bias = _fit_logistic(_cue_table(examples, cues), np.log(lifts).clip(min=0.3) / 3)
     used = np.flatnonzero(weights)
     return ToxicityModel(letter_costs, [cues[place] for place in used], weights[used], bias)
 
@@ -95,7 +99,7 @@ def _restored(letter_costs: Broadcast) -> Column:
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         deobfuscator = Deobfuscator(letter_costs.value)
         for texts in batches:
-            yield pa.array([" ".join(text.split()) for text in deobfuscator.restore(texts)], pa.string())
+            yield pa.array(deobfuscator.restore(texts), pa.string())
 
     return restore(text_or_empty())
 
@@ -112,28 +116,30 @@ def _score(model: ToxicityModel) -> Column:
     return toxicity(text_or_empty())
 
 
-def _leaning_cues(examples: DataFrame) -> list[str]:
-    """The cues that toxic examples have several times as often as clean ones, in two texts at least."""
+def _leaning_cues(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The cues that toxic examples have several times as often as clean ones, and a cautious guess of how many."""
     stems = [f"IF(length(word) >= {length}, ' ' || left(word, {length}), NULL)" for length in _STEM_LENGTHS]
     per_word = f"transform(array_distinct(split(text, ' ')), word -> array(' ' || word || ' ', {', '.join(stems)}))"
     present = examples.selectExpr("toxic", f"explode(array_distinct(flatten({per_word}))) AS cue").where("cue <> '  '")
     counts = present.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
 
     sizes = Counter(dict(examples.groupBy("toxic").count().collect()))
-    expected = (F.col("clean") + _MIN_EVIDENCE) * (sizes[1] + 1) / (sizes[0] + 1)
-    leaning = counts.where((F.col("toxic") >= 2) & (F.col("toxic") >= _MIN_LIFT * expected))
-    return sorted(leaning.select("cue").toArrow()["cue"].to_pylist())
+    toxic, expected = F.col("toxic"), (F.col("clean") + 1) * (sizes[1] + 1) / (sizes[0] + 1)
+    lift = (F.greatest(toxic - 1.5 * F.sqrt(toxic), F.lit(0.2)) / expected).alias("lift")
+    leaning = counts.where((toxic >= 2) & (toxic >= _MIN_LIFT * expected)).select("cue", lift).toArrow().sort_by("cue")
+    return leaning["cue"].to_pylist(), leaning["lift"].to_numpy()
 
 
 def _find_cues(texts: Iterable[str], cues: Sequence[str]) -> Iterator[dict[int, float]]:
-    """For each restored text, the square root of how often it has each cue, by the cue's number."""
+    """For each restored text, the density of each cue in it on a logarithmic scale, by the cue's number."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for number, cue in enumerate(cues):
         automaton.add_word(cue, number)
     automaton.make_automaton()
     for text in texts:
+        pages = min(max(len(text) / _PAGE, 0.1), 2)
         counts = Counter(number for _, number in automaton.iter(f" {text} ")) if cues else {}
-        yield {number: math.sqrt(count) for number, count in counts.items()}
+        yield {number: math.log1p(count / pages) for number, count in counts.items()}
 
 
 def _cue_table(examples: DataFrame, cues: Sequence[str]) -> pa.Table:
@@ -147,30 +153,31 @@ def _cue_table(examples: DataFrame, cues: Sequence[str]) -> pa.Table:
     return table.toArrow().sort_by("lot")
 
 
-def _fit_logistic(table: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights under an L1 penalty, and a bias, by projected Adam steps.
+def _fit_logistic(table: pa.Table, trust: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias, by projected Adam steps. The more `trust` a cue has, the less its penalty.
 
     The penalty lets a few true cues explain a text, so that the other words of much-copied toxic texts get nothing.
     """
     # One more clean example without cues keeps the bias finite.
     labels = np.append(table["toxic"].to_numpy(), 0)
+    importance = np.where(labels, _TOXIC_EXAMPLE_WEIGHT, 1)
     entries = table["cues"].combine_chunks()
     rows = np.repeat(np.arange(len(entries)), np.diff(entries.offsets)) if len(entries) else np.zeros(0, int)
-    columns, values = entries.keys.to_numpy(), entries.items.to_numpy()
+    columns = entries.keys.to_numpy()
+    values = np.append(entries.items.to_numpy() * trust[columns], np.ones(len(labels)))
     # The bias is the weight of a last cue that all examples have.
-    rows, columns = np.append(rows, np.arange(len(labels))), np.append(columns, np.full(len(labels), cue_count))
-    values = np.append(values, np.ones(len(labels)))
-    is_cue = np.arange(cue_count + 1) < cue_count
+    rows, columns = np.append(rows, np.arange(len(labels))), np.append(columns, np.full(len(labels), len(trust)))
 
-    weights, mean, square = np.zeros((3, cue_count + 1))
+    weights, mean, square = np.zeros((3, len(trust) + 1))
     for step in range(1, _FIT_STEPS + 1):
-        errors = _sigmoid(np.bincount(rows, weights[columns] * values)) - labels
-        gradient = np.bincount(columns, errors[rows] * values) + _SPARSITY * is_cue
+        errors = (_sigmoid(np.bincount(rows, weights[columns] * values)) - labels) * importance
+        gradient = np.bincount(columns, errors[rows] * values)
+        gradient[:-1] += _L1_PENALTY + _L2_PENALTY * weights[:-1]
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         weights -= 0.3 * (1 - step / _FIT_STEPS) * mean / (np.sqrt(square) + 1e-3)
-        weights[is_cue & (weights < 0)] = 0
-    return weights[:-1], float(weights[-1])
+        weights[:-1] = weights[:-1].clip(min=0)
+    return weights[:-1] * trust, float(weights[-1])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
