@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.byte_network import PADDING, WINDOW_BYTES, ByteNetwork, train_network
 from tickerlake.llm.corpus import bounded_sample, held_out, read_corpus, text_or_empty
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.tasks import ranges, raw_bytes, ship_package
+from tickerlake.operators.lookup import look_up
 
 UNDETERMINED = "und"
 

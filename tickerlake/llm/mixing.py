@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import one_row_per_key, read_corpus, text_or_empty
-from tickerlake.llm.lookup import look_up
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.running import with_running
 from tickerlake.operators.totals import Total, block_count, row_count
 from tickerlake.workspace import stored_copy

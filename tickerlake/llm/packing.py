@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import read_corpus, text_or_empty
 from tickerlake.llm.encoding import BATCH_BYTES, BatchEncoder, shared_encoder, tokenizer_file
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.tasks import binaries, byte_slices
+from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
 SEQUENCE_LENGTH = 1024

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import read_corpus
 from tickerlake.llm.groups import Forest, with_component_id
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.tasks import ship_package
 from tickerlake.llm.vectors import as_matrix, directions, measure, sample_directions, usable
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import block_count
 from tickerlake.workspace import stored_copy
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickerlake.llm.corpus import read_corpus, text_or_empty
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.markup import HEADINGS, PROSE, Block, Element, Page, parse_page
 from tickerlake.llm.tasks import ship_package
+from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import bounded_sample, held_out, read_corpus, text_or_empty
 from tickerlake.llm.deobfuscation import Deobfuscator, fit_letter_model
-from tickerlake.llm.lookup import look_up
+from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
 THRESHOLD = 0.7

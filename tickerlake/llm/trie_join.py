@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.groups import Forest
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.tasks import ship_package
+from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
 _BITS = 64

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerlake.llm.corpus import read_corpus
-from tickerlake.llm.lookup import look_up
 from tickerlake.llm.tasks import ship_package
 from tickerlake.llm.warc_records import Capture, decode_record, encode_record, sha1_base32
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import block_count
 from tickerlake.sources.files import Folder
 from tickerlake.workspace import new_folder
