@@ -44,7 +44,8 @@ _SURPRISE = 7.0
 
 _BEAM = 12
 _PORTION = 1 << 18
-_END_OF_TEXT = "\x00"
+# The spaces keep a text from bearing on how its neighbours are read.
+_END_OF_TEXT = "   \0"
 _BLANK = re.compile(r"[\x00-\x20]")
 
 
@@ -75,7 +76,7 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> Iterator[str]:
         """The restored form of each non-null text."""
         for joined in _joined(texts):
-            yield from "".join(map(self._restore_portion, _portions(joined))).split(_END_OF_TEXT)
+            yield from map(str.rstrip, "".join(map(self._restore_portion, _portions(joined))).split("\0")[:-1])
 
     def decode(self, written: str) -> str:
         """The cheapest reading of lower-case words. A state is the last three symbols of the current word."""
@@ -184,7 +185,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(texts: pa.Array) -> Iterator[str]:
     """Lower-cased texts, many in one string."""
     for part in byte_slices(texts, _PORTION):
-        yield _END_OF_TEXT.join(text.replace(_END_OF_TEXT, " ") for text in pc.utf8_lower(texts[part]).to_pylist())
+        yield "".join(text.replace("\0", " ") + _END_OF_TEXT for text in pc.utf8_lower(texts[part]).to_pylist())
 
 
 def _portions(text: str) -> Iterator[str]:
