@@ -67,7 +67,9 @@ def write_archive(
     planned = look_up(rows, originals.drop("copies"), ["content"], ["page"])
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, records_uri=_records_folder(spark, folder).create(), date=date, file_bytes=file_bytes)
+    records = _records_folder(spark, folder)
+    records.create()
+    write = partial(_write_files, records_uri=records.uri(), date=date, file_bytes=file_bytes)
     index = planned.selectExpr("page", "payload", "nullif(original, page) AS original")
     index.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
