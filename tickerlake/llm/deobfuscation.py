@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import text_or_empty
-from tickerlake.llm.tasks import byte_slices, ship_package
+from tickerlake.llm.tasks import byte_slices, prepare_tasks
 
 # The letters that a digit or sign commonly stands for.
 LEETSPEAK = {
@@ -51,7 +51,7 @@ _BLANK = re.compile(r"[\x00-\x20]")
 
 def fit_letter_model(documents: DataFrame) -> np.ndarray:
     """The cost of each symbol after any three, from the undisguised words of all texts. Its size is fixed."""
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     partial = documents.select(text_or_empty().alias("text")).mapInArrow(_count_grams, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_CONTEXTS * _SYMBOLS)

@@ -19,11 +19,11 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tickerlake.llm.tasks import binaries, byte_slices, raw_bytes, ship_package
+from tickerlake.llm.tasks import binaries, byte_slices, prepare_tasks, raw_bytes
 
 BATCH_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 32 << 20
 _LIBRARY_CALL_BYTES = 32 << 10
 _IDS = pa.list_(pa.uint32())
 # A vocabulary may be cut before a separator only if that leaves the ids of this text as they are.
@@ -98,7 +98,7 @@ def shared_encoder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTE
     file = Path(path)
     if (suffix := file.suffix) not in _LIBRARIES:
         raise ValueError(f"{file.name} is no vocabulary of tokenizers (.json) or sentencepiece (.model)")
-    ship_package(spark)
+    prepare_tasks(spark)
     vocabulary = spark.sparkContext.broadcast(file.read_bytes())
     return lambda: _worker_encoder(suffix, vocabulary.value, batch_bytes)
 
@@ -107,6 +107,8 @@ def shared_encoder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTE
 def _worker_encoder(suffix: str, vocabulary: bytes, batch_bytes: int) -> BatchEncoder:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # Arrow's default pool would hold on to more than the encoder needs at its peak.
+    pa.set_memory_pool(pa.system_memory_pool())
     return BatchEncoder(suffix, vocabulary, batch_bytes)
 
 

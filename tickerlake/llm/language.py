@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.byte_network import PADDING, WINDOW_BYTES, ByteNetwork, train_network
 from tickerlake.llm.corpus import bounded_sample, held_out, read_corpus, text_or_empty
-from tickerlake.llm.tasks import ranges, raw_bytes, ship_package
+from tickerlake.llm.tasks import prepare_tasks, ranges, raw_bytes
 from tickerlake.operators.lookup import look_up
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def _lettered_text() -> Column:
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_tasks(spark)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import read_corpus
-from tickerlake.llm.tasks import ranges, ship_package
-from tickerlake.llm.vectors import as_matrix, directions, measure, sample_directions, usable
+from tickerlake.llm.tasks import prepare_tasks, ranges
+from tickerlake.llm.vectors import as_matrix, measure, sample_directions, usable
 from tickerlake.operators.totals import block_count
 
 _SUBSTRING_BITS = 16
@@ -111,7 +111,7 @@ def nearest_neighbours(
         for table in (embeddings, queries)
     )
     if count:
-        ship_package(spark)
+        prepare_tasks(spark)
         coder = BinaryCoder.fit(sample_directions(rows, count, shape.max_sample_rows), 64 * shape.code_words)
 
         def search(cell: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import read_corpus
 from tickerlake.llm.groups import Forest, with_component_id
-from tickerlake.llm.tasks import ship_package
+from tickerlake.llm.tasks import prepare_tasks
 from tickerlake.llm.vectors import as_matrix, directions, measure, sample_directions, usable
 from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import block_count
@@ -96,7 +96,7 @@ def _fit_pivots(sample: np.ndarray, threshold: float) -> _Pivots:
 def _described(vectors: DataFrame, threshold: float, shape: IndexShape) -> DataFrame:
     """Add each vector's nearest `pivots`, in order, and the `core` that it lies in."""
     spark, count = vectors.sparkSession, vectors.count()
-    ship_package(spark)
+    prepare_tasks(spark)
     # Describing costs more with every pivot and searching less; near the square root they balance.
     sample = sample_directions(vectors, count, min(shape.max_sample_rows, math.ceil(8 * math.sqrt(count))))
     shared = spark.sparkContext.broadcast(_fit_pivots(sample, threshold))

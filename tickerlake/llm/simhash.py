@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from tickerlake.llm.corpus import one_row_per_key, read_corpus, row_key, text_or_empty
 from tickerlake.llm.groups import least_per_component, with_component_id
-from tickerlake.llm.tasks import ship_package
+from tickerlake.llm.tasks import prepare_tasks
 from tickerlake.llm.trie_join import trie_links
 from tickerlake.workspace import stored_copy
 
@@ -54,7 +54,7 @@ def drop_near_duplicates(
 
 def _linked(documents: DataFrame, name: Column, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's `name` with its fingerprint as `node`, and the links between fingerprints."""
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from tickerlake.llm.corpus import read_corpus, text_or_empty
 from tickerlake.llm.markup import HEADINGS, PROSE, Block, Element, Page, parse_page
-from tickerlake.llm.tasks import ship_package
+from tickerlake.llm.tasks import prepare_tasks
 from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
@@ -66,7 +66,7 @@ def site_templates(pages: DataFrame, around_article: Recurrence, anywhere: Recur
 
     The shares bound both lists: they hold at most the subtrees of an average page, divided by the share.
     """
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
 
     @F.arrow_udf("article long, digests array<long>")
     def outline(htmls: pa.Array) -> pa.Array:

@@ -14,11 +14,25 @@ from pyspark.sql import SparkSession
 from tickerlake.sources.files import Folder
 from tickerlake.workspace import new_folder
 
+ARROW_BATCH_BYTES = 7 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make a session ready to run this package's Python functions.
+
+    Unless the session sets a size for Arrow batches, it gets a small one. Spark's default suits narrow rows; of
+    documents, every task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send the package to the executors, once per application, so that it needn't be installed there."""
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.groups import Forest
-from tickerlake.llm.tasks import ship_package
+from tickerlake.llm.tasks import prepare_tasks
 from tickerlake.operators.lookup import look_up
 from tickerlake.workspace import stored_copy
 
@@ -33,7 +33,7 @@ def trie_links(fingerprints: DataFrame, max_distance: int, subtree_leaves: int =
     A task works on two subtrees of at most `subtree_leaves` each, and returns a spanning forest of what it finds.
     """
     spark = fingerprints.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     both_ways = f"stack(2, false, fingerprint, true, {_swapped('fingerprint')}) AS (swapped, leaf)"
     leaves = fingerprints.select("fingerprint").distinct().selectExpr(both_ways)
     pairs = spark.sql("SELECT swapped, 0L AS a, 0L AS b, 0 AS errors FROM VALUES (false), (true) AS tries(swapped)")

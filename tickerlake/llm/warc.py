@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerlake.llm.corpus import read_corpus
-from tickerlake.llm.tasks import ship_package
+from tickerlake.llm.tasks import prepare_tasks
 from tickerlake.llm.warc_records import Capture, decode_record, encode_record, sha1_base32
 from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import block_count
@@ -57,7 +57,7 @@ def write_archive(
     `about:blank` in the record and null in the index. Other columns are ignored, and no rows give an empty index.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.expr("struct(bigint(page_id) AS page_id, url) AS page"), payload.alias("payload"))
     # SHA-1, which the format asks for, can be made to collide.
@@ -87,7 +87,7 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
     null in a revisit. Records at most `max_gap_bytes` apart are read together. A damaged record stops the job.
     """
     spark = selected.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     stretch = F.expr(f"offset div {_STRETCH_BYTES}")
     ordered = selected.select("file", "offset", "length", "url", "payload_digest")
     ordered = ordered.repartition(block_count(selected), "file", stretch).sortWithinPartitions("file", "offset")
