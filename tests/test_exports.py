@@ -9,12 +9,19 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import Stopped, stopping_at
-from tests.tables import envelope, frame, instant, watchlist
-from tickerlake.model.tables import ALL_TABLES, FACT_NEWS, FACT_PRICE
+from tests.tables import envelope, frame, instant, landed_file, watchlist
+from tickerlake.model.tables import ALL_TABLES, FACT_NEWS, FACT_PRICE, FEED_TABLES
 from tickerlake.plans import daily_run, landing_audit_sql, star, star_reports_sql
 from tickerlake.plans.poll_exports import export_wide_snapshot
-from tickerlake.plans.refresh import export_datasets, read_dataset, refresh_exports
+from tickerlake.plans.refresh import (
+    export_all_fields,
+    export_datasets,
+    read_dataset,
+    refresh_all_fields_query,
+    refresh_exports,
+)
 from tickerlake.plans.star_reports import watchlist_summary
+from tickerlake.plans.star_sql import WITH_LANDED_TABLES
 from tickerlake.plans.warehouse import Warehouse, unused_database_name
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.exports import ExportError, read_export, write_export
@@ -134,6 +141,71 @@ def test_a_wrong_or_unfinished_export_is_refused_and_the_table_stays(spark, tmp_
     assert warehouse.tables()[table].collect() == rows.collect()
 
 
+@pytest.mark.parametrize("broken", [FACT_PRICE, FACT_NEWS], ids=lambda table: table.name)
+def test_a_fault_deep_in_one_export_leaves_all_tables_as_they_were(spark, tmp_path, broken):
+    both, exports = [FACT_PRICE, FACT_NEWS], tmp_path / "exports"
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), unused_database_name(), both)
+    for symbol in ("OLD", "NEW"):
+        for table in both:
+            rows = spark.createDataFrame([{"symbol": symbol}] * 50, table.schema)
+            write_export(rows, str(exports / table.export_name), table.export_format, single_file=True)
+        if symbol == "OLD":
+            warehouse.load(str(exports))
+
+    (exports / broken.export_name / "part-99999").write_text('{"ticker": 1}\n{"ticker": 2}\n')
+    with pytest.raises((PySparkException, Py4JJavaError), match="header|columns"):
+        warehouse.load(str(exports))
+    warehouse.attach()
+    assert all(rows.select("symbol").collect() == [("OLD",)] * 50 for rows in warehouse.tables().values())
+    assert len(list((tmp_path / "tables").iterdir())) == 1
+
+
+def all_fields(spark, tmp_path, contents, aliases):
+    files = frame(spark, "landed_files", [landed_file(tag, content) for tag, content in contents.items()])
+    return export_all_fields(files, watchlist(spark, "A", "B"), f"{tmp_path}/exports", f"{tmp_path}/rejects", aliases)
+
+
+def test_every_arriving_field_gets_a_column_under_its_alias(spark, tmp_path):
+    points = [{"period": "2020-06-30", "v": 2}, {"period": "2021-06-30", "v": "4"}]
+    financials = {"metric": {"x/y.`z": "3"}, "series": {"annual": {"eps": points[:1], "new": points, "none": []}}}
+    contents = {
+        "stock_info_1": '{"C": {"symbol": "C", "mic": ""}}',
+        "company_info_1": envelope("x", A={"theirIndustry": "Tools", "staff": 7}, B={"staff": "n/a"}, C={"other": 1}),
+        "company_info_2": envelope("x", A={"shadowed": 1}),
+        "basic_financial_1": envelope("x", A=financials),
+        "news_1": envelope("x", A=[{"id": 1, "mood": None}, {}, None]),
+    }
+    aliases = {"company_info": {"theirIndustry": "industry", "staff": "employees"}}
+    rows = all_fields(spark, tmp_path, contents, aliases).collect()
+    assert {row[:2]: row[3:] for row in rows if not row.declared or row.column_name == "industry"} == {
+        ("stock_info", "mic"): (1, 1, None, None),
+        ("company_info", "industry"): (2, 1, None, None),
+        ("company_info", "employees"): (2, 2, 7, 7),
+        ("basic_financial", "x_y.`z"): (1, 1, 3, 3),
+        ("yearly_financial", "new_v"): (2, 2, 2, 4),
+        ("yearly_financial", "none_v"): (2, 0, None, None),
+        ("news", "mood"): (2, 0, None, None),
+    }
+    declared = {(table.export_name, name) for table in FEED_TABLES for name in table.columns}
+    assert {row[:2] for row in rows if row.declared} == declared
+
+
+@pytest.mark.parametrize("quote", [{"C": 1}, {"last": 1, "c": 2}, {"bid": 1, "Bid": 2}])
+def test_colliding_fields_fail_the_refresh(spark, tmp_path, quote):
+    with pytest.raises(ValueError, match="collide"):
+        all_fields(spark, tmp_path, {"price_1": envelope("x", A=quote)}, {"price": {"last": "c"}})
+
+
+def test_keeping_all_fields_leaves_the_declared_values_as_they_are(spark, small_data):
+    profile = {row[:2]: row for row in refresh_all_fields_query(spark, small_data).collect()}
+    for table in FEED_TABLES:
+        names = [name for name in table.columns if name not in ("symbol", "period")]
+        counts = ", ".join(f'count("{name}")' for name in names)
+        (filled,) = sql_rows(f"{WITH_LANDED_TABLES} SELECT {counts} FROM {table.name}", small_data)
+        assert tuple(profile[table.export_name, name].filled for name in names) == filled
+    assert not all(row.declared for row in profile.values())
+
+
 @pytest.mark.parametrize("names", [["a/b", "a_b"], ["beta", "Beta"], ["Symbol"]])
 def test_colliding_metric_names_fail_the_wide_export(spark, tmp_path, names):
     poll = {"seq": 1, "symbol": "AAA", "fetched_at": instant(0), "metric": dict.fromkeys(names, "1")}

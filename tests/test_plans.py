@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tickerlake.analytics import market, news, prices, sketches
-from tickerlake.plans import producer, star, star_reports
+from tickerlake.plans import producer, refresh, star, star_reports
 from tickerlake.session import briefly_set
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import SHARED_FOLDER_SETTING, shared_folder, stored_copy
@@ -41,14 +41,14 @@ def plan_of(spark, small_data, capsys):
 )
 def test_a_table_parses_only_its_files_once_and_shuffles_its_records_once(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
     assert "StringStartsWith(file_name,message_" in plan
     assert plan.count("Exchange hashpartitioning") == 2, "one for the records and one for the watchlist"
     assert "Broadcast" not in plan and "Python" not in plan
 
 
 def test_the_three_financial_tables_share_one_parse(plan_of):
-    assert plan_of(star_reports.company_overview_query).count("parseJson") == 4
+    assert plan_of(star_reports.company_overview_query).count("from_json(") == 4
 
 
 @pytest.mark.parametrize("decode", [producer.quotes_in_messages, producer.published_records])
@@ -58,6 +58,25 @@ def test_a_record_does_not_carry_its_whole_message_along(plan_of, decode):
     assert "envelope" not in carried and "msg_value" not in carried
 
 
+def test_each_builder_of_a_refresh_reads_only_its_feed(plan_of):
+    def price_records(spark, data_dir):
+        inputs = [read_capture(spark, data_dir, name) for name in ("landed_files", "watchlist")]
+        return refresh.feed_records(refresh.stored_items(*inputs), "price")
+
+    plan = plan_of(price_records)
+    assert re.search(r"PartitionFilters: \[.*\(feed#\d+ = price\)", plan)
+    assert "InMemoryRelation" not in plan and "from_json(" not in plan
+
+
+def test_the_producer_shuffles_no_answer_but_the_listed_records(plan_of):
+    def detail_records(spark, data_dir):
+        responses = read_capture(spark, data_dir, "api_responses").selectExpr("*", "1 AS run")
+        symbols = read_capture(spark, data_dir, "watchlist")
+        return producer.latest_records(responses, producer._verdicts(responses), symbols)
+
+    assert plan_of(detail_records).count("Exchange hashpartitioning") == 1
+
+
 def test_quotes_shrink_to_daily_closes_before_any_shuffle(plan_of):
     plan = plan_of(prices.max_drawdown_query)
     assert "ReadSchema: struct<seq:bigint,symbol:string,c:double,t:bigint>" in plan and "GreaterThan(c,0.0)" in plan

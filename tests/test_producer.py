@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.compare import assert_matches_sql, sql_rows
-from tests.tables import frame, instant, watchlist
+from tests.faults import Stopped, stopping_at
+from tests.tables import frame, instant, message, watchlist
 from tickerlake.model.feeds import FEEDS
 from tickerlake.plans import producer, producer_sql, topic_audit, topic_audit_sql
-from tickerlake.plans.responses import FailedResponseError, failed_responses
+from tickerlake.plans.responses import FailedResponseError, failed_responses, listing_records
+from tickerlake.sources.appended import DeliveryError
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import read_quarantine
-from tickerlake.sources.topics import FolderTopic, from_kafka_rows, to_kafka_rows
+from tickerlake.sources.topics import LAST_RUN, FolderTopic, KafkaTopic, PartitionedFolderTopic, from_kafka_rows
 
 
 def answers(spark, *rows):
@@ -36,10 +38,12 @@ def test_replayed_quotes_keep_every_digit_and_null(spark, any_data):
     assert Counter(map(tuple, decoded)) == Counter(sql_rows(producer_sql.REPLAYED_QUOTES, any_data))
 
 
-def test_extreme_doubles_survive_a_replay_bit_for_bit(spark):
+def test_extreme_doubles_survive_a_replay_bit_for_bit(spark, tmp_path):
     values = {"c": 5e-324, "d": -0.0, "dp": 1.7976931348623157e308, "h": 0.1 + 0.2, "l": 1e23, "t": 2**63 - 1}
     quotes = frame(spark, "quote_polls", [{"seq": 1, "symbol": "AAA", "fetched_at": instant(0)} | values])
-    decoded = producer.quotes_in_messages(producer.quote_messages(quotes)).first()
+    topic = FolderTopic(str(tmp_path / "topic"))
+    producer.replay_quotes(quotes, topic, str(tmp_path / "quarantine"), "replay")
+    decoded = producer.quotes_in_messages(topic.read(spark)).first()
     assert [repr(decoded[name]) for name in values] == list(map(repr, values.values()))
 
 
@@ -58,7 +62,7 @@ def test_planned_chunks_by_bytes(spark, data):
 def test_messages_keep_their_limit_numbering_and_feed_order(spark, data, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     inputs = read_capture(spark, data, "api_responses"), read_capture(spark, data, "watchlist")
-    receipts = producer.publish(*inputs, topic, str(tmp_path / "quarantine"), max_bytes=5000)
+    receipts = producer.publish(*inputs, topic, str(tmp_path / "quarantine"), max_bytes=5000, run=1)
 
     feeds, chunks, sent = [], defaultdict(list), []
     for row in topic.read(spark).orderBy("msg_offset").collect():
@@ -90,7 +94,7 @@ def test_rejects_have_reasons_and_an_older_answer_never_stands_in(spark, tmp_pat
         ("dividends", "AAA", 200, "{}"),
     )
     topic, quarantine = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "quarantine")
-    receipts = producer.publish(responses, watchlist(spark, "AAA", "BIG", "category"), topic, quarantine, 300)
+    receipts = producer.publish(responses, watchlist(spark, "AAA", "BIG", "category"), topic, quarantine, 300, run=1)
 
     assert receipts.collect() == [("price", "AAA", 0)]
     failed = read_quarantine(spark, quarantine, "responses").select("seq", "reason")
@@ -101,7 +105,7 @@ def test_rejects_have_reasons_and_an_older_answer_never_stands_in(spark, tmp_pat
 
 def test_a_repeated_run_sends_nothing_twice_and_a_new_run_comes_after(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    for run, feed in [(1, "news"), (1, "news"), (2, "price")]:
+    for run, feed in [(1, "news"), (1, "news"), (LAST_RUN, "price")]:
         responses = answers(spark, (feed, "AAA", 200, "null"))
         producer.publish(responses, watchlist(spark, "AAA"), topic, str(tmp_path / "quarantine"), run=run)
     tags = [json.loads(row.msg_value)["category"] for row in topic.read(spark).orderBy("msg_offset").collect()]
@@ -112,7 +116,7 @@ def test_strict_mode_fails_with_the_error_text_before_sending(spark, tmp_path):
     responses = answers(spark, ("price", "AAA", 200, "{}"), ("price", "BBB", 429, "slow down"))
     topic = FolderTopic(str(tmp_path / "topic"))
     with pytest.raises(FailedResponseError, match="^Error 429: slow down$"):
-        producer.publish(responses, watchlist(spark, "AAA"), topic, str(tmp_path / "quarantine"), strict=True)
+        producer.publish(responses, watchlist(spark, "AAA"), topic, str(tmp_path / "quarantine"), run=1, strict=True)
     assert topic.read(spark).isEmpty()
     with pytest.raises(FailedResponseError, match="^Error 429: slow down$"):
         failed_responses(responses, strict=True)
@@ -127,11 +131,79 @@ def test_quarantined_messages_keep_their_bytes(spark, awkward_data, tmp_path):
     assert kept.exceptAll(messages).isEmpty()
 
 
-def test_kafka_rows_are_keyed_by_feed_and_keep_partition_order(spark):
-    messages = spark.createDataFrame([("price", b"{}")], "feed string, msg_value binary")
-    assert to_kafka_rows(messages).collect() == [(b"price", b"{}")]
+@pytest.mark.parametrize("topic_at", [FolderTopic, lambda path: PartitionedFolderTopic(path, "feeds")])
+def test_a_run_number_that_is_reused_or_too_large_is_refused(spark, tmp_path, topic_at):
+    def publish(symbol, run):
+        inputs = answers(spark, ("price", symbol, 200, "{}")), watchlist(spark, "AAA", "BBB")
+        producer.publish(*inputs, topic_at(str(tmp_path / "topic")), str(tmp_path / "quarantine"), run=run)
+
+    publish("AAA", 1)
+    with pytest.raises(DeliveryError, match="run-1"):
+        publish("BBB", 1)
+    with pytest.raises(ValueError, match="20240701"):
+        publish("BBB", 20240701)
+
+
+def test_replayed_quotes_that_fit_no_message_are_quarantined(spark, tmp_path):
+    polls = [{"seq": seq, "symbol": symbol, "fetched_at": instant(0)} for seq, symbol in enumerate(["AAA", "B" * 200])]
+    topic, quarantine = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "quarantine")
+    producer.replay_quotes(frame(spark, "quote_polls", polls), topic, quarantine, "replay", max_bytes=300)
+    assert producer.quotes_in_messages(topic.read(spark)).select("symbol").collect() == [("AAA",)]
+    assert read_quarantine(spark, quarantine, "unsent_records").select("seq", "reason").collect() == [(1, "oversize")]
 
-    rows = [(partition, offset, instant(0), b"{}") for offset in (0, 1, 7) for partition in (0, 1)]
-    received = spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, value binary")
-    offsets = [row.msg_offset for row in from_kafka_rows(received).collect()]
+
+def test_a_listing_of_over_128_mebibytes_gives_all_its_records(spark):
+    record = json.dumps({"symbol": "AAA", "description": "x" * 10_000})
+    # Without a column in it, the optimizer would build the text and carry it in the plan.
+    body = f"concat('[', repeat('{record},', 13300 + status), '{record}]') AS body"
+    responses = answers(spark, ("stock_info", "X", 200, None)).repartition(1).selectExpr("* EXCEPT (body)", body)
+    assert failed_responses(responses).isEmpty()
+    assert listing_records(responses).count() == 13_501
+
+
+def test_extreme_numbers_pass_through_the_topic_as_they_are_written(spark, tmp_path):
+    record = '{"n":[1e999,-2E-999,0.' + "123456789" * 6 + ',7],"note":"\\"1e999","symbol":"AAA"}'
+    topic = FolderTopic(str(tmp_path / "topic"))
+    responses = answers(spark, ("stock_info", "X", 200, f"[{record}]"))
+    producer.publish(responses, watchlist(spark), topic, str(tmp_path / "quarantine"), run=1)
+    assert producer.published_records(topic.read(spark)).first().record == record
+
+    invalid = frame(spark, "topic_messages", [message(1, '{"category": "price_1", 1e999: {}}')])
+    assert topic_audit.topic_records(topic.read(spark).union(invalid)).select("record").collect() == [(record,)]
+
+
+def test_runs_through_a_keyed_topic_lose_no_record_and_keep_each_symbols_order(spark, any_data):
+    result = producer.kafka_frame_round_trip_query(spark, any_data)
+    assert_matches_sql(result.select(result.columns[:5]), producer_sql.DAILY_RECORDS, any_data, json_columns=["record"])
+
+    by_symbol, partitions_of_key, tags_at, chunks = defaultdict(list), *(defaultdict(set) for _ in range(3))
+    for row in sorted(result.collect()):
+        by_symbol[row.feed, row.symbol].append((row.topic_partition, row.topic_offset))
+        partitions_of_key[row.message_key].add(row.topic_partition)
+        tags_at[row.topic_partition, row.topic_offset].add((row.run_day, row.category))
+        chunks[row.run_day, row.feed].add(int(row.category.rpartition("_")[2]))
+    assert all(len(found) == 1 for found in [*partitions_of_key.values(), *tags_at.values()])
+    assert all(places == sorted(set(places)) and places[0][0] == places[-1][0] for places in by_symbol.values())
+    assert all(max(numbers) == len(numbers) for numbers in chunks.values())
+    sizes = Counter(feed for feed, _ in by_symbol)
+    loads = Counter((feed, places[0][0]) for (feed, _), places in by_symbol.items())
+    assert all(3 * load <= sizes[feed] for (feed, _), load in loads.items() if sizes[feed] >= 100)
+
+
+def test_a_stopped_kafka_delivery_goes_on_with_the_next_feed(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "send", lambda _, rows: sent.extend(rows.collect()))
+    topic = KafkaTopic("nowhere", "feeds", outbox=str(tmp_path / "outbox"))
+    inputs = answers(spark, ("news", "AAA", 200, "[]"), ("price", "AAA", 200, "{}")), watchlist(spark, "AAA")
+    with stopping_at(KafkaTopic, "send", call=len(FEEDS)), pytest.raises(Stopped):
+        producer.publish(*inputs, topic, str(tmp_path / "quarantine"), run=1)
+    producer.publish(*inputs, topic, str(tmp_path / "quarantine"), run=1)
+    assert [(row.topic, row.key.split(b"-")[0]) for row in sent] == [("feeds", b"price"), ("feeds", b"news")]
+
+
+def test_kafka_rows_of_other_producers_keep_partition_order(spark):
+    rows = [(partition, offset, instant(0), b"{}", None) for offset in (0, 1, 7) for partition in (0, 1)]
+    headers = "headers array<struct<key:string,value:binary>>"
+    schema = f"partition int, offset bigint, timestamp timestamp, value binary, {headers}"
+    offsets = [row.msg_offset for row in from_kafka_rows(spark.createDataFrame(rows, schema)).collect()]
     assert offsets == sorted(set(offsets))

@@ -10,7 +10,7 @@ from tickerlake.functions.clock import epoch_day
 from tickerlake.functions.tags import split_landing_name, split_tag
 from tickerlake.functions.values import numeric, phone_number, real_date, whole_number
 from tickerlake.functions.variants import json_string
-from tickerlake.operators.decoding import decode_json
+from tickerlake.operators.decoding import decode_array, decode_object, is_json
 
 
 def applied(spark, function, inputs, kind="string"):
@@ -78,11 +78,13 @@ def test_json_strings_survive_any_text(spark):
 def test_only_one_complete_json_value_is_json(spark):
     good = ["null", "0", '""', "[]", ' {"a": [1, {}]}\r\n']
     bad = [None, "", " ", "{", '{"a": 1', '{"a": 1}x', '{"a": 1}]', "{}{}", "{},{}", "1,", "{'a': 1}", '{"a": NaN}']
-    bad += ['{"a": 1,}', '{"a": 01}', '"\t"', "\ufeff{}", "tru"]
+    bad += ['{"a": 1,}', '{"a": 01}', '"\t"', "\ufeff{}", "tru", "[1]]", "[1],[2]", "[1", '["\\x"]']
+    assert applied(spark, is_json, good + bad) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
-    assert dict(decode_json(rows, "text").collect()) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    for decode, expected in [(decode_array, good[3]), (decode_object, good[4])]:
+        assert decode(rows, F.col("text"), "found").where("found IS NOT NULL").select("text").collect() == [(expected,)]
 
 
 def test_a_repeated_key_stands_for_its_last_value(spark):
-    rows = spark.newSession().createDataFrame([('{"a": 1, "a": {"b": 2, "b": 3}}',)], "text string")
-    assert decode_json(rows, "text", found=("$.a", "map<string,int>")).first().found == {"b": 3}
+    rows = spark.newSession().createDataFrame([('{"a": 1, "z": 0, "a": {"b": 2, "b": 3}}',)], "text string")
+    assert decode_object(rows, F.col("text"), "found").select(F.to_json("found")).first()[0] == '{"a":{"b":3},"z":0}'

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.catalog import named_queries
-from tickerlake.model.feeds import MAX_MESSAGE_BYTES
+from tickerlake.model.feeds import FEEDS, MAX_MESSAGE_BYTES
 from tickerlake.plans.daily_run import RunSettings, run_all
 from tickerlake.plans.histories import FinancialHistory, NewsArchive, PriceHistory
 from tickerlake.plans.producer import publish
 from tickerlake.plans.profile_history import ProfileHistory
-from tickerlake.plans.refresh import ExportOptions, export_datasets, export_summary
+from tickerlake.plans.refresh import ExportOptions, export_all_fields, export_datasets, export_summary
 from tickerlake.plans.warehouse import Warehouse, load_report
 from tickerlake.session import build_session
 from tickerlake.sources.captures import read_table, read_watchlist
@@ -57,6 +57,8 @@ _OPTIONS = {
     "--quarantine": {"required": True, "help": "where unusable input is set aside"},
     "--run": {"required": True, "type": int, "help": "higher for each new capture; repeat it to finish a stopped run"},
     "--from-consumer": {"action": "store_true", "help": "take --landing as the folder of the consume command"},
+    "--outbox": {"help": "for a Kafka topic, the folder that records what was sent"},
+    "--alias": {"nargs": 3, "action": "append", "default": [], "metavar": ("FEED", "FIELD", "NAME"), "help": "rename"},
     "--database": {"default": RunSettings.database, "help": "name under which SQL finds the tables"},
     "--max-bytes": {"type": int, "default": MAX_MESSAGE_BYTES, "help": "size limit of a message"},
     "--strict": {"action": "store_true", "help": "stop at a failed response instead of setting it aside"},
@@ -76,10 +78,10 @@ _EXPORT = ("--single-files", "--calendar-start", "--calendar-end")
 _PUBLISH = ("--responses", "--watchlist", "--run", "--max-bytes", "--strict")
 
 
-def open_topic(address: str, batch_limit: int = 1000) -> Topic:
+def open_topic(address: str, batch_limit: int = 1000, outbox: str | None = None) -> Topic:
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(servers, name, batch_limit)
+        return KafkaTopic(servers, name, batch_limit, outbox)
     return FolderTopic(address, batch_limit)
 
 
@@ -91,6 +93,11 @@ def _export_options(args: Arguments) -> ExportOptions:
     return ExportOptions(args.calendar_start, args.calendar_end, args.single_files)
 
 
+def _landed(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    files = Consumer(spark, args.landing).files() if args.from_consumer else read_landing_folder(spark, args.landing)
+    return files, read_watchlist(spark, args.watchlist)
+
+
 def _run_stream(spark: SparkSession, args: Arguments, job_type: type[StreamJob], **inputs) -> None:
     job = job_type(spark, args.folder, layout=_layout(args), checkpoint=args.checkpoint, **inputs)
     if "topic" in args:
@@ -106,8 +113,8 @@ def _run_stream(spark: SparkSession, args: Arguments, job_type: type[StreamJob],
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pack captured answers into messages and send them to a topic."""
     responses, watchlist = read_table(spark, args.responses, "api_responses"), read_watchlist(spark, args.watchlist)
-    topic = open_topic(args.topic)
-    return publish(responses, watchlist, topic, args.quarantine, args.max_bytes, args.run, args.strict)
+    topic = open_topic(args.topic, outbox=args.outbox)
+    return publish(responses, watchlist, topic, args.quarantine, args.max_bytes, run=args.run, strict=args.strict)
 
 
 def _consume(spark: SparkSession, args: Arguments) -> None:
@@ -132,11 +139,18 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild and export the eight datasets from landed messages."""
-    files = Consumer(spark, args.landing).files() if args.from_consumer else read_landing_folder(spark, args.landing)
-    export_datasets(files, read_watchlist(spark, args.watchlist), args.exports, args.quarantine, _export_options(args))
+    export_datasets(*_landed(spark, args), args.exports, args.quarantine, _export_options(args))
     return export_summary(spark, args.exports)
 
 
+def _refresh_all_fields(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export the datasets of the feeds with a column for every field that arrives."""
+    aliases = {feed: {} for feed in FEEDS}
+    for feed, field, name in args.alias:
+        aliases[feed][field] = name
+    return export_all_fields(*_landed(spark, args), args.exports, args.quarantine, aliases, args.single_files)
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the warehouse from the exports, and check its keys."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
@@ -191,10 +205,11 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     from_topic = ("--topic", "--batch-limit", *_STREAM)
-    landed = ("--landing", "--from-consumer", "--watchlist")
-    command("publish", _publish, *_PUBLISH, "--topic", "--quarantine", "--output")
+    landed = ("--landing", "--from-consumer", "--watchlist", "--exports", "--quarantine")
+    command("publish", _publish, *_PUBLISH, "--topic", "--outbox", "--quarantine", "--output")
     command("consume", _consume, *from_topic)
-    command("refresh", _refresh, *landed, "--exports", "--quarantine", *_EXPORT, "--output")
+    command("refresh", _refresh, *landed, *_EXPORT, "--output")
+    command("refresh-all-fields", _refresh_all_fields, *landed, "--alias", "--single-files", "--output")
     command("load", _load, "--exports", "--warehouse", "--database", "--output")
     command("run", _run, *_PUBLISH, "--folder", "--database", *_LAYOUT, *_EXPORT, "--output")
     command("sql", _sql, "--warehouse", "--database", "--output").add_argument("statement")

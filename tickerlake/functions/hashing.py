@@ -1,4 +1,4 @@
-"""The order by hash that messages and stored tables share, so that a message touches few partitions."""
+"""Hashes of content, and the order by hash that messages and stored tables share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def symbol_hash() -> Column:
 def symbol_range(ranges: int) -> Column:
     """In which of so many equal ranges `symbol_hash` falls, from 0."""
     return F.expr(f"shiftright({_SYMBOL_HASH} * {ranges}, 32)")
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate text that tells one set of rows from another, whatever their order."""
+    return F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28,0)")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Casting to an empty struct looks at the kind of a value without copying what is inside it.
-KEYS_ONLY = "map<string,struct<>>"
+_KEYS_ONLY = "map<string,struct<>>"
 
 
 def text_struct(fields: Iterable[str]) -> str:
@@ -19,7 +19,7 @@ def is_object(value: Column | str, path: str = "$") -> Column:
 
 
 def is_filled_object(value: Column | str, path: str = "$") -> Column:
-    return F.coalesce(F.size(F.try_variant_get(value, path, KEYS_ONLY)), F.lit(0)) > 0
+    return F.coalesce(F.size(F.try_variant_get(value, path, _KEYS_ONLY)), F.lit(0)) > 0
 
 
 def is_array(value: Column | str, path: str = "$") -> Column:

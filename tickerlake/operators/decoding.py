@@ -1,31 +1,76 @@
-"""Strict JSON decoding inside the JVM."""
+"""Strict JSON decoding inside the JVM.
+
+A VARIANT holds at most 128 MiB, and a listing can be larger. So a text is never one VARIANT: each of its members is.
+
+Spark's parser stops after the first value and ignores what follows. Parsing `[text, mark]` shows whether anything
+did, since the mark comes second only if the text is exactly one value.
+"""
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = secrets.token_hex(8)
+_MARK = secrets.token_hex(8)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_NUMBER = r"-?[\d.]{1,18}+(?![\d.eE])"
+_ANY_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?!\s*+:)"
 
-def decode_json(rows: DataFrame, text: Column | str, **parts: tuple[str, str]) -> DataFrame:
-    """Parse `text` once; add `is_json` and one column per `name=(JSON path, SQL type)`.
 
-    Only a single complete JSON value is accepted, and a repeated key stands for its last value. A part is
-    null where the text isn't JSON, or holds nothing of that type at that path.
-    """
+def is_json(text: Column) -> Column:
+    """Whether the text is a single complete JSON value; false for null."""
+    return F.get(_framed(text, f'"{_MARK}"', "string"), 1).eqNullSafe(_MARK)
+
+
+def decode_array(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the elements of a JSON array as VARIANTs, or null if the text is anything else."""
+    pair = F.col("_pair")
+    is_whole = F.get(F.get(pair, 1), 0).try_cast("string") == _MARK
+    return _decoded(rows, _framed(text, f'["{_MARK}"]', "array<variant>"), F.when(is_whole, pair[0]).alias(name))
+
+
+def decode_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add a JSON object as a map to VARIANTs, or null for anything else. A repeated key has its last value."""
+    pair = F.col("_pair")
+    members = F.when(F.map_contains_key(F.get(pair, 1), _MARK), _without_repeated_keys(pair[0]))
+    return _decoded(rows, _framed(text, f'{{"{_MARK}":0}}', "map<string,variant>"), members.alias(name))
+
+
+def with_numbers_sealed(text: Column) -> Column:
+    """JSON in which the numbers that a VARIANT might round travel as marked strings, until `unsealed`."""
+    before = rf'(?:[^"\d-]++|{_STRING}|{_SHORT_NUMBER})*+'
+    return F.regexp_replace(text, rf"\G({before})({_ANY_NUMBER})", f'$1"{_MARK}$2"')
+
+
+def unsealed(text: Column) -> Column:
+    """Text taken from `with_numbers_sealed`, with those numbers as they were written."""
+    return F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1")
+
+
+def _framed(text: Column, mark: str, sql_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{sql_type}>", _STRICT)
+
+
+def _decoded(rows: DataFrame, pair: Column, members: Column) -> DataFrame:
+    # Tasks read this setting when they run, so it can't be undone here. Without it a repeated key is an error.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_computed_once(with_computed_once(rows, pair.alias("_pair")), members).drop("_pair")
+
+
+def _without_repeated_keys(members: Column) -> Column:
+    keys = F.map_keys(members)
+    by_key = F.sort_array(F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+    last = _using(by_key, lambda row: F.filter(row, lambda one, at: ~one.key.eqNullSafe(F.get(row, at + 1).key)))
+    rebuilt = F.map_from_entries(F.transform(last, lambda one: F.struct(one.key, F.map_values(members)[one["at"]])))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(rebuilt)
+
 
-    # Spark's parser stops after the first value and ignores what follows. Parsing [text, mark] shows whether
-    # anything did: the mark comes second only if the text is exactly one value.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_json = F.try_variant_get("_framed", "$[1]", "string").eqNullSafe(_END_MARK)
-    values = [
-        F.when(is_json, F.try_variant_get("_framed", "$[0]" + path.removeprefix("$"), sql_type)).alias(name)
-        for name, (path, sql_type) in parts.items()
-    ]
-    parsed = with_computed_once(rows, framed.alias("_framed"))
-    return with_computed_once(parsed, is_json.alias("is_json"), *values).drop("_framed")
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once although a lambda refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def with_computed_once(rows: DataFrame, *columns: Column) -> DataFrame:

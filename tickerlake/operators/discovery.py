@@ -6,21 +6,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Warehouses refuse wider tables, and so many metric names mean that the feed is broken.
-MOST_COLUMNS = 10_000
 
-
-def distinct_keys(rows: DataFrame, column: str) -> list[str]:
-    """The sorted keys that occur in a map column."""
-    keys = rows.select(F.explode(F.map_keys(column))).distinct().take(MOST_COLUMNS + 1)
-    if len(keys) > MOST_COLUMNS:
-        raise ValueError(f"{column} holds more than {MOST_COLUMNS} different names")
+def distinct_keys(rows: DataFrame, column: str, at_most: int | None = None) -> list[str]:
+    """The sorted keys that occur in a map column. Give `at_most` to fail on more than a warehouse could take."""
+    found = rows.select(F.explode(F.map_keys(column))).distinct()
+    keys = found.collect() if at_most is None else found.take(at_most + 1)
+    if at_most is not None and len(keys) > at_most:
+        raise ValueError(f"{column} holds more than {at_most} different names")
     return sorted(key for (key,) in keys)
 
 
 def with_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename all columns. Names that differ only by case are refused, as Spark and warehouses ignore case."""
+    """Rename all columns, unless two of the names collide."""
+    require_distinct(names)
+    return rows.toDF(*names)
+
+
+def require_distinct(names: Sequence[str]) -> None:
+    """Refuse names that are equal or differ only by case, as Spark and warehouses ignore case."""
     uses = Counter(name.lower() for name in names)
     if clashes := [name for name in names if uses[name.lower()] > 1]:
-        raise ValueError(f"Metric names collide as columns: {clashes}")
-    return rows.toDF(*names)
+        raise ValueError(f"Field names collide as columns: {clashes}")

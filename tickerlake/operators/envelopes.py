@@ -3,22 +3,20 @@
 Symbols are read as map keys, never as column names, so a plan has the same size for any number of symbols.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.hashing import symbol_range
 from tickerlake.functions.tags import landing_prefix, make_tag, split_landing_name, split_tag
-from tickerlake.functions.variants import KEYS_ONLY, is_array, is_filled_object, json_string
+from tickerlake.functions.variants import is_array, is_filled_object, json_string
 from tickerlake.model.feeds import LISTING, NEWS, TAG_KEY
 from tickerlake.operators.chunking import chunk_by_bytes
-from tickerlake.operators.decoding import decode_json
+from tickerlake.operators.decoding import decode_object, unsealed, with_numbers_sealed
+from tickerlake.operators.lookup import look_up
 
 # Room kept in every message for its braces and its tag.
 TAG_BYTES = 64
 
-WITH_RECORDS = "map<string,variant>"
-
 
 def as_entries(records: DataFrame, max_bytes: int) -> DataFrame:
     """Turn `record` (JSON text) into the `entry` that it makes in a message of at most `max_bytes`.
@@ -38,25 +36,33 @@ def as_entries(records: DataFrame, max_bytes: int) -> DataFrame:
     )
 
 
-def pack(entries: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
-    """Pack the entries without a `reason` into `(feed, chunk, msg_value)` messages.
+def pack(entries: DataFrame, shards: int = 1) -> DataFrame:
+    """Pack the entries without a `reason` into `(run, feed, shard, chunk, msg_value)` messages.
 
-    Chunks are numbered per feed, and afresh for each value of the `runs` columns. The sizes are read in a pass of
-    their own, so `entries` is best a stored table.
+    A message holds symbols of one shard, and a symbol is in the same shard in every run. Chunks are numbered per
+    `run` and feed. The sizes are read in a pass of their own, so `entries` is best a stored table.
     """
-    chunked = chunk_by_bytes(entries.where("reason IS NULL"), [*runs, "feed"])
+    groups = ["run", "feed", "shard"]
+    chunked = chunk_by_bytes(entries.where("reason IS NULL").withColumn("shard", symbol_range(shards)), groups)
+    if shards > 1:
+        sizes = chunked.groupBy(*groups).agg(F.max("chunk").alias("chunks"))
+        earlier = F.sum("chunks").over(Window.partitionBy("run", "feed").orderBy("shard")) - F.col("chunks")
+        chunked = look_up(chunked, sizes.select(*groups, earlier.alias("earlier")), groups, ["symbol"])
+        chunked = chunked.withColumn("chunk", F.col("earlier") + F.col("chunk"))
     body = F.array_join(F.sort_array(F.collect_list("entry")), "")
     text = F.concat(F.lit("{"), body, F.lit(f'"{TAG_KEY}":"'), make_tag("feed", "chunk"), F.lit('"}'))
-    return chunked.groupBy(*runs, "feed", "chunk").agg(text.cast("binary").alias("msg_value"))
+    return chunked.groupBy(*groups, "chunk").agg(text.cast("binary").alias("msg_value"))
 
 
-def open_messages(messages: DataFrame, envelope_type: str = KEYS_ONLY) -> DataFrame:
+def open_messages(messages: DataFrame, verbatim: bool = False) -> DataFrame:
     """Add `envelope`, `tag`, `feed`, `chunk` and `reason` to topic messages, batch or streaming.
 
-    `reason` says why a message is unusable. It is null exactly where `feed` isn't.
+    `reason` says why a message is unusable. It is null exactly where `feed` isn't. Open messages `verbatim` to pass
+    their records on with `record_text`, and not to read values from them.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    opened = decode_json(messages, text, envelope=("$", envelope_type), tag=(f"$.{TAG_KEY}", "string"))
+    opened = decode_object(messages, with_numbers_sealed(text) if verbatim else text, "envelope")
+    opened = opened.withColumn("tag", F.col("envelope")[TAG_KEY].try_cast("string"))
     reason = F.expr(
         """CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'no_value'
                 WHEN envelope IS NULL THEN 'not_json_object'
@@ -64,7 +70,7 @@ def open_messages(messages: DataFrame, envelope_type: str = KEYS_ONLY) -> DataFr
                 WHEN feed IS NULL THEN 'bad_tag'
            END"""
     )
-    return opened.withColumns(split_tag(F.col("tag"))).withColumn("reason", reason).drop("is_json")
+    return opened.withColumns(split_tag(F.col("tag"))).withColumn("reason", reason)
 
 
 def may_belong_to(feed: str) -> Column:
@@ -73,7 +79,7 @@ def may_belong_to(feed: str) -> Column:
     return text.contains(f'"{feed}_') | text.contains("\\u")
 
 
-def open_files(files: DataFrame, envelope_type: str = KEYS_ONLY, feed: str | None = None) -> DataFrame:
+def open_files(files: DataFrame, feed: str | None = None) -> DataFrame:
     """Add `feed`, `chunk` and `envelope` to landed files: to all of them, or to those of one feed.
 
     The name decides the feed, not the tag inside. `envelope` is null for a stray or unreadable file.
@@ -82,7 +88,7 @@ def open_files(files: DataFrame, envelope_type: str = KEYS_ONLY, feed: str | Non
     if feed:
         named = named.where(F.col("file_name").startswith(landing_prefix(feed)))
     text = F.expr("IF(feed IS NOT NULL, try_validate_utf8(content), NULL)")
-    return decode_json(named, text, envelope=("$", envelope_type)).drop("is_json")
+    return decode_object(named, text, "envelope")
 
 
 def unpack(opened: DataFrame, *columns: Column | str) -> DataFrame:
@@ -93,6 +99,11 @@ def unpack(opened: DataFrame, *columns: Column | str) -> DataFrame:
     return entries.where(f"symbol <> '{TAG_KEY}'")
 
 
+def record_text() -> Column:
+    """A `record` of messages that were opened `verbatim`, as JSON in which no number has changed."""
+    return unsealed(F.to_json("record"))
+
+
 def symbol_count() -> Column:
     """How many symbols `envelope` holds."""
     return F.expr(f"size(envelope) - bigint(map_contains_key(envelope, '{TAG_KEY}'))")

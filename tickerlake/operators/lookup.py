@@ -12,7 +12,7 @@ BROADCAST_BYTES = 16 << 20
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
-    """Left-join `facts`, which are unique in `keys`. The `salt_by` columns of `rows` vary within a key.
+    """Left-join `facts`, of which a key has one or a few. The `salt_by` columns of `rows` vary within a key.
 
     The facts are measured, and broadcast if they are small, so that the rows stay where they are. Otherwise both
     sides are salted. A fact is repeated only for the salts that its key really has, so rare keys cost nothing.

@@ -14,7 +14,8 @@ from tickerlake.functions.values import numeric, real_date
 from tickerlake.model.tables import series_column
 from tickerlake.operators.decoding import with_computed_once
 
-SERIES_TYPE = "map<string,array<struct<period:string,v:string>>>"
+POINTS_TYPE = "array<struct<period:string,v:string>>"
+SERIES_TYPE = f"map<string,{POINTS_TYPE}>"
 
 
 def align_by_period(series: DataFrame, metrics: Sequence[str], grain: str) -> DataFrame:

@@ -41,7 +41,8 @@ def run_all(responses: DataFrame, watchlist: DataFrame, settings: RunSettings) -
     quarantine, exports = f"{run_folder}/quarantine", f"{settings.folder}/exports"
 
     topic = FolderTopic(f"{run_folder}/topic", settings.files_per_batch)
-    publish(responses, watchlist, topic, quarantine, settings.max_message_bytes, settings.run, settings.strict)
+    limit = settings.max_message_bytes
+    publish(responses, watchlist, topic, quarantine, limit, run=settings.run, strict=settings.strict)
 
     consumer = Consumer(spark, run_folder, settings.layout)
     consumer.drain(topic.stream(spark))

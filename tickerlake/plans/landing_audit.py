@@ -5,14 +5,15 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.model.feeds import FEEDS, FINANCIALS, PRICE, PROFILE
+from tickerlake.model.feeds import FEEDS, FINANCIALS, PRICE, PROFILE, TAG_KEY
 from tickerlake.model.metrics import ANNUAL_METRICS, QUARTERLY_METRICS, SNAPSHOT_METRICS
 from tickerlake.model.tables import DIM_COMPANY, FACT_PRICE
-from tickerlake.operators.envelopes import WITH_RECORDS, open_files, symbol_count, unpack, unusable_records
+from tickerlake.operators.decoding import with_computed_once
+from tickerlake.operators.envelopes import open_files, record_problem, symbol_count, unpack
 from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.workspace import cached, new_folder
+from tickerlake.workspace import new_folder, stored_copy
 
 # For each part of a record that feeds a table: its feed, its path in the record and its declared fields.
 SECTIONS = {
@@ -24,29 +25,35 @@ SECTIONS = {
 }
 
 
-def landing_rejects(opened: DataFrame) -> DataFrame:
-    """Stray and unreadable files, and the unusable records of all other files, each with its payload."""
-    files = opened.where("envelope IS NULL").selectExpr(
-        "file_name", "feed", "IF(feed IS NULL, 'bad_name', 'bad_file') AS reason", "content AS payload"
+def landed_items(files: DataFrame) -> DataFrame:
+    """In one pass: a row for each `record`, and one with the `content` of each stray or unreadable file.
+
+    `reason` is null exactly for the records that can be expanded into table rows.
+    """
+    opened = open_files(files).withColumn("content", F.expr("IF(envelope IS NULL, content, NULL)"))
+    items = opened.where("envelope IS NULL OR size(envelope) > 0").selectExpr(
+        "file_name", "feed", "chunk", "content", "explode_outer(envelope) AS (symbol, record)"
     )
-    return unusable_records(opened, "file_name").unionByName(files, allowMissingColumns=True)
+    reason = F.when(F.isnull("feed"), "bad_name").when(F.isnull("symbol"), "bad_file").otherwise(record_problem())
+    return with_computed_once(items.where(f"symbol IS DISTINCT FROM '{TAG_KEY}'"), reason.alias("reason"))
 
 
-def open_for_reuse(files: DataFrame) -> DataFrame:
-    """All files with their records, in a form worth caching: text is kept only where it can't be parsed."""
-    return open_files(files, WITH_RECORDS).withColumn("content", F.expr("IF(envelope IS NULL, content, NULL)"))
+def landing_rejects(items: DataFrame) -> DataFrame:
+    """The `landed_items` that can't be used, each with its payload."""
+    return items.where("reason IS NOT NULL").selectExpr(
+        "file_name", "symbol", "feed", "reason", "coalesce(content, to_json(record)) AS payload"
+    )
 
 
 def quarantine_landing_rejects(files: DataFrame, quarantine: str) -> DataFrame:
     """Set aside what can't be expanded into rows, and list it."""
-    with cached(open_for_reuse(files)) as opened:
-        return set_aside(landing_rejects(opened), quarantine, "landed_records").drop("payload")
+    return set_aside(landing_rejects(landed_items(files)), quarantine, "landed_records").drop("payload")
 
 
 def shadowed_records(files: DataFrame) -> DataFrame:
     """Records that a lower-numbered file of their feed hides. An obsolete file holds nothing else."""
     opened = open_files(files).withColumn("symbols", symbol_count())
-    held = unpack(opened, "feed", "chunk", "file_name", "modified_at", "symbols")
+    held = stored_copy(unpack(opened, "feed", "chunk", "file_name", "modified_at", "symbols"))
     winner = Total(F.min, F.struct("chunk", "file_name", "modified_at"))
     hidden = with_totals(held, ["feed", "symbol"], ["chunk"], {"winner": winner}).where("chunk > winner.chunk")
     return hidden.selectExpr(
@@ -62,7 +69,7 @@ def shadowed_records(files: DataFrame) -> DataFrame:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per section and field, how often it arrives and whether the warehouse has a column for it."""
     feeds = sorted({feed for feed, _, _ in SECTIONS.values()})
-    records = unpack(open_files(files, WITH_RECORDS).where(F.col("feed").isin(feeds)), "feed")
+    records = unpack(open_files(files).where(F.col("feed").isin(feeds)), "feed")
     objects = [
         F.when(F.col("feed") == feed, F.try_variant_get("record", path, "map<string,variant>"))
         for feed, path, _ in SECTIONS.values()

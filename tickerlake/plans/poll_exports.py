@@ -21,10 +21,13 @@ ARTICLE_SCHEMA = (
 )
 
 
-def export_wide_snapshot(financials: DataFrame, folder: str) -> None:
-    """Write a new table of the current snapshots, with a text column for every metric that any symbol has."""
+def export_wide_snapshot(financials: DataFrame, folder: str, most_metrics: int | None = None) -> None:
+    """Write a new table of the current snapshots, with a text column for every metric that any symbol has.
+
+    With `most_metrics`, the job fails instead of writing a wider table than that.
+    """
     with cached(current_financials(financials, "metric").where("size(metric) > 0")) as snapshots:
-        metrics, snapshot = distinct_keys(snapshots, "metric"), F.col("metric")
+        metrics, snapshot = distinct_keys(snapshots, "metric", most_metrics), F.col("metric")
         wide = snapshots.select("symbol", *[snapshot[metric] for metric in metrics])
         with_names(wide, ["symbol", *map(snapshot_column, metrics)]).write.parquet(folder)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.clock import DAY_SECONDS, utc_day
@@ -10,14 +10,15 @@ from tickerlake.functions.tags import make_tag
 from tickerlake.functions.variants import json_string
 from tickerlake.model.feeds import FEEDS, LISTING, MAX_MESSAGE_BYTES, PRICE, QUOTE_VALUES, TAG_KEY
 from tickerlake.operators.chunking import chunk_by_bytes, chunk_by_count
-from tickerlake.operators.decoding import decode_json, with_computed_once
-from tickerlake.operators.envelopes import TAG_BYTES, WITH_RECORDS, as_entries, open_messages, pack, unpack
+from tickerlake.operators.decoding import decode_array, unsealed, with_computed_once, with_numbers_sealed
+from tickerlake.operators.envelopes import TAG_BYTES, as_entries, open_messages, pack, record_text, unpack
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.selection import keep_last, only_watched
 from tickerlake.plans.responses import judge, require_success
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.sources.topics import FolderTopic, Topic
-from tickerlake.workspace import cached, checkpointed, new_folder, run_together, stored_copy
+from tickerlake.sources.topics import LAST_RUN, FolderTopic, PartitionedFolderTopic, Topic, from_kafka_rows, run_of
+from tickerlake.workspace import checkpointed, new_folder, run_together, stored_copy
 
 # The bytes around an answer in a message, "<symbol>":{"symbol":"<symbol>","metrics":<answer>}, and a comma.
 _WRAPPER_BYTES = 28
@@ -31,69 +32,88 @@ def publish(
     topic: Topic,
     quarantine: str,
     max_bytes: int = MAX_MESSAGE_BYTES,
-    run: int = 1,
+    *,
+    run: int,
     strict: bool = False,
 ) -> DataFrame:
     """Publish the latest record of every listed symbol, and of every watched symbol in the other four feeds.
 
     Failed responses and records that fit no message go to the quarantine; with `strict`, a failed response
-    stops the job before anything is sent. Give each new capture a higher `run`. Returns the receipts:
-    `feed`, `symbol` and `source_seq` of each published record.
+    stops the job before anything is sent. Give each new capture a higher `run`: repeating one finishes it, and
+    reusing it for other records raises. Returns `feed`, `symbol` and `source_seq` of each published record.
     """
-    delivery = f"run-{run}"
+    if not 0 <= run <= LAST_RUN:
+        raise ValueError(f"Runs are numbered from 0 to {LAST_RUN}, not {run}")
+    numbered = responses.withColumn("run", F.lit(run))
+    return publish_runs(numbered, watchlist, topic, quarantine, f"run-{run}", max_bytes, strict).drop("run")
+
+
+def publish_runs(
+    responses: DataFrame,
+    watchlist: DataFrame,
+    topic: Topic,
+    quarantine: str,
+    delivery: str,
+    max_bytes: int = MAX_MESSAGE_BYTES,
+    strict: bool = False,
+) -> DataFrame:
+    """`publish` for a backlog of runs in one delivery. Each response has the number of its `run`."""
+    verdicts = stored_copy(_verdicts(responses))
+    if strict:
+        require_success(verdicts)
+    records = stored_copy(as_entries(latest_records(responses, verdicts, watchlist), max_bytes))
+    topic.publish(pack(records, topic.shards).withColumn("msg_time", F.current_timestamp()), delivery)
+    run_together(
+        responses.sparkSession,
+        [
+            lambda: set_aside(verdicts.where("reason IS NOT NULL"), quarantine, "responses", delivery),
+            lambda: set_aside(records.where("reason IS NOT NULL"), quarantine, "unsent_records", delivery),
+        ],
+    )
+    return records.where("reason IS NULL").selectExpr("run", "feed", "symbol", "seq AS source_seq")
+
+
+def _verdicts(responses: DataFrame) -> DataFrame:
+    """The judged responses. Only those that failed keep their body."""
     reason = F.when(~F.col("feed").isin(*FEEDS), "unknown_feed").otherwise(F.col("reason"))
-    with cached(judge(responses).withColumn("reason", reason)) as judged:
-        if strict:
-            require_success(judged)
-        winners = latest_records(judged.where("reason IS NULL"), watchlist)
-        records = stored_copy(as_entries(winners, max_bytes))
-        messages = pack(records).withColumns({"run": F.lit(run), "msg_time": F.current_timestamp()})
-        run_together(
-            responses.sparkSession,
-            [
-                lambda: topic.publish(messages, delivery),
-                lambda: set_aside(judged.where("reason IS NOT NULL"), quarantine, "responses", delivery),
-                lambda: set_aside(records.where("reason IS NOT NULL"), quarantine, "unsent_records", delivery),
-            ],
-        )
-    return records.where("reason IS NULL").selectExpr("feed", "symbol", "seq AS source_seq")
-
-
-def latest_records(answers: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per feed and symbol, the `record` (JSON text) and `seq` of the latest of these good answers."""
-    return _latest_listings(answers).unionByName(only_watched(_wrapped(latest_answers(answers)), watchlist))
-
-
-def latest_answers(answers: DataFrame) -> DataFrame:
-    """Per symbol and feed other than the listing, the `seq` and `body` of the latest answer."""
-    details = answers.where(F.col("feed") != LISTING).selectExpr("feed", "request_key AS symbol", "seq", "body")
-    return keep_last(details, ["feed", "symbol"], "seq")
+    return judge(responses).withColumn("reason", reason).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
+
+
+def latest_records(responses: DataFrame, verdicts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per run, feed and symbol, the `record` (JSON text) and `seq` of the latest good answer.
+
+    Winners are chosen among the narrow verdicts, and only then meet their bodies.
+    """
+    good = verdicts.where(f"reason IS NULL AND feed <> '{LISTING}'")
+    latest = good.groupBy("run", "feed", F.col("request_key").alias("symbol")).agg(F.max("seq").alias("seq"))
+    details = responses.where(f"status = 200 AND feed <> '{LISTING}'")
+    chosen = look_up(details, only_watched(latest, watchlist).select("seq", "symbol"), ["seq"], ["seq"])
+    return _latest_listings(responses).unionByName(_wrapped(chosen.where("symbol IS NOT NULL")))
 
 
 def _wrapped(answers: DataFrame) -> DataFrame:
     """The body goes into its record as it came, so no digit and no null can change on the way."""
     record = F.concat(F.lit('{"symbol":'), json_string("symbol"), F.lit(',"metrics":'), "body", F.lit("}"))
-    return answers.select("feed", "symbol", "seq", record.alias("record"))
-
-
-def _latest_listings(answers: DataFrame) -> DataFrame:
-    arrays = decode_json(answers.where(F.col("feed") == LISTING), "body", elements=("$", "array<variant>"))
-    records = arrays.selectExpr("feed", "seq", "posexplode(elements) AS (position, element)").selectExpr(
-        "feed",
-        "try_variant_get(element, '$.symbol', 'string') AS symbol",
-        "seq",
-        "position",
-        "to_json(element) AS record",
-    )
-    latest = keep_last(records.where("symbol IS NOT NULL"), ["feed", "symbol"], "struct(seq, position)")
+    return answers.select("run", "feed", "symbol", "seq", record.alias("record"))
+
+
+def _latest_listings(responses: DataFrame) -> DataFrame:
+    listings = responses.where(f"status = 200 AND feed = '{LISTING}'")
+    arrays = decode_array(listings, with_numbers_sealed(F.col("body")), "elements")
+    records = with_computed_once(
+        arrays.selectExpr("run", "feed", "seq", "posexplode(elements) AS (position, element)"),
+        unsealed(F.try_variant_get("element", "$.symbol", "string")).alias("symbol"),
+        unsealed(F.to_json("element")).alias("record"),
+    ).drop("element")
+    latest = keep_last(records.where("symbol IS NOT NULL"), ["run", "feed", "symbol"], "struct(seq, position)")
     return latest.drop("position")
 
 
-def published_records(messages: DataFrame) -> DataFrame:
-    """The records in these messages, each with the tag and size of its message."""
-    opened = open_messages(messages, WITH_RECORDS)
-    records = unpack(opened, "feed", "tag", F.expr("bigint(octet_length(msg_value)) AS message_bytes"))
-    return records.selectExpr("feed", "symbol", "to_json(record) AS record", "tag AS category", "message_bytes")
+def published_records(messages: DataFrame, *further: str) -> DataFrame:
+    """The records in these messages, each with the tag, the size and any `further` columns of its message."""
+    size = F.expr("bigint(octet_length(msg_value)) AS message_bytes")
+    records = unpack(open_messages(messages, verbatim=True), "feed", F.col("tag").alias("category"), size, *further)
+    return records.select("feed", "symbol", record_text().alias("record"), "category", "message_bytes", *further)
 
 
 def _sized_records(responses: DataFrame, limits: Sequence[int]) -> DataFrame:
@@ -132,20 +152,31 @@ def plan_chunks_by_bytes(responses: DataFrame, limits: Sequence[int] = (MAX_MESS
     )
 
 
-def quote_messages(quotes: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
-    """Archived quotes as price messages, ready for a topic: one run per day, with each symbol's last quote."""
+def replay_quotes(
+    quotes: DataFrame, topic: Topic, quarantine: str, delivery: str, max_bytes: int = MAX_MESSAGE_BYTES
+) -> None:
+    """Publish archived quotes as price messages: one run per day, with each symbol's last quote.
+
+    Records that fit no message go to the quarantine.
+    """
     fields = [*QUOTE_VALUES, "t"]
-    daily = quotes.select(F.unix_date(utc_day("fetched_at")).alias("run"), "symbol", "seq", *fields)
+    daily = quotes.select(_day_number().alias("run"), "symbol", "seq", *fields)
     record = F.to_json(F.struct("symbol", F.struct(*fields).alias("metrics")), {"ignoreNullFields": "false"})
     records = keep_last(daily, ["run", "symbol"], "seq").select(
-        "run", F.lit(PRICE).alias("feed"), "symbol", record.alias("record")
+        "run", F.lit(PRICE).alias("feed"), "symbol", "seq", record.alias("record")
     )
-    messages = pack(stored_copy(as_entries(records, max_bytes)), runs=["run"])
-    return messages.withColumn("msg_time", F.timestamp_seconds(F.col("run").cast("bigint") * DAY_SECONDS))
+    entries = stored_copy(as_entries(records, max_bytes))
+    set_aside(entries.where("reason IS NOT NULL"), quarantine, "unsent_records", delivery)
+    midnight = F.timestamp_seconds(F.col("run").cast("bigint") * DAY_SECONDS)
+    topic.publish(pack(entries, topic.shards).withColumn("msg_time", midnight), delivery)
+
+
+def _day_number() -> Column:
+    return F.unix_date(utc_day("fetched_at"))
 
 
 def quotes_in_messages(messages: DataFrame) -> DataFrame:
-    """The inverse of `quote_messages`. Those are known to be well typed, so numbers are parsed as numbers."""
+    """The inverse of `replay_quotes`. Its messages are known to be well typed, so numbers are parsed as numbers."""
     opened = with_computed_once(messages, F.expr("from_json(string(msg_value), 'map<string,string>') AS envelope"))
     records = unpack(opened, utc_day("msg_time").alias("run_day"), F.col("envelope")[TAG_KEY].alias("category"))
     values = ", ".join(f"{name}: double" for name in QUOTE_VALUES)
@@ -162,7 +193,7 @@ def publish_feed_messages_query(spark: SparkSession, data_dir: str) -> DataFrame
     folder = new_folder(spark, "producer")
     topic = FolderTopic(f"{folder}/topic")
     responses = read_capture(spark, data_dir, "api_responses")
-    receipts = publish(responses, read_capture(spark, data_dir, "watchlist"), topic, f"{folder}/quarantine")
+    receipts = publish(responses, read_capture(spark, data_dir, "watchlist"), topic, f"{folder}/quarantine", run=1)
     records = published_records(topic.read(spark)).join(receipts, ["feed", "symbol"], "left")
     return records.select("feed", "symbol", "source_seq", "record", "category", "message_bytes")
 
@@ -179,6 +210,30 @@ def chunk_by_bytes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_quote_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived quotes onto a new folder topic, and decode them from it."""
-    topic = FolderTopic(new_folder(spark, "quote-replay"))
-    topic.publish(quote_messages(read_capture(spark, data_dir, "quote_polls")), "replay")
+    folder = new_folder(spark, "quote-replay")
+    topic = FolderTopic(f"{folder}/topic")
+    replay_quotes(read_capture(spark, data_dir, "quote_polls"), topic, f"{folder}/quarantine", "replay")
     return quotes_in_messages(topic.read(spark))
+
+
+def kafka_frame_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each day's answers through a new topic of eight partitions as broker rows, and read them back."""
+    folder = new_folder(spark, "keyed-topic")
+    topic = PartitionedFolderTopic(f"{folder}/topic", "feeds", partitions=8)
+    responses = read_capture(spark, data_dir, "api_responses").withColumn("run", _day_number())
+    publish_runs(responses, read_capture(spark, data_dir, "watchlist"), topic, f"{folder}/quarantine", "backlog")
+
+    place = ("key", "partition", "offset")
+    records = stored_copy(published_records(from_kafka_rows(topic.kafka_rows(spark), *place), "msg_offset", *place))
+    # A symbol has one record per feed and day, so the calendar bounds the window.
+    return records.withColumn("run_day", F.date_from_unix_date(run_of(F.col("msg_offset")))).selectExpr(
+        "run_day",
+        "feed",
+        "symbol",
+        "record",
+        "`offset` = max(`offset`) OVER (PARTITION BY feed, symbol) AS is_latest",
+        "category",
+        "string(key) AS message_key",
+        "`partition` AS topic_partition",
+        "`offset` AS topic_offset",
+    )

@@ -5,10 +5,10 @@ from tickerlake.plans.responses_sql import ANSWERS
 
 PUBLISHED = f"""{ANSWERS},
 candidates AS (
-    SELECT feed, element ->> 'symbol' AS symbol, seq, position, element AS record
+    SELECT feed, element ->> 'symbol' AS symbol, seq, position, element AS record, fetched_at
     FROM answer_elements WHERE feed = 'stock_info'
     UNION ALL
-    SELECT feed, request_key, seq, 0, json_object('symbol', request_key, 'metrics', CAST(body AS JSON))
+    SELECT feed, request_key, seq, 0, json_object('symbol', request_key, 'metrics', CAST(body AS JSON)), fetched_at
     FROM answers
     WHERE feed IN ('company_info', 'basic_financial', 'price', 'news')
       AND request_key IN (SELECT symbol FROM watchlist)
@@ -20,6 +20,13 @@ winners AS (
 
 PUBLISHED_RECORDS = f"WITH {PUBLISHED} SELECT * FROM winners"
 
+DAILY_RECORDS = f"""
+WITH {PUBLISHED}
+SELECT CAST({utc("fetched_at")} AS DATE) AS run_day, feed, symbol, record,
+       run_day = max(run_day) OVER (PARTITION BY feed, symbol) AS is_latest
+FROM candidates WHERE symbol <> 'category'
+QUALIFY row_number() OVER (PARTITION BY run_day, feed, symbol ORDER BY seq DESC, position DESC) = 1"""
+
 CHUNKS_BY_COUNT = f"""
 WITH {ANSWERS},
 latest AS (

@@ -1,21 +1,29 @@
 """The batch job: rebuild all eight datasets from the landed messages and export them."""
 
 import datetime
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tickerlake.model.feeds import FEEDS
-from tickerlake.model.tables import ALL_TABLES, CALENDAR_END, CALENDAR_START, DIM_DATE, FEED_TABLES, Table
-from tickerlake.operators.selection import union_all
-from tickerlake.plans.landing_audit import landing_rejects, open_for_reuse
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickerlake.functions.values import numeric
+from tickerlake.model.feeds import LISTING, PROFILE
+from tickerlake.model.tables import ALL_TABLES, CALENDAR_END, CALENDAR_START, FEED_TABLES, Table
+from tickerlake.operators.lookup import look_up
+from tickerlake.operators.selection import union_all, watched_symbols
+from tickerlake.plans.all_fields import with_all_fields
+from tickerlake.plans.landing_audit import landed_items, landing_rejects
 from tickerlake.plans.star import BUILDERS, dim_date, standing_records
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.exports import read_export, write_export
 from tickerlake.sources.landing import read_landing_folder, write_landing_folder
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.workspace import cached, new_folder, run_together
+from tickerlake.workspace import new_folder, run_together, stored_copy
+
+Builder = Callable[[DataFrame, Table], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,6 +44,14 @@ def refresh_exports(
     return export_summary(spark, exports)
 
 
+def refresh_all_fields(
+    landing_folder: str, watchlist: DataFrame, exports: str, quarantine: str, aliases: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """`export_all_fields` from a folder of landed files."""
+    files = read_landing_folder(watchlist.sparkSession, landing_folder)
+    return export_all_fields(files, watchlist, exports, quarantine, aliases)
+
+
 def export_datasets(
     files: DataFrame, watchlist: DataFrame, exports: str, quarantine: str, options: ExportOptions = ExportOptions()
 ) -> None:
@@ -43,32 +59,80 @@ def export_datasets(
 
     Files and records that can't be used go to the quarantine, and don't stop the job.
     """
-    spark = files.sparkSession
-
-    def export(table: Table, rows: DataFrame) -> None:
-        write_export(rows, f"{exports}/{table.export_name}", table.export_format, options.single_files)
-
-    def export_table(table: Table, records: DataFrame) -> None:
-        export(table, BUILDERS[table](records))
-
-    def export_feed(feed: str, opened: DataFrame) -> None:
-        records = standing_records(opened, feed, watchlist)
-        tables = [table for table in FEED_TABLES if table.feed == feed]
-        if len(tables) == 1:
-            export_table(tables[0], records)
-        else:
-            with cached(records):
-                run_together(spark, [partial(export_table, table, records) for table in tables])
-
-    with cached(open_for_reuse(files)) as opened:
-        run_together(
-            spark,
-            [
-                *[partial(export_feed, feed, opened) for feed in FEEDS],
-                lambda: export(DIM_DATE, dim_date(spark, options.calendar_start, options.calendar_end)),
-                lambda: set_aside(landing_rejects(opened), quarantine, "landed_records"),
-            ],
+
+    def build(items: DataFrame, table: Table) -> DataFrame:
+        if table.feed:
+            return BUILDERS[table](feed_records(items, table.feed))
+        return dim_date(files.sparkSession, options.calendar_start, options.calendar_end)
+
+    _export(stored_items(files, watchlist), ALL_TABLES, build, exports, quarantine, options.single_files)
+
+
+def export_all_fields(
+    files: DataFrame,
+    watchlist: DataFrame,
+    exports: str,
+    quarantine: str,
+    aliases: Mapping[str, Mapping[str, str]],
+    single_files: bool = False,
+) -> DataFrame:
+    """Like `export_datasets` without the calendar, but with a column for every field that arrives.
+
+    `aliases` renames fields, per feed. Returns a profile of every column, measured on the exports as read back.
+    """
+
+    def build(items: DataFrame, table: Table) -> DataFrame:
+        return with_all_fields(feed_records(items, table.feed), table, aliases.get(table.feed, {}))
+
+    schemas = _export(stored_items(files, watchlist), FEED_TABLES, build, exports, quarantine, single_files)
+    return union_all(_profile(files.sparkSession, exports, table, schema) for table, schema in schemas.items())
+
+
+def stored_items(files: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The `landed_items` that a table or the quarantine needs, written once and partitioned by feed."""
+    watched = watched_symbols(watchlist).withColumn("watched", F.lit(True))
+    items = look_up(landed_items(files), watched, ["symbol"], ["file_name"])
+    return stored_copy(items.where(f"watched OR feed = '{LISTING}' OR reason IS NOT NULL"), partition_by=["feed"])
+
+
+def feed_records(items: DataFrame, feed: str) -> DataFrame:
+    """The standing records of one feed's `stored_items`: all listed symbols, or all watched ones."""
+    return standing_records(items.where((F.col("feed") == feed) & (F.col("watched") | F.lit(feed == LISTING))))
+
+
+def _export(
+    items: DataFrame, tables: Sequence[Table], build: Builder, exports: str, quarantine: str, single_files: bool
+) -> dict[Table, StructType]:
+    def export(table: Table) -> StructType:
+        rows = build(items, table)
+        write_export(rows, f"{exports}/{table.export_name}", table.export_format, single_files)
+        return rows.schema
+
+    steps = [partial(export, table) for table in tables]
+    steps.append(partial(set_aside, landing_rejects(items), quarantine, "landed_records"))
+    return dict(zip(tables, run_together(items.sparkSession, steps)))
+
+
+def _profile(spark: SparkSession, exports: str, table: Table, schema: StructType) -> DataFrame:
+    """Per column of an export: its rows, its non-null values, and the range of the numeric ones."""
+    rows = read_export(spark, f"{exports}/{table.export_name}", table.export_format, schema)
+    places = [f"_{place}" for place in range(len(schema))]
+    cells = rows.toDF(*places).selectExpr(f"posexplode(array({', '.join(f'string({at})' for at in places)}))", "1 AS n")
+    # An export without rows still has its columns.
+    blanks = spark.range(len(schema), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    return (
+        cells.union(blanks)
+        .withColumn("number", numeric(F.col("col")))
+        .groupBy("pos")
+        .agg(F.sum("n"), F.count("col"), F.min("number"), F.max("number"))
+        .toDF("pos", "row_count", "filled", "min_value", "max_value")
+        .select(
+            F.lit(table.export_name).alias("dataset"),
+            F.lit(schema.names)[F.col("pos")].alias("column_name"),
+            (F.col("pos") < len(table.columns)).alias("declared"),
+            F.expr("* EXCEPT (pos)"),
         )
+    )
 
 
 def read_dataset(spark: SparkSession, exports: str, table: Table) -> DataFrame:
@@ -91,9 +155,18 @@ def export_summary(spark: SparkSession, exports: str) -> DataFrame:
     )
 
 
-def refresh_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the captured landing folder, and run the batch job on it."""
+def _restored_capture(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame, str, str]:
+    """The captured files as a landing folder, the watchlist, and new folders for exports and quarantine."""
     folder = new_folder(spark, "refresh")
     write_landing_folder(read_capture(spark, data_dir, "landed_files"), f"{folder}/landing")
-    watchlist = read_capture(spark, data_dir, "watchlist")
-    return refresh_exports(f"{folder}/landing", watchlist, f"{folder}/exports", f"{folder}/quarantine")
+    return f"{folder}/landing", read_capture(spark, data_dir, "watchlist"), f"{folder}/exports", f"{folder}/quarantine"
+
+
+def refresh_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the captured landing folder, and run the batch job on it."""
+    return refresh_exports(*_restored_capture(spark, data_dir))
+
+
+def refresh_all_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job without dropping any field, and profile every exported column."""
+    return refresh_all_fields(*_restored_capture(spark, data_dir), aliases={PROFILE: {"staffTotal": "employees"}})

@@ -8,19 +8,19 @@ from tickerlake.functions.values import whole_number
 from tickerlake.functions.variants import text_struct
 from tickerlake.model.feeds import LISTING, NEWS, NEWS_LOOK_BACK_DAYS
 from tickerlake.model.tables import STOCK_INFO
-from tickerlake.operators.decoding import decode_json, with_computed_once
+from tickerlake.operators.decoding import decode_array, is_json, with_computed_once
 from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
-from tickerlake.workspace import checkpointed
+from tickerlake.workspace import checkpointed, stored_copy
 
 
 class FailedResponseError(RuntimeError):
     """A call brought no data, and the job was asked to be strict."""
 
 
-def judge(responses: DataFrame, **parts: tuple[str, str]) -> DataFrame:
-    """The status gate. Adds `reason`, null for status 200 with a JSON body, and any `parts` of that body."""
-    decoded = decode_json(responses, F.expr("IF(status = 200, body, NULL)"), **parts)
+def judge(responses: DataFrame) -> DataFrame:
+    """The status gate. Adds `reason`, null for status 200 with a JSON body."""
+    decoded = with_computed_once(responses, is_json(F.expr("IF(status = 200, body, NULL)")).alias("is_json"))
     return decoded.selectExpr(
         "*",
         """CASE WHEN status IS NULL THEN 'no_answer'
@@ -53,13 +53,14 @@ def failed_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
 def _elements(responses: DataFrame, feed: str, fields: list[str]) -> DataFrame:
     """One row per `position` and `element` of a feed's array answers; an element that is no object is null."""
     answers = responses.where((F.col("feed") == feed) & (F.col("status") == 200))
-    arrays = decode_json(answers, "body", elements=("$", f"array<{text_struct(fields)}>"))
-    return arrays.selectExpr("seq", "request_key", "fetched_at", "posexplode(elements) AS (position, element)")
+    arrays = decode_array(answers, F.col("body"), "elements")
+    values = arrays.selectExpr("seq", "request_key", "fetched_at", "posexplode(elements) AS (position, value)")
+    return with_computed_once(values, F.try_variant_get("value", "$", text_struct(fields)).alias("element"))
 
 
 def listing_records(responses: DataFrame) -> DataFrame:
     """One row per security in the whole-exchange listings, marking each symbol's latest record."""
-    records = (
+    records = stored_copy(
         _elements(responses, LISTING, list(STOCK_INFO.columns))
         .selectExpr("seq", "bigint(position) AS position", "request_key AS exchange_code", "element.*")
         .where("symbol IS NOT NULL")

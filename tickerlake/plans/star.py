@@ -20,10 +20,11 @@ from tickerlake.model.metrics import ANNUAL_METRICS, QUARTERLY_METRICS, SNAPSHOT
 from tickerlake.model.tables import Table
 from tickerlake.operators.decoding import with_computed_once
 from tickerlake.operators.discovery import distinct_keys
-from tickerlake.operators.envelopes import WITH_RECORDS, open_files, unpack
+from tickerlake.operators.envelopes import open_files, unpack
 from tickerlake.operators.selection import keep_first, only_watched
-from tickerlake.operators.series import SERIES_TYPE, align_by_period, align_by_position
+from tickerlake.operators.series import POINTS_TYPE, SERIES_TYPE, align_by_period, align_by_position
 from tickerlake.sources.captures import read_capture
+from tickerlake.workspace import stored_copy
 
 Tables = Mapping[Table, DataFrame]
 Reader = Callable[[Column], Column]
@@ -34,6 +35,24 @@ _READERS: dict[str, Reader] = {
     "bigint": whole_number,
     "date": real_date,
 }
+_OWN_READERS: dict[tuple[Table, str], Reader] = {
+    (tables.DIM_COMPANY, "phone"): phone_number,
+    (tables.FACT_PRICE, "t"): lambda text: epoch_day(whole_number(text)),
+    (tables.FACT_NEWS, "datetime"): lambda text: epoch_day(whole_number(text)),
+    (tables.FACT_NEWS, "summary"): lambda text: F.replace(text, F.lit(","), F.lit(";")),
+}
+
+# Where in a record each table's fields are.
+FIELD_PATHS = {
+    tables.STOCK_INFO: "$",
+    tables.DIM_COMPANY: "$.metrics",
+    tables.FACT_PRICE: "$.metrics",
+    tables.FACT_NEWS: "$.metrics",
+    tables.FACT_SNAPSHOT: "$.metrics.metric",
+    tables.FACT_QUARTERLY: "$.metrics.series.quarterly",
+    tables.FACT_YEARLY: "$.metrics.series.annual",
+}
+SERIES_GRAINS = {tables.FACT_QUARTERLY: "quarter", tables.FACT_YEARLY: "year"}
 
 
 def in_scope(records: DataFrame, feed: str, watchlist: DataFrame) -> DataFrame:
@@ -41,62 +60,63 @@ def in_scope(records: DataFrame, feed: str, watchlist: DataFrame) -> DataFrame:
     return records if feed == LISTING else only_watched(records, watchlist)
 
 
-def standing_records(opened: DataFrame, feed: str, watchlist: DataFrame) -> DataFrame:
-    """Each symbol's record from the feed's lowest-numbered file; higher numbers may be left from an older run."""
-    records = unpack(opened.where(F.col("feed") == feed), "chunk")
-    return in_scope(keep_first(records, ["symbol"], "chunk").drop("chunk"), feed, watchlist)
+def standing_records(records: DataFrame) -> DataFrame:
+    """Each symbol's record from its feed's lowest-numbered file; higher numbers may be left from an older run."""
+    return keep_first(records.select("symbol", "chunk", "record"), ["symbol"], "chunk").drop("chunk")
 
 
 def landed_records(files: DataFrame, feed: str, watchlist: DataFrame) -> DataFrame:
-    """`standing_records`, opening only the files of that feed."""
-    return standing_records(open_files(files, WITH_RECORDS, feed), feed, watchlist)
+    """The `standing_records` that are in scope, opening only the files of that feed."""
+    records = unpack(open_files(files, feed).where(F.col("feed") == feed), "chunk")
+    return in_scope(standing_records(records), feed, watchlist)
 
 
-def _conform(rows: DataFrame, table: Table, **readers: Reader) -> DataFrame:
+def read_field(table: Table, name: str, text: Column) -> Column:
+    """The value of a table's declared column, from the text of its field."""
+    return _OWN_READERS.get((table, name), _READERS[table.columns[name]])(text)
+
+
+def _conform(rows: DataFrame, table: Table, unchanged: Sequence[str] = ()) -> DataFrame:
     """From `symbol` and a struct of text `fields` to the table's columns, in its order and types."""
-    return rows.select(
-        *[
-            name if name == "symbol" else readers.get(name, _READERS[kind])(F.col(f"fields.{name}")).alias(name)
-            for name, kind in table.columns.items()
-        ]
-    )
+    texts = {name: F.col(name if name == "symbol" else f"fields.{name}") for name in table.columns}
+    values = [text if name in unchanged else read_field(table, name, text) for name, text in texts.items()]
+    return rows.select(*values).toDF(*table.columns)
 
 
-def _object_rows(records: DataFrame, path: str, table: Table, **readers: Reader) -> DataFrame:
-    """One row per record that holds a non-empty object at `path`."""
+def _object_rows(records: DataFrame, table: Table) -> DataFrame:
+    """One row per record that holds a non-empty object where the table's fields are."""
+    path = FIELD_PATHS[table]
     fields = F.try_variant_get("record", path, text_struct(table.columns)).alias("fields")
-    return _conform(with_computed_once(records.where(is_filled_object("record", path)), fields), table, **readers)
+    return _conform(with_computed_once(records.where(is_filled_object("record", path)), fields), table)
 
 
 def stock_info(records: DataFrame) -> DataFrame:
     """One row per listed security."""
-    return _object_rows(records, "$", tables.STOCK_INFO)
+    return _object_rows(records, tables.STOCK_INFO)
 
 
 def dim_company_info(records: DataFrame) -> DataFrame:
     """One row per company profile."""
-    return _object_rows(records, "$.metrics", tables.DIM_COMPANY, phone=phone_number)
+    return _object_rows(records, tables.DIM_COMPANY)
 
 
 def fact_price(records: DataFrame) -> DataFrame:
     """One row per quote, dated by its UTC day."""
-    quotes = _object_rows(records, "$.metrics", tables.FACT_PRICE, t=whole_number)
-    return quotes.withColumn("t", epoch_day(F.col("t")))
+    return _object_rows(records, tables.FACT_PRICE)
 
 
 def fact_news(records: DataFrame, replace_commas: bool = True) -> DataFrame:
     """One row per symbol and article, repeats included. Commas in summaries become semicolons by default."""
-    articles = F.try_variant_get("record", "$.metrics", f"array<{text_struct(tables.FACT_NEWS.columns)}>")
+    table = tables.FACT_NEWS
+    articles = F.try_variant_get("record", FIELD_PATHS[table], f"array<{text_struct(table.columns)}>")
     rows = records.select("symbol", F.explode(articles).alias("fields")).where("fields IS NOT NULL")
-    news = _conform(rows, tables.FACT_NEWS, datetime=whole_number)
-    summary = F.replace("summary", F.lit(","), F.lit(";")) if replace_commas else F.col("summary")
-    return news.withColumns({"datetime": epoch_day(F.col("datetime")), "summary": summary})
+    return _conform(rows, table, unchanged=[] if replace_commas else ["summary"])
 
 
 def fact_basic_financial(records: DataFrame) -> DataFrame:
     """One row per non-empty metric snapshot; a metric that a symbol lacks is null."""
     snapshots = with_computed_once(
-        records, F.try_variant_get("record", "$.metrics.metric", "map<string,string>").alias("texts")
+        records, F.try_variant_get("record", FIELD_PATHS[tables.FACT_SNAPSHOT], "map<string,string>").alias("texts")
     )
     # One expression types the whole map. One per column would generate too much code to compile well.
     numbers = F.transform_values("texts", lambda _, text: numeric(text)).alias("numbers")
@@ -110,24 +130,32 @@ def fact_basic_financial(records: DataFrame) -> DataFrame:
 
 def fact_quarterly_financial(records: DataFrame, align: Callable[..., DataFrame] = align_by_period) -> DataFrame:
     """One row per symbol and calendar quarter."""
-    return align(_series(records, "quarterly"), QUARTERLY_METRICS, "quarter")
+    return align(series_of(records, tables.FACT_QUARTERLY), QUARTERLY_METRICS, "quarter")
 
 
 def fact_yearly_financial(records: DataFrame, align: Callable[..., DataFrame] = align_by_period) -> DataFrame:
     """One row per symbol and calendar year."""
-    return align(_series(records, "annual"), ANNUAL_METRICS, "year")
+    return align(series_of(records, tables.FACT_YEARLY), ANNUAL_METRICS, "year")
 
 
 def all_series(records: DataFrame, frequency: str) -> DataFrame:
     """Like the `quarterly` or `annual` fact, with a column for every metric that arrives, declared or not."""
-    series = _series(records, frequency)
-    grain, declared = ("quarter", QUARTERLY_METRICS) if frequency == "quarterly" else ("year", ANNUAL_METRICS)
+    table, declared = {
+        "quarterly": (tables.FACT_QUARTERLY, QUARTERLY_METRICS),
+        "annual": (tables.FACT_YEARLY, ANNUAL_METRICS),
+    }[frequency]
+    series = stored_copy(series_of(records, table))
     undeclared = [name for name in distinct_keys(series, "series") if name not in declared]
-    return align_by_period(series, [*declared, *undeclared], grain)
+    return align_by_period(series.repartition("symbol"), [*declared, *undeclared], SERIES_GRAINS[table])
 
 
-def _series(records: DataFrame, frequency: str) -> DataFrame:
-    series = F.try_variant_get("record", f"$.metrics.series.{frequency}", SERIES_TYPE)
+def series_of(records: DataFrame, table: Table, metrics: Sequence[str] | None = None) -> DataFrame:
+    """`symbol` and the `series` behind the quarterly or the yearly fact: all of them, or only those of `metrics`."""
+    if metrics is None:
+        series = F.try_variant_get("record", FIELD_PATHS[table], SERIES_TYPE)
+    else:
+        lists = [F.try_variant_get("record", f'{FIELD_PATHS[table]}["{name}"]', POINTS_TYPE) for name in metrics]
+        series = F.map_from_arrays(F.lit(list(metrics)), F.array(*lists))
     return with_computed_once(records, series.alias("series")).select("symbol", "series")
 
 
@@ -173,7 +201,7 @@ def captured_tables(spark: SparkSession, data_dir: str, wanted: Sequence[Table])
     return build_tables(files, read_capture(spark, data_dir, "watchlist"), wanted)
 
 
-def _captured_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def captured_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     files = read_capture(spark, data_dir, "landed_files")
     return landed_records(files, feed, read_capture(spark, data_dir, "watchlist"))
 
@@ -187,7 +215,7 @@ def listing_preview(listing: DataFrame, rows: int) -> DataFrame:
 
 def stock_info_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listed securities."""
-    return stock_info(_captured_records(spark, data_dir, LISTING))
+    return stock_info(captured_records(spark, data_dir, LISTING))
 
 
 def stock_info_first_51_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,44 +225,44 @@ def stock_info_first_51_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_company_info_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension."""
-    return dim_company_info(_captured_records(spark, data_dir, tables.DIM_COMPANY.feed))
+    return dim_company_info(captured_records(spark, data_dir, tables.DIM_COMPANY.feed))
 
 
 def fact_price_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact."""
-    return fact_price(_captured_records(spark, data_dir, tables.FACT_PRICE.feed))
+    return fact_price(captured_records(spark, data_dir, tables.FACT_PRICE.feed))
 
 
 def fact_news_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news fact."""
-    return fact_news(_captured_records(spark, data_dir, tables.FACT_NEWS.feed))
+    return fact_news(captured_records(spark, data_dir, tables.FACT_NEWS.feed))
 
 
 def fact_basic_financial_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric snapshot fact."""
-    return fact_basic_financial(_captured_records(spark, data_dir, FINANCIALS))
+    return fact_basic_financial(captured_records(spark, data_dir, FINANCIALS))
 
 
 def fact_quarterly_financial_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly fact."""
-    return fact_quarterly_financial(_captured_records(spark, data_dir, FINANCIALS))
+    return fact_quarterly_financial(captured_records(spark, data_dir, FINANCIALS))
 
 
 def fact_yearly_financial_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly fact."""
-    return fact_yearly_financial(_captured_records(spark, data_dir, FINANCIALS))
+    return fact_yearly_financial(captured_records(spark, data_dir, FINANCIALS))
 
 
 def quarterly_all_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly fact, widened by the metrics that arrive without a declared column."""
-    return all_series(_captured_records(spark, data_dir, FINANCIALS), "quarterly")
+    return all_series(captured_records(spark, data_dir, FINANCIALS), "quarterly")
 
 
 def quarterly_financial_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly fact under the legacy alignment by list position."""
-    return fact_quarterly_financial(_captured_records(spark, data_dir, FINANCIALS), align_by_position)
+    return fact_quarterly_financial(captured_records(spark, data_dir, FINANCIALS), align_by_position)
 
 
 def yearly_financial_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly fact under the legacy alignment by list position."""
-    return fact_yearly_financial(_captured_records(spark, data_dir, FINANCIALS), align_by_position)
+    return fact_yearly_financial(captured_records(spark, data_dir, FINANCIALS), align_by_position)

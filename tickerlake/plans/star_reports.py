@@ -18,7 +18,8 @@ from tickerlake.model.tables import (
 )
 from tickerlake.operators.keys import orphan_keys
 from tickerlake.operators.selection import union_all, watched_symbols
-from tickerlake.plans.star import Tables, captured_tables
+from tickerlake.operators.series import align_by_period
+from tickerlake.plans.star import SERIES_GRAINS, Tables, captured_records, captured_tables, series_of
 
 _DATED_FACTS = {
     "quarterly_rows": FACT_QUARTERLY,
@@ -128,7 +129,13 @@ def calendar_activity(tables: Tables) -> DataFrame:
 
 def company_overview_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row-per-company view of the star schema."""
-    return company_overview(captured_tables(spark, data_dir, [*FACTS, DIM_COMPANY]))
+    records = captured_records(spark, data_dir, FACT_SNAPSHOT.feed)
+    earnings = {
+        table: align_by_period(series_of(records, table, ["eps"]), ["eps"], grain)
+        for table, grain in SERIES_GRAINS.items()
+    }
+    others = captured_tables(spark, data_dir, [FACT_SNAPSHOT, FACT_PRICE, FACT_NEWS, DIM_COMPANY])
+    return company_overview({**earnings, **others})
 
 
 def foreign_key_orphans_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.envelopes import WITH_RECORDS, open_messages, unpack
+from tickerlake.operators.envelopes import open_messages, record_text, unpack
 from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside
-from tickerlake.workspace import new_folder
+from tickerlake.workspace import new_folder, stored_copy
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
     """One row per record of every good message, marking the latest of each feed and symbol."""
     distinct = messages.select("msg_offset", "msg_value").dropDuplicates(["msg_offset"])
-    good = open_messages(distinct, WITH_RECORDS).where("feed IS NOT NULL")
-    records = unpack(good, "msg_offset", "feed", "chunk").withColumn("record", F.to_json("record"))
+    good = open_messages(distinct, verbatim=True).where("feed IS NOT NULL")
+    records = stored_copy(unpack(good, "msg_offset", "feed", "chunk").withColumn("record", record_text()))
     latest = {"latest": Total(F.max, F.col("msg_offset"))}
     return with_totals(records, ["feed", "symbol"], ["msg_offset"], latest).selectExpr(
         "msg_offset",

@@ -15,12 +15,17 @@ from tickerlake.plans.star import Tables
 from tickerlake.plans.star_reports import orphans_of
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.exports import check_export
-from tickerlake.sources.files import Folder
+from tickerlake.sources.files import Folder, draft_name
 from tickerlake.workspace import new_folder, run_together
 
+_LOAD_PREFIX = "load-"
+
 
 class Warehouse:
-    """Tables stored under `folder`, and queryable as `<database>.<table>`."""
+    """Tables stored under `folder`, and queryable as `<database>.<table>`.
+
+    Each load has a numbered subfolder, and the highest is current. Earlier ones stay, for readers that began on them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, database: str, tables: Sequence[Table] = ALL_TABLES):
         if not (database.isascii() and database.isidentifier()):
@@ -31,17 +36,26 @@ class Warehouse:
         self._tables = tables
 
     def load(self, exports: str) -> None:
-        """Replace the content of every table with its export. All exports are checked before any is loaded."""
+        """Replace the content of all tables with their exports, or of none if any file or line doesn't fit."""
         run_together(self.spark, [partial(self._check, exports, table) for table in self._tables])
-        run_together(self.spark, [partial(self._copy, exports, table) for table in self._tables])
+        root, draft = Folder(self.spark, self.folder), draft_name()
+        number = max((int(name.removeprefix(_LOAD_PREFIX)) for name in self._loads()), default=0) + 1
+        try:
+            run_together(self.spark, [partial(self._copy, exports, table, draft) for table in self._tables])
+            root.publish(draft, f"{_LOAD_PREFIX}{number:08d}")
+        except Exception:
+            root.remove(draft)
+            raise
         self.attach()
 
     def attach(self) -> None:
         """Declare the stored tables in this session's catalog, with their keys as table properties."""
+        if not (loads := self._loads()):
+            raise FileNotFoundError(f"Nothing has been loaded into {self.folder}")
         root = Folder(self.spark, self.folder).create()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", {"root": root})
         for table in self._tables:
-            name, place = self._name(table), {"place": f"{root}/{table.name}"}
+            name, place = self._name(table), {"place": f"{root}/{loads[-1]}/{table.name}"}
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION :place
                     TBLPROPERTIES ({_properties(table)})""",
@@ -53,16 +67,17 @@ class Warehouse:
     def tables(self) -> Tables:
         return {table: self.spark.table(self._name(table)) for table in self._tables}
 
+    def _loads(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.folder).names() if name.startswith(_LOAD_PREFIX)]
+
     def _name(self, table: Table) -> str:
         return f"`{self.database}`.{table.name}"
 
     def _check(self, exports: str, table: Table) -> None:
         check_export(self.spark, f"{exports}/{table.export_name}", table.export_format, list(table.columns))
 
-    def _copy(self, exports: str, table: Table) -> None:
-        place = Folder(self.spark, f"{self.folder}/{table.name}")
-        place.check_replaceable()
-        read_dataset(self.spark, exports, table).write.parquet(place.path, mode="overwrite")
+    def _copy(self, exports: str, table: Table, draft: str) -> None:
+        read_dataset(self.spark, exports, table).write.parquet(f"{self.folder}/{draft}/{table.name}")
 
 
 def _properties(table: Table) -> str:

@@ -1,13 +1,20 @@
 """Append-only Parquet tables in which a repeated delivery adds nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.functions.hashing import content_digest
 from tickerlake.sources.files import Folder, draft_name
 
 # A row can be a whole message of a megabyte. Parquet's defaults would have a task hold gigabytes of those at once.
 PARQUET_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 8}
 
 
+class DeliveryError(ValueError):
+    """The name of a delivery was used again for other content."""
+
+
 class AppendedTable:
     """A folder with one subfolder per named delivery. It serves as event log and as topic."""
 
@@ -16,13 +23,20 @@ class AppendedTable:
         self.schema = schema
         self.folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, delivery: str) -> None:
+    def append(self, rows: DataFrame, delivery: str, same_in: Sequence[str] = ()) -> None:
+        """Add a delivery, unless it is there. If so, the rows must equal the stored ones in the `same_in` columns."""
+        if same_in and self.folder.exists(delivery):
+            offered, stored = (side.select(content_digest(*same_in)).first() for side in (rows, self.read(delivery)))
+            if offered != stored:
+                raise DeliveryError(f"{self.folder.path} already has a delivery {delivery}, with other content")
         deliver(rows, self.folder, delivery)
 
-    def read(self) -> DataFrame:
-        if not self.folder.exists():
+    def read(self, delivery: str = "") -> DataFrame:
+        """The rows of one delivery, or of all."""
+        if not self.folder.exists(delivery):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.path)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder.path}/{delivery}")
 
 
 def deliver(rows: DataFrame, folder: Folder, delivery: str) -> None:

@@ -39,14 +39,14 @@ def write_export(rows: DataFrame, folder: str, file_format: str, single_file: bo
     rows.write.save(folder, file_format, mode="overwrite", **options)
 
 
-def read_export(spark: SparkSession, folder: str, file_format: str, schema: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:
     """Read an export with a declared schema. Reading fails at any file or line that doesn't match it."""
     if file_format == "csv":
         # The reader turns an unquoted empty field into nullValue first; no text in a file can equal this one.
         strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
         return spark.read.load(folder, "csv", schema, **_CSV, **strict)
 
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_columns = F.sort_array(F.json_object_keys("value")) == F.lit(sorted(fields.names))
     row = F.when(has_columns, F.from_json("value", fields, {"mode": "FAILFAST"})).otherwise(
         F.raise_error(F.lit(f"A line of {folder} doesn't have exactly the columns {fields.names}"))
@@ -55,7 +55,10 @@ def read_export(spark: SparkSession, folder: str, file_format: str, schema: str)
 
 
 def check_export(spark: SparkSession, folder: str, file_format: str, columns: list[str]) -> None:
-    """Refuse an unfinished export, or one whose first line shows other columns, before any work starts."""
+    """Refuse an unfinished export, or one whose first line shows other columns, before any work starts.
+
+    That only saves time: `read_export` checks every file and every line.
+    """
     if not Folder(spark, folder).exists("_SUCCESS"):
         raise ExportError(f"The export {folder} is missing or unfinished")
     line = spark.read.text(folder).where("_metadata.file_block_start = 0").first()

@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that the session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ class Folder:
         return self._fs.makeQualified(self._at("")).toString()
 
     def uri(self) -> str:
-        """The absolute, percent-encoded URI, for libraries other than Hadoop's."""
-        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+        """The absolute, percent-encoded URI, as PyArrow takes it."""
+        return re.sub(r"^s3a:", "s3:", self._fs.makeQualified(self._at("")).toUri().toASCIIString())
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -74,13 +75,10 @@ class Folder:
         self._fs.delete(self._at(name), True)
 
 
-def listed_uris(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file behind a scan, from the listing that Spark holds anyway, without leaving the JVM."""
-    spark = scan.sparkSession
-    jvm = spark._jvm
-    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
-    dataset = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(dataset.toDF(), spark).toDF("uri")
+def listing_totals(scan: DataFrame) -> tuple[int, int]:
+    """The bytes behind a scan and the number of empty files that it skips, from the listing that Spark holds anyway."""
+    read = scan._jdf.queryExecution().sparkPlan().collectLeaves().head().selectedPartitions()
+    return read.totalFileSize(), len(scan._jdf.inputFiles()) - read.totalNumberOfFiles()
 
 
 def draft_name() -> str:

@@ -1,12 +1,13 @@
 """A landing folder of `message_<tag>.json` files, seen as rows of `(file_name, modified_at, content)`."""
 
 import re
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.sources.files import Folder, listed_uris
+from tickerlake.operators.selection import union_all
+from tickerlake.sources.files import Folder, listing_totals
 
 # Tasks get equally many files, in order of size, so they are kept small enough to even out.
 _BYTES_PER_TASK = 16 << 20
@@ -16,21 +17,29 @@ _TASKS_PER_CORE = 4
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of the folder. Those named like a message are read, each whole, by the executors.
 
-    Strays are not opened and a scan skips empty files, so both come from the listing, with null content.
+    Spark lists the folder once. Strays are not opened, so they have null content, as do empty files.
     """
-    messages = spark.read.load(folder, "binaryFile", pathGlobFilter="message_*.json").selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
-        "string(content) AS content",
-    )
+    scan = spark.read.load(folder, "binaryFile")
+    size, empty_files = listing_totals(scan)
+    name, is_message = "substring_index(path, '/', -1) AS file_name", "_metadata.file_name LIKE 'message_%.json'"
+    messages = scan.where(is_message).selectExpr(name, "modificationTime AS modified_at", "string(content) AS content")
     # Left alone, Spark gives a task only 32 files, however small they are.
     fewest_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    messages = messages.coalesce(max(fewest_tasks, Folder(spark, folder).size() // _BYTES_PER_TASK))
+    messages = messages.coalesce(max(fewest_tasks, size // _BYTES_PER_TASK))
+    strays = scan.where(f"NOT {is_message}").selectExpr(name)
+    return union_all([messages, strays, *([_empty_files(spark, folder)] if empty_files else [])])
 
-    listed = listed_uris(spark.read.load(folder, "binaryFile")).selectExpr(
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
-    )
-    return messages.unionByName(listed.join(messages, "file_name", "left_anti"), allowMissingColumns=True)
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """No scan shows a file without bytes, so a task looks for their names."""
+    uri = Folder(spark, folder).uri()
+
+    def find(_):
+        filesystem, root = FileSystem.from_uri(uri)
+        names = [entry.base_name for entry in filesystem.get_file_info(FileSelector(root)) if entry.size == 0]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(find, "file_name string").where("file_name NOT RLIKE '^[._]'")
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:
@@ -39,7 +48,9 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
     Characters that would lead out of the folder or hide the file are percent-encoded. A retried task writes
     the same bytes again.
     """
-    uri = quote(re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, folder).create()), safe="/:@")
+    target = Folder(files.sparkSession, folder)
+    target.create()
+    uri = target.uri()
 
     def write_files(batches):
         filesystem, root = FileSystem.from_uri(uri)

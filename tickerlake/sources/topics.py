@@ -1,29 +1,38 @@
 """The topic between producer and consumer: Kafka, or a folder that stands in for it.
 
-Both carry rows of `(msg_offset, msg_time, msg_value)`.
+All kinds give their readers rows of `(msg_offset, msg_time, msg_value)`, in which a later run has higher offsets.
 """
 
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.model.feeds import FEEDS
 from tickerlake.sources.appended import AppendedTable
 from tickerlake.sources.captures import SCHEMAS, stream_parquet
-from tickerlake.workspace import cached
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
 _CHUNK_BITS = 36
 _FEED_BITS = 3
 _PARTITION_BITS = 12
+LAST_RUN = 2 ** (63 - _FEED_BITS - _CHUNK_BITS) - 1
+
+_ORDER_HEADER = "order"
+_KAFKA_ROW = "topic string, key binary, value binary, headers array<struct<key:string,value:binary>>"
 
 
 class Topic(Protocol):
+    # Into how many ranges of symbols a feed is split; a message holds symbols of one only.
+    shards: int
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Send `(run, feed, chunk, msg_time, msg_value)` rows, the feeds in their fixed order."""
+        """Send `(run, feed, shard, chunk, msg_time, msg_value)` rows, the feeds in their fixed order.
+
+        Repeating a delivery adds nothing. Using its name for other messages raises a `DeliveryError`.
+        """
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as a stream."""
@@ -31,18 +40,16 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A delivery appears whole, and only once under its name."""
+    """A totally ordered topic, kept as Parquet files. A delivery appears whole."""
 
     path: str
     files_per_batch: int | None = 1000
+    shards: int = 1
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        # Offsets may have gaps, so run, feed and chunk give the order without a global sort.
-        feed_number = F.array_position(F.lit(list(FEEDS)), F.col("feed"))
-        slot = F.shiftleft(F.col("run").cast("bigint"), _FEED_BITS) + feed_number
-        offset = F.shiftleft(slot, _CHUNK_BITS) + F.col("chunk")
-        rows = messages.select(offset.alias("msg_offset"), "msg_time", "msg_value")
-        self._table(messages.sparkSession).append(rows.sortWithinPartitions("msg_offset"), delivery)
+        rows = messages.select(_send_order().alias("msg_offset"), "msg_time", "msg_value")
+        ordered = rows.sortWithinPartitions("msg_offset")
+        self._table(messages.sparkSession).append(ordered, delivery, same_in=["msg_offset", "msg_value"])
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
@@ -55,26 +62,64 @@ class FolderTopic:
         return AppendedTable(spark, self.path, MESSAGE_SCHEMA)
 
 
+@dataclass(frozen=True)
+class PartitionedFolderTopic:
+    """A keyed, partitioned topic, kept as the rows that Spark's Kafka source gives. Offsets have gaps."""
+
+    path: str
+    name: str
+    partitions: int = 8
+    shards: int = 8
+
+    _SCHEMA = f"{_KAFKA_ROW}, `partition` int, `offset` bigint, `timestamp` timestamp"
+
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        place = {"partition": (F.crc32("key") % self.partitions).cast("int"), "offset": _order_header()}
+        rows = to_kafka_rows(messages, self.name).withColumns(place | {"timestamp": F.current_timestamp()})
+        AppendedTable(messages.sparkSession, self.path, self._SCHEMA).append(rows, delivery, ["offset", "value"])
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_rows(stream_parquet(spark, self.path, self._SCHEMA))
+
+    def kafka_rows(self, spark: SparkSession) -> DataFrame:
+        """Everything published so far, not yet decoded."""
+        return AppendedTable(spark, self.path, self._SCHEMA).read()
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. A retried task can send a message again."""
+    """A Kafka topic; needs Spark's Kafka connector. Never change `shards` once the topic is in use.
+
+    Publishing needs an `outbox` folder, which records each delivery and the feeds of it that were sent. A feed that
+    was stopped halfway is sent again, with the same offsets, so consumers take it as a redelivery.
+    """
 
     servers: str
     name: str
     messages_per_batch: int = 10_000
+    outbox: str | None = None
+    shards: int = 256
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        with cached(messages):
-            for feed in FEEDS:
-                rows = to_kafka_rows(messages.where(F.col("feed") == feed))
-                rows.write.save(format="kafka", mode="append", **options)
+        if self.outbox is None:
+            raise ValueError("Publishing to Kafka needs an outbox folder")
+        outbox = AppendedTable(messages.sparkSession, self.outbox, messages.schema.toDDL())
+        outbox.append(messages, delivery, same_in=["run", "msg_value"])
+        for feed in FEEDS:
+            if not outbox.folder.exists(receipt := f"{delivery}/_sent-{feed}"):
+                waiting = outbox.read(delivery).where(F.col("feed") == feed)
+                self.send(to_kafka_rows(waiting.repartition("shard").sortWithinPartitions("run", "chunk"), self.name))
+                outbox.folder.create_text(receipt, "")
+
+    def send(self, rows: DataFrame) -> None:
+        rows.write.save(format="kafka", mode="append", **{"kafka.bootstrap.servers": self.servers})
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": True,
             "maxOffsetsPerTrigger": self.messages_per_batch,
             # Many tasks share the offset range of one topic partition.
             "minPartitions": spark.sparkContext.defaultParallelism,
@@ -82,15 +127,39 @@ class KafkaTopic:
         return from_kafka_rows(spark.readStream.load(format="kafka", **options))
 
 
-def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Key messages by feed. A symbol moves between chunks, so only that keeps its records in order."""
-    return messages.selectExpr("binary(feed) AS key", "msg_value AS value")
+def to_kafka_rows(messages: DataFrame, topic: str) -> DataFrame:
+    """Key messages by feed and shard, which spreads a feed over the partitions and keeps each symbol in one.
 
-
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Fold partition and offset into one unique number that keeps the order within each partition."""
-    return rows.selectExpr(
-        f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS msg_offset",
-        "`timestamp` AS msg_time",
-        "value AS msg_value",
+    A tag can move between partitions, whose offsets don't compare, so a header tells the order of sending.
+    """
+    header = F.struct(F.lit(_ORDER_HEADER).alias("key"), _send_order().cast("string").cast("binary").alias("value"))
+    return messages.select(
+        F.lit(topic).alias("topic"),
+        F.concat_ws("-", "feed", "shard").cast("binary").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.array(header).alias("headers"),
     )
+
+
+def from_kafka_rows(rows: DataFrame, *further: Column | str) -> DataFrame:
+    """Messages in their order of sending; those of other producers in an order that holds within each partition."""
+    offset = F.coalesce(_order_header(), F.shiftleft("offset", _PARTITION_BITS) + F.col("partition"))
+    named = F.col("timestamp").alias("msg_time"), F.col("value").alias("msg_value")
+    return rows.select(offset.alias("msg_offset"), *named, *further)
+
+
+def run_of(offset: Column) -> Column:
+    """The run that published the message with this `msg_offset`."""
+    return F.shiftright(offset, _FEED_BITS + _CHUNK_BITS).cast("int")
+
+
+def _send_order() -> Column:
+    """Offsets may have gaps, so run, feed and chunk give the order without a global sort."""
+    run = F.when(F.abs("run") <= LAST_RUN, F.col("run")).otherwise(F.raise_error(f"Runs go up to {LAST_RUN}"))
+    slot = F.shiftleft(run.cast("bigint"), _FEED_BITS) + F.array_position(F.lit(list(FEEDS)), F.col("feed"))
+    return F.shiftleft(slot, _CHUNK_BITS) + F.col("chunk")
+
+
+def _order_header() -> Column:
+    header = F.get(F.filter("headers", lambda header: header["key"] == _ORDER_HEADER), 0)
+    return header["value"].cast("string").try_cast("bigint")

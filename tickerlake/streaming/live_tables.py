@@ -9,7 +9,8 @@ from tickerlake.functions.clock import epoch_timestamp
 from tickerlake.functions.values import numeric, whole_number
 from tickerlake.model.feeds import LISTING, PRICE, QUOTE_VALUES
 from tickerlake.model.tables import DIM_DATE, FEED_TABLES, Table
-from tickerlake.operators.envelopes import WITH_RECORDS, may_belong_to, open_messages, unpack, unusable_records
+from tickerlake.operators.decoding import with_computed_once
+from tickerlake.operators.envelopes import may_belong_to, open_messages, unpack, unusable_records
 from tickerlake.operators.selection import keep_last, only_watched, watched_symbols
 from tickerlake.plans.star import BUILDERS, Tables, dim_date
 from tickerlake.plans.star_reports import watchlist_summary
@@ -43,7 +44,7 @@ class LiveWarehouse(WatchlistJob):
         self.offsets = self.stored_table("record_offsets", "feed string, symbol string, applied bigint", bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        opened = open_messages(stream, WITH_RECORDS)
+        opened = open_messages(stream)
         return opened.withColumn("msg_value", F.expr("IF(reason IS NULL, NULL, msg_value)"))
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
@@ -91,9 +92,10 @@ class QuoteBoard(WatchlistJob):
         self.board = self.stored_table("board", schema, self.layout.by_symbol())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        opened = open_messages(stream.where(may_belong_to(PRICE)), "map<string,struct<metrics:map<string,string>>>")
-        records = unpack(opened.where(F.col("feed") == PRICE), "msg_offset").where("size(record.metrics) > 0")
-        fields = F.col("record.metrics")
+        opened = open_messages(stream.where(may_belong_to(PRICE))).where(F.col("feed") == PRICE)
+        metrics = F.try_variant_get("record", "$.metrics", "map<string,string>").alias("metrics")
+        records = with_computed_once(unpack(opened, "msg_offset"), metrics).where("size(metrics) > 0")
+        fields = F.col("metrics")
         quotes = records.select(
             "symbol",
             "msg_offset",

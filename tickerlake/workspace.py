@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -42,10 +42,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored_copy(rows: DataFrame) -> DataFrame:
+def stored_copy(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpointed`, as a Parquet table: compressed, prunable, and of a size that the optimizer knows."""
     folder = new_folder(rows.sparkSession, "copy")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
