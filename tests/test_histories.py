@@ -35,9 +35,9 @@ def quote(seq, day, **fields):
 )
 def test_increments_may_come_in_any_order_and_twice(spark, awkward_data, tmp_path, history_type, name, sql):
     polls = awkward_tables()[name]
-    for attempt, third in enumerate([2, 0, 1, 2]):
+    for third in [2, 0, 1, 2]:
         history = history_type(spark, str(tmp_path), LAYOUT)
-        history.apply(frame(spark, name, polls[third::3]), f"load-{attempt}")
+        history.apply(frame(spark, name, polls[third::3]))
     assert_matches_sql(history.read(), sql, awkward_data)
 
 
@@ -78,6 +78,23 @@ def test_a_grown_quarter_is_applied_again_and_other_partitions_are_not_rewritten
     assert read_quarantine(spark, history.quarantine, "polls").select("seq", "reason").collect() == [(3, "no_time")]
 
 
+def test_an_increment_that_differs_only_inside_is_applied_and_a_reject_is_kept_once(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path), LAYOUT)
+    for seq in (1, 5):
+        polls = [quote(seq, "2024-01-05", symbol=f"S{seq}"), quote(9, "2024-01-05"), *[quote(3, "2024-01-05", t=0)] * 2]
+        history.catch_up(frame(spark, "quote_polls", polls))
+    assert sorted(row.seq for row in history.read().collect()) == [1, 5, 9]
+    assert read_quarantine(spark, history.quarantine, "polls").select("seq").collect() == [(3,)]
+
+
+def test_only_the_changed_days_of_a_quarter_are_applied_again(spark, tmp_path):
+    history, polls = PriceHistory(spark, str(tmp_path), LAYOUT), [quote(1, "2024-01-05"), quote(2, "2024-02-05")]
+    history.catch_up(frame(spark, "quote_polls", polls[:1]))
+    january = set(history.read().inputFiles())
+    history.catch_up(frame(spark, "quote_polls", polls))
+    assert january < set(history.read().inputFiles())
+
+
 def test_articles_without_an_id_are_quarantined(spark, tmp_path):
     poll = {"seq": 1, "symbol": "AAA", "fetched_at": instant(0), "articles": [{"id": 1}, None, {"headline": "x"}]}
     archive = NewsArchive(spark, str(tmp_path), LAYOUT)
@@ -118,3 +135,5 @@ def test_a_writer_removes_only_its_own_outdated_files(spark, tmp_path, monkeypat
         table.upsert(spark.range(1), DataFrame.distinct)
     assert sorted(numbers_table(spark, tmp_path).read().collect()) == [(0,), (1,)]
     assert earlier < set(tmp_path.glob("data/*")) and len(list(tmp_path.glob("data/*"))) == 4
+    outdated = table.outdated_folders()
+    assert str(*earlier) in outdated and not any(old in file for old in outdated for file in table.read().inputFiles())

@@ -5,18 +5,22 @@ increments may come in any order, and twice.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import article_copies, dated_points, metric_lists
 from tickerlake.functions.clock import epoch_day, is_known_time, utc_day
+from tickerlake.functions.hashing import content_digest
 from tickerlake.model.feeds import QUOTE_VALUES
 from tickerlake.operators.decoding import with_computed_once
 from tickerlake.operators.selection import keep_last
 from tickerlake.sources.captures import read_capture
-from tickerlake.sources.quarantine import set_aside
+from tickerlake.sources.quarantine import set_aside_once
 from tickerlake.sources.stored import Layout, StoredTable
 from tickerlake.workspace import new_folder, run_together
 
@@ -27,6 +31,7 @@ class History(ABC):
     schema: str
     # The key, where it doesn't decide a row's partition.
     find_by: tuple[str, ...] = ()
+    reject_key: tuple[str, ...] = ("seq",)
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()):
         self.table = StoredTable(spark, f"{folder}/table", self.schema, layout, self.partition(layout))
@@ -51,30 +56,32 @@ class History(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def apply(self, polls: DataFrame, increment: str) -> None:
-        """Upsert one named increment, wholly or not at all. A name that was applied before is skipped."""
-        if increment in self.table.notes:
-            return
+    def apply(self, polls: DataFrame, notes: Mapping[str, object] | None = None) -> None:
+        """Upsert one increment, wholly or not at all, and record `notes` with it."""
         changes = self.changes(polls)
         preparations = [partial(self.table.parts_of, changes, self.find_by)]
         if (rejects := self.rejects(polls)) is not None:
-            preparations.append(partial(set_aside, rejects, self.quarantine, "polls", increment))
+            preparations.append(partial(set_aside_once, rejects, self.quarantine, "polls", self.reject_key))
         parts, *_ = run_together(polls.sparkSession, preparations)
-        self.table.upsert(changes, self.merge, {increment: "applied"}, parts)
+        self.table.upsert(changes, self.merge, notes, parts)
 
     def catch_up(self, polls: DataFrame) -> None:
         """Apply the polls in one increment per UTC quarter of `fetched_at`, resuming where a run stopped.
 
-        An increment is named after its content too, so a quarter that has grown since is applied again.
+        Each commit records a digest of every day's polls. Only days with another digest are applied again.
         """
-        quarters = polls.groupBy(F.trunc(utc_day("fetched_at"), "quarter").cast("string").alias("start")).agg(
-            F.expr("concat(count(*), '-rows-to-', max(seq)) AS content"),
-            F.expr("unix_micros(min(fetched_at)) AS earliest"),
-            F.expr("unix_micros(max(fetched_at)) AS latest"),
+        day = utc_day("fetched_at")
+        days = polls.groupBy(F.trunc(day, "quarter").cast("string"), day.cast("string")).agg(
+            content_digest("seq"), F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))
         )
-        for start, content, earliest, latest in sorted(quarters.collect()):
-            within = f"fetched_at BETWEEN timestamp_micros({earliest}L) AND timestamp_micros({latest}L)"
-            self.apply(polls.where(within), f"{start}-{content}")
+        days = sorted(days.toDF("quarter", "day", "digest", "earliest", "latest").collect())
+        for quarter, its_days in groupby(days, attrgetter("quarter")):
+            applied = self.table.notes.get(quarter, {})
+            if new := [row for row in its_days if applied.get(row.day) != row.digest]:
+                first, last = (F.timestamp_micros(F.lit(moment)) for moment in (new[0].earliest, new[-1].latest))
+                digests = {row.day: row.digest for row in new}
+                is_new = F.col("fetched_at").between(first, last) & day.cast("string").isin(*digests)
+                self.apply(polls.where(is_new), {quarter: applied | digests})
 
 
 class PriceHistory(History):
@@ -106,6 +113,7 @@ class NewsArchive(History):
         "first_fetched timestamp, last_fetched timestamp, least_headline string, greatest_headline string"
     )
     find_by = ("symbol", "id")
+    reject_key = ("seq", "position")
 
     def partition(self, layout: Layout) -> Column:
         return layout.by_period(utc_day("first_fetched"))

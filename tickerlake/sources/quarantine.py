@@ -1,10 +1,11 @@
 """Where jobs set aside the input that they can't use, so that nothing disappears unseen. It only ever grows."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.sources.appended import deliver
+from tickerlake.sources.appended import AppendedTable, deliver
 from tickerlake.sources.files import Folder
 
 
@@ -22,6 +23,12 @@ def set_aside(rejects: DataFrame, quarantine: str, kind: str, delivery: str | No
     return spark.read.schema(rejects.schema).parquet(f"{folder.path}/{delivery}")
 
 
+def set_aside_once(rejects: DataFrame, quarantine: str, kind: str, key: Sequence[str]) -> None:
+    """`set_aside` one row for each value of `key` that the quarantine doesn't hold yet."""
+    known = AppendedTable(rejects.sparkSession, f"{quarantine}/{kind}", rejects.select(*key).schema.toDDL()).read()
+    set_aside(rejects.dropDuplicates(list(key)).join(known, list(key), "left_anti"), quarantine, kind)
+
+
 def read_quarantine(spark: SparkSession, quarantine: str, kind: str) -> DataFrame:
     """The rejects of one kind, each with the name of its `delivery`."""
     rejects = spark.read.option("recursiveFileLookup", True).parquet(f"{quarantine}/{kind}")

@@ -74,6 +74,18 @@ class StoredTable:
         """What writers have recorded along with their commits, such as the increments applied."""
         return self._commit["notes"]
 
+    @property
+    def parts(self) -> set[str]:
+        return set(self._commit["parts"])
+
+    def outdated_folders(self) -> list[str]:
+        """The paths of data that none of the recent commits names, and that the table's owner may delete."""
+        commits = [json.loads(self._commits.read_text(name)) for name in self._commits.names()[-KEPT_COMMITS:]]
+        in_use = {place.split("/")[0] for commit in commits for place in commit["parts"].values()}
+        # A folder of a later version may belong to a commit that is under way.
+        finished = [name for name in self._data.names() if int(name.split("-")[0]) <= self._commit["version"]]
+        return [f"{self._data.path}/{name}" for name in finished if name not in in_use]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The committed rows: of the whole table, or of some partitions."""
         current = self._commit["parts"]
