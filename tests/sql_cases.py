@@ -11,6 +11,8 @@ from tickerlake.analytics import (
     network_sql,
     news,
     news_sql,
+    portfolios,
+    portfolios_sql,
     prices,
     prices_sql,
     quality,
@@ -24,6 +26,8 @@ from tickerlake.plans import (
     landing_audit_sql,
     poll_exports,
     poll_exports_sql,
+    price_repair,
+    price_repair_sql,
     producer,
     producer_sql,
     profile_history,
@@ -74,6 +78,8 @@ SQL_OF = {
     news.weekly_news_volume_query: news_sql.WEEKLY_VOLUME,
     poll_exports.news_export_round_trip_query: poll_exports_sql.EXPORTED_ARTICLES,
     poll_exports.snapshot_union_by_name_query: poll_exports_sql.WIDE_SNAPSHOT_PROFILE,
+    portfolios.backtest_value_portfolios_query: portfolios_sql.VALUE_PORTFOLIOS,
+    price_repair.repair_price_history_query: price_repair_sql.REPAIRED_PRICES,
     prices.calendar_price_bars_query: prices_sql.CALENDAR_BARS,
     prices.exponential_price_averages_query: prices_sql.EXPONENTIAL_AVERAGES,
     prices.max_drawdown_query: prices_sql.MAX_DRAWDOWN,
