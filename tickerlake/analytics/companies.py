@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import current_profiles
+from tickerlake.operators.lookup import look_up
 from tickerlake.sources.captures import read_capture
 
 _LEVELS = ["currency", "exchange_name", "industry"]
@@ -35,8 +36,8 @@ def listing_changes(listings: DataFrame) -> DataFrame:
         .selectExpr("*", f"lead(fetched_at) {in_order} AS next_fetch", f"row_number() {in_order} = 1 AS is_first")
     )
     sides = (
-        listings.where("symbol IS NOT NULL")
-        .join(fetches, ["exchange_code", "fetched_at"])
+        look_up(listings, fetches, ["exchange_code", "fetched_at"], ["seq"])
+        .where("symbol IS NOT NULL")
         .selectExpr(
             "exchange_code",
             "symbol",

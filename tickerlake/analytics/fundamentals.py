@@ -12,10 +12,11 @@ from tickerlake.analytics.polls import (
     snapshot_number,
 )
 from tickerlake.operators.asof import with_last_poll
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.ranks import median, ranked_values
 from tickerlake.operators.selection import keep_first
 from tickerlake.sources.captures import read_capture
-from tickerlake.workspace import checkpointed
+from tickerlake.workspace import checkpointed, stored_copy
 
 TREND_METRICS = ("netMargin", "roeTTM", "eps")
 PER_SHARE_METRICS = ("eps", "ebitPerShare", "salesPerShare")
@@ -97,9 +98,10 @@ def valuation_ranks(financials: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each profitable company's rank by price/earnings ratio in its industry, cheapest first."""
     ratios = current_financials(financials, snapshot_number("peTTM").alias("pe_ttm")).where("pe_ttm > 0")
     companies = checkpointed(ratios.join(_industries(profiles), "symbol").where("industry IS NOT NULL"))
-    ranked = ranked_values(companies, ["industry"], "pe_ttm")
+    ranked = stored_copy(ranked_values(companies, ["industry"], "pe_ttm"))
     medians = ranked.groupBy("industry").agg(median("pe_ttm").alias("industry_median"))
-    return companies.join(ranked.join(medians, "industry"), ["industry", "pe_ttm"]).selectExpr(
+    places = look_up(ranked, medians, ["industry"], ["pe_ttm"])
+    return look_up(companies, places, ["industry", "pe_ttm"], ["symbol"]).selectExpr(
         "symbol",
         "industry",
         "pe_ttm",

@@ -118,8 +118,11 @@ def exponential_averages(closes: DataFrame) -> DataFrame:
     """
 
     def with_averages(rows: pd.DataFrame) -> pd.DataFrame:
+        # Grouped by the text itself, pandas would merge symbols that differ only after a NUL character.
+        symbol_numbers = (rows["symbol"] != rows["symbol"].shift()).cumsum()
+
         def average(values: pd.Series, span: int):
-            return values.groupby(rows["symbol"], sort=False).ewm(span=span, adjust=False).mean().to_numpy()
+            return values.groupby(symbol_numbers, sort=False).ewm(span=span, adjust=False).mean().to_numpy()
 
         rows = rows.assign(ema_12=average(rows["close"], 12), ema_26=average(rows["close"], 26))
         rows["macd"] = rows["ema_12"] - rows["ema_26"]
