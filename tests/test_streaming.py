@@ -91,6 +91,7 @@ def test_batches_stops_and_redelivery_change_nothing(spark, awkward_data, inbox,
     deliver_third(first)
     job = restart()
     assert_matches_sql(job.result(), sql, awkward_data)
+    assert not Path(job.checkpoint, "state").exists()
 
     if job_type is LiveWarehouse:
         for table in FEED_TABLES:
@@ -129,15 +130,30 @@ def test_a_following_consumer_picks_up_new_messages(spark, inbox, tmp_path):
     assert json.loads(consumer.files().first().content)["AAA"]["metrics"] == {"c": 2}
 
 
-def test_totals_refuse_a_new_checkpoint_instead_of_counting_twice(spark, inbox, tmp_path):
+def test_totals_count_nothing_twice_under_a_new_checkpoint(spark, inbox, tmp_path):
     inbox.deliver("topic_messages", [message(1, envelope("price_1"))])
     FeedCounts(spark, str(tmp_path / "job"), LAYOUT).drain(inbox.stream(spark, "topic_messages"))
     job = FeedCounts(spark, str(tmp_path / "job"), LAYOUT, checkpoint=str(tmp_path / "another"))
-    with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        job.drain(inbox.stream(spark, "topic_messages"))
+    job.drain(inbox.stream(spark, "topic_messages"))
     assert job.result().first().messages == 1
 
 
+@pytest.mark.parametrize(("job_type", "rows"), [(PriceAlerts, 450), (NewArticles, 120)], ids=["alerts", "articles"])
+def test_a_backlog_is_committed_in_ordered_steps(spark, awkward_data, tmp_path, monkeypatch, job_type, rows):
+    def restart():
+        job = job_type(spark, str(tmp_path), layout=LAYOUT)
+        job.drain(*job.input_streams(awkward_data))
+        return job
+
+    monkeypatch.setattr(job_type, "rows_per_step", rows)
+    with stopping_at(job_type, "apply", call=2), pytest.raises(StreamingQueryException, match="Stopped"):
+        restart()
+    assert 0 < job_type(spark, str(tmp_path)).result().count() < len(sql_rows(JOBS[job_type], awkward_data))
+
+    monkeypatch.setattr(job_type, "rows_per_step", 10**6)
+    assert_matches_sql(restart().result(), JOBS[job_type], awkward_data)
+
+
 def test_a_newer_record_removes_rows_even_if_it_is_unusable(spark, inbox, tmp_path):
     job = LiveWarehouse(spark, str(tmp_path / "job"), watchlist(spark, "AAA", "BBB", "CCC"), layout=LAYOUT)
     both = [{"id": 1}, {"id": 2}]

@@ -8,11 +8,13 @@ from tickerlake.functions.clock import DAY_SECONDS, epoch_day, is_known_time
 from tickerlake.operators.totals import Total, with_totals
 from tickerlake.sources.appended import AppendedTable
 from tickerlake.streaming.job import StreamJob
-from tickerlake.streaming.once import with_is_new
 from tickerlake.workspace import cached
 
 BIG_MOVE_PERCENT = 5
 
+# Articles of about the same age have close ids, so the ids in a batch fall in few ranges.
+_IDS_PER_RANGE = 1 << 16
+
 
 def _events(news: DataFrame) -> DataFrame:
     """`symbol`, `id`, `datetime` and UTC `day` of every article copy that has an id and a time."""
@@ -25,7 +27,6 @@ class NewArticles(StreamJob):
 
     inputs = ("news_polls",)
     needs_order = True
-    output_mode = "update"
 
     def open_tables(self) -> None:
         self.articles = AppendedTable(
@@ -34,14 +35,16 @@ class NewArticles(StreamJob):
             "symbol string, id bigint, first_seq bigint, first_seen timestamp, headline string, source string, "
             "delay_seconds bigint",
         )
+        id_range = F.expr(f"pmod(id div {_IDS_PER_RANGE}, {self.layout.buckets})")
+        self.seen = self.stored_table("seen", "symbol string, id bigint", id_range)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        copies = article_copies(stream, "id", "headline", "source", "datetime").where("id IS NOT NULL")
-        first_copy = F.expr("min(struct(seq, position, fetched_at, headline, source, datetime)) AS copy")
-        return with_is_new(copies, ["symbol", "id"], first_copy)
+        return article_copies(stream, "id", "headline", "source", "datetime").where("id IS NOT NULL")
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        new = batch.where("is_new").selectExpr(
+        first_copy = F.expr("min(struct(seq, position, fetched_at, headline, source, datetime)) AS copy")
+        firsts = batch.groupBy("symbol", "id").agg(first_copy)
+        new = firsts.join(self.seen.read(self.seen.parts_of(batch)), ["symbol", "id"], "left_anti").selectExpr(
             "symbol",
             "id",
             "copy.seq AS first_seq",
@@ -50,7 +53,9 @@ class NewArticles(StreamJob):
             "copy.source",
             "IF(copy.datetime > 0, try_subtract(unix_seconds(copy.fetched_at), copy.datetime), NULL) AS delay_seconds",
         )
+        # Articles go first: once their keys are known, a repeated batch could no longer find them.
         self.articles.append(new, delivery)
+        self.seen.upsert(self.articles.read(delivery).select("symbol", "id"), DataFrame.distinct)
 
     def result(self) -> DataFrame:
         return self.articles.read()

@@ -71,14 +71,12 @@ class FeedCounts(TallyJob):
     inputs = ("topic_messages",)
 
     def open_tables(self) -> None:
-        self.table = self.stored_table(
-            "counts",
-            "feed string, hour_start timestamp, messages bigint, records bigint, value_bytes bigint, "
-            "last_offset bigint",
-            self.layout.by_period(utc_day("hour_start")),
-        )
+        period = self.layout.by_period(utc_day("hour_start"))
+        key, sizes = "feed string, hour_start timestamp", "records bigint, value_bytes bigint"
+        self.seen = self.stored_table("seen", f"msg_offset bigint, {key}, {sizes}", period)
+        self.table = self.stored_table("counts", f"{key}, messages bigint, {sizes}, last_offset bigint", period)
 
-    def measure(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return open_messages(stream).select(
             "msg_offset",
             F.expr("coalesce(feed, 'rejected') AS feed"),
@@ -87,12 +85,12 @@ class FeedCounts(TallyJob):
             F.expr("coalesce(octet_length(msg_value), 0L) AS value_bytes"),
         )
 
-    def as_totals(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("* EXCEPT (msg_offset, is_new)", "1L AS messages", "msg_offset AS last_offset")
-
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("messages", "records", "value_bytes")]
-        return totals.groupBy("feed", "hour_start").agg(*sums, F.max("last_offset").alias("last_offset"))
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("feed", "hour_start").agg(
+            F.count("*").alias("messages"),
+            *[F.sum(name).alias(name) for name in ("records", "value_bytes")],
+            F.max("msg_offset").alias("last_offset"),
+        )
 
 
 def land_topic_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """What all streaming jobs share: a checkpoint, two ways to run, and batches that are safe to repeat."""
 
+import json
+import math
 from abc import ABC, abstractmethod
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlake.session import briefly_set
 from tickerlake.sources.captures import stream_capture
+from tickerlake.sources.files import Folder, draft_name
 from tickerlake.sources.stored import Layout, StoredTable
 from tickerlake.workspace import cached, new_folder
 
 FILES_PER_BATCH = 1000
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_PARTITIONS_PER_BUCKET = 4
 _FILES_PER_BUCKET = 4
 
 
@@ -24,13 +24,17 @@ class StreamJob(ABC):
 
     The checkpoint lives in that folder too, unless another is given, so a new job on the same folder carries on
     where the last one stopped. Spark then offers the unfinished batch again; `apply` must tolerate that.
+
+    Rows count however late they come, so what a job remembers could never leave Spark's state store. It goes to
+    partitioned tables instead, of which a batch reads only the partitions that it touches.
     """
 
     # The tables whose streams `prepare` takes.
     inputs: tuple[str, ...]
     # Whether every batch must follow the ones before it in `seq`. Within a batch, order never matters.
     needs_order = False
-    output_mode = "append"
+    # Such a job takes all waiting files, and works them off in ranges of `seq` with about this many rows each.
+    rows_per_step = 200_000_000
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout(), checkpoint: str | None = None):
         self.spark = spark
@@ -61,7 +65,7 @@ class StreamJob(ABC):
         """Open the tables that the job maintains."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, with any stateful operators."""
+        """The streaming part of the plan."""
         return stream
 
     @abstractmethod
@@ -80,32 +84,37 @@ class StreamJob(ABC):
         """Keep running in the background until the returned query is stopped."""
         return self._start(streams, processingTime=every)
 
-    @property
-    def query_id(self) -> str:
-        """Within `apply`, the identity of the checkpoint. Batch numbers alone start again with a new one."""
-        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-
     def stored_table(self, name: str, schema: str, part: Column) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, self.layout, part)
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with briefly_set(self.spark, self._state_settings()):
-            return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._run_batch).start()
-
-    def _state_settings(self) -> dict[str, object]:
-        """State outgrows the heap, so it goes to RocksDB unless the session names another store. Each of its
-        partitions writes a file per batch, so a small layout gets few.
-        """
-        enough = max(self.spark.sparkContext.defaultParallelism, _STATE_PARTITIONS_PER_BUCKET * self.layout.buckets)
-        return {
-            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-            _PARTITIONS: min(int(self.spark.conf.get(_PARTITIONS)), enough),
-        }
+        writer = self.prepare(*streams).writeStream.trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._run_batch).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Rebuilding the rows drops the sort order that a stateful batch claims, which Spark 4.1 fails to cache.
-        with cached(batch.selectExpr("inline(array(struct(*)))")) as rows:
-            self.apply(rows, f"batch-{batch_id:08d}-{self.query_id}")
+        # Batch numbers alone would start again with a new checkpoint.
+        delivery = f"batch-{batch_id:08d}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if self.needs_order:
+            self._apply_in_steps(batch, delivery)
+        else:
+            with cached(batch):
+                self.apply(batch, delivery)
+
+    def _apply_in_steps(self, batch: DataFrame, delivery: str) -> None:
+        """The ends of the steps are recorded before the first, so a batch that is offered again has the same ones."""
+        steps, copy = Folder(self.spark, f"{self.folder}/steps"), draft_name()
+        try:
+            batch.write.parquet(f"{steps.path}/{copy}/rows")
+            backlog = self.spark.read.schema(batch.schema).parquet(f"{steps.path}/{copy}/rows")
+            if not steps.exists(delivery):
+                steps.create_text(delivery, json.dumps(self._step_ends(backlog)))
+            for step, (after, until) in enumerate(pairwise([None, *json.loads(steps.read_text(delivery)), None])):
+                rows = backlog if after is None else backlog.where(F.col("seq") > after)
+                self.apply(rows if until is None else rows.where(F.col("seq") <= until), f"{delivery}-{step:06d}")
+        finally:
+            steps.remove(copy)
+
+    def _step_ends(self, backlog: DataFrame) -> list[int]:
+        count = math.ceil(backlog.count() / self.rows_per_step)
+        shares = [step / count for step in range(1, count)]
+        return sorted(set(backlog.select(F.percentile_approx("seq", shares, 10 * count)).first()[0])) if shares else []

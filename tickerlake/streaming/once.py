@@ -1,58 +1,31 @@
 """Taking each row of a stream once, however late and however often it comes again."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickerlake.sources.stored import StoredTable
 from tickerlake.streaming.job import StreamJob
 
 
-def with_is_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """In update mode: the keys of each batch with their `aggregates`, and whether the key `is_new` in that batch.
-
-    `dropDuplicates` would send all copies of a key to one task, and keep an arbitrary one. An aggregation merges
-    them in the map tasks. It remembers the first and last batch that saw the key, by the batch's own time.
-    There is no watermark, which would drop late rows, so the state holds every key for good.
-    """
-    timed = stream.withColumn("_batch", F.current_timestamp())
-    return timed.groupBy(*keys).agg(F.expr("min(_batch) = max(_batch) AS is_new"), *aggregates)
-
-
 class TallyJob(StreamJob):
-    """Adds every distinct input row to a stored table of totals, exactly once.
+    """Keeps totals of the distinct rows that `prepare` gives.
 
-    Adding can't be repeated safely, so each commit records its batch, and a batch that is offered again is skipped.
+    Those rows are stored in `seen`, partitioned like the totals in `table`. The partitions that a batch touches are
+    added up afresh, so repeating a batch changes nothing, even under a new checkpoint.
     """
 
-    output_mode = "update"
+    seen: StoredTable
     table: StoredTable
 
     @abstractmethod
-    def measure(self, stream: DataFrame) -> DataFrame:
-        """The few columns that identify a row and that the totals need."""
-
-    @abstractmethod
-    def as_totals(self, rows: DataFrame) -> DataFrame:
-        """Each measured row as a total of its own, in the stored schema."""
-
-    @abstractmethod
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        """One row per key from any mix of stored and new totals."""
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = self.measure(stream)
-        return with_is_new(rows, rows.columns)
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        """The totals of distinct prepared rows, in the stored schema."""
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        notes = self.table.notes
-        if notes.get("query", self.query_id) != self.query_id:
-            raise RuntimeError(f"{self.folder} was filled from another checkpoint; going on would count rows twice")
-        if notes.get("delivery") != delivery:
-            new = self.as_totals(batch.where("is_new"))
-            self.table.upsert(new, self.add_up, {"query": self.query_id, "delivery": delivery})
+        self.seen.upsert(batch, DataFrame.distinct)
+        parts = self.seen.parts_of(batch)
+        self.table.overwrite(parts, self.add_up(self.seen.read(parts)))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -21,40 +21,26 @@ class HourlyBars(TallyJob):
     inputs = ("quote_polls",)
 
     def open_tables(self) -> None:
+        period = self.layout.by_period(utc_day("hour_start"))
+        key = "symbol string, hour_start timestamp"
+        self.seen = self.stored_table("seen", f"{key}, seq bigint, t bigint, c double", period)
         self.table = self.stored_table(
-            "bars",
-            "symbol string, hour_start timestamp, open double, high double, low double, close double, quotes bigint, "
-            "open_order decimal(38,0), close_order decimal(38,0)",
-            self.layout.by_period(utc_day("hour_start")),
+            "bars", f"{key}, open double, high double, low double, close double, quotes bigint", period
         )
 
-    def measure(self, stream: DataFrame) -> DataFrame:
-        return priced_quotes(stream.select("seq", "symbol", "t", "c"))
-
-    def as_totals(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hour_start", hour_start(F.col("t"))).selectExpr(
-            "symbol",
-            "hour_start",
-            *[f"c AS {name}" for name in ("open", "high", "low", "close")],
-            "1L AS quotes",
-            f"CAST({pair_order('t', 'seq')} AS decimal(38,0)) AS open_order",
-            "open_order AS close_order",
-        )
-
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy("symbol", "hour_start").agg(
-            F.min_by("open", "open_order").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "close_order").alias("close"),
-            F.sum("quotes").alias("quotes"),
-            F.min("open_order").alias("open_order"),
-            F.max("close_order").alias("close_order"),
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced_quotes(stream).select("symbol", hour_start(F.col("t")).alias("hour_start"), "seq", "t", "c")
+
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        order = F.expr(pair_order("t", "seq"))
+        return rows.withColumn("order", order).groupBy("symbol", "hour_start").agg(
+            F.min_by("c", "order").alias("open"),
+            F.max("c").alias("high"),
+            F.min("c").alias("low"),
+            F.max_by("c", "order").alias("close"),
+            F.count("*").alias("quotes"),
         )
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("open_order", "close_order")
-
 
 class PriceAlerts(StreamJob):
     """An alert for every jump of more than 5% between accepted quotes.
