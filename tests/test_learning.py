@@ -3,6 +3,7 @@
 import datetime
 import statistics
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -239,3 +240,25 @@ def test_planted_themes_are_found_and_company_names_are_not_themes(spark):
         (None, frozenset(merger.split())): 0.5,
         (None, frozenset()): 0.5,
     }
+
+
+def test_themes_survive_unrelated_company_names_and_a_large_vocabulary(spark):
+    filler = " ".join(map("".join, product("bcdfghjklmnpqrstvw", repeat=3)))
+    texts = [f"merger bid {word}" for word in ("takeover approved", "approved takeover")] + [filler] * 3
+    news = {f"S{at}": {"articles": [{"id": at, "datetime": 1, "headline": text}]} for at, text in enumerate(texts)}
+    profiles = polls(spark, "profile_polls", {"OTHER": {"company_name": "Merger Bid Inc"}})
+    rows = themes.topics_by_industry(polls(spark, "news_polls", news), profiles, topics=2).collect()
+    assert (2, {"merger", "bid", "takeover", "approved"}) in [(row.articles, set(row.terms.split())) for row in rows]
+
+
+def test_articles_without_any_word_still_count(spark):
+    news = polls(spark, "news_polls", {"AAA": {"articles": [{"id": 1, "datetime": 1, "headline": "The"}]}})
+    rows = themes.topics_by_industry(news, polls(spark, "profile_polls", {})).collect()
+    assert [row[2:] for row in rows] == [(None, None, 1, 1.0)]
+
+
+def test_no_theme_of_the_captured_news_is_named_after_a_company(spark, large_data):
+    first_words = "SELECT split_part(lower(company_name), ' ', 1) FROM profile_polls"
+    companies = {name for (name,) in sql_rows(first_words, large_data)}
+    names = {row.terms for row in themes.news_topics_by_industry_query(spark, large_data).collect()} - {None}
+    assert len(names) == 12 and not companies & {word for name in names for word in name.split()}

@@ -1,6 +1,7 @@
 """How symbols move together: common risk factors, and pairs that are almost the same series."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -111,13 +112,17 @@ def _signature(bands: int, band_bits: int):
     """A function from a vector to its sketch, and to one bucket number per band."""
 
     @F.pandas_udf("sketch array<bigint>, buckets array<bigint>")
-    def signature(vectors: pd.Series) -> pd.DataFrame:
-        matrix = np.stack(vectors.to_numpy())
-        planes = np.random.default_rng(_SEED).standard_normal((matrix.shape[1], _SKETCH_BITS + bands * band_bits))
-        bits = matrix @ planes > 0
-        sketches = np.packbits(bits[:, :_SKETCH_BITS], axis=1).view(np.int64)
-        patterns = bits[:, _SKETCH_BITS:].reshape(-1, bands, band_bits) @ (1 << np.arange(band_bits))
-        return pd.DataFrame({"sketch": list(sketches), "buckets": list(patterns + (np.arange(bands) << band_bits))})
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        planes = None
+        for vectors in batches:
+            matrix = np.stack(vectors.to_numpy())
+            if planes is None:
+                planes = np.random.default_rng(_SEED).standard_normal((len(matrix.T), _SKETCH_BITS + bands * band_bits))
+            sketches = np.packbits(matrix @ planes[:, :_SKETCH_BITS] > 0, axis=1).view(np.int64)
+            # One band at a time, so that memory doesn't grow with their number times their bits.
+            band_planes, place_values = np.hsplit(planes[:, _SKETCH_BITS:], bands), 1 << np.arange(band_bits)
+            patterns = np.column_stack([(matrix @ band > 0) @ place_values for band in band_planes])
+            yield pd.DataFrame({"sketch": list(sketches), "buckets": list(patterns + (np.arange(bands) << band_bits))})
 
     return signature
 

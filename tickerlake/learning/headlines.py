@@ -3,7 +3,7 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from tickerlake.workspace import checkpointed
 
 FIRST_TEST_DAY = datetime.date(2024, 5, 1)
 
-_VOCABULARY_SIZE = 1 << 16
+# Every word is hashed into one of so many features, so none is left out.
+_FEATURES = 1 << 16
 
 
 def labelled_headlines(news: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -50,10 +51,9 @@ def predict_moves(news: DataFrame, quotes: DataFrame, first_test_day: datetime.d
     training = articles.where(F.col("outcome_day") < first_test_day).selectExpr("words", "double(went_up) AS label")
     test = articles.where(F.col("day") >= first_test_day)
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE)
-    encoder = vectorizer.fit(training)
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
     rises, examples = training.selectExpr("count_if(label = 1)", "count(*)").first()
-    if encoder.vocabulary and 0 < rises < examples:
+    if 0 < rises < examples:
         # A fixed prior on the weights: the penalty per example fades as examples accumulate.
         regression = LogisticRegression(regParam=10 / examples, standardization=False, maxIter=25, tol=1e-4)
         scored = regression.fit(encoder.transform(training)).transform(encoder.transform(test))

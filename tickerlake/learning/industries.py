@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.analytics.polls import current_financials, current_profiles
 from tickerlake.functions.values import numeric
+from tickerlake.operators.lookup import look_up
 from tickerlake.sources.captures import read_capture
 from tickerlake.workspace import stored_copy
 
@@ -39,14 +40,17 @@ def predict_industries(financials: DataFrame, profiles: DataFrame) -> DataFrame:
 
     # Evidence is relative to the mean of all industries, so an industry that never had the metric gets none.
     weight = (_DEGREES_OF_FREEDOM + 1) / 2
-    evidence = values.join(stored_copy(_metric_models(values)), ["fold", "metric"]).selectExpr(
+    evidence = look_up(values, _metric_models(values), ["fold", "metric"], ["symbol"]).selectExpr(
         "symbol", "known_industry", "industry", f"{weight}D * ({misfit('overall')} - {misfit('centre')}) AS score"
     )
     sizes = _from_other_folds(companies, [], {"n": "count(*)"})
-    priors = companies.join(sizes, "fold").selectExpr("symbol", "known_industry", "industry", "ln(n) AS score")
+    priors = look_up(companies, sizes, ["fold"], ["symbol"]).selectExpr(
+        "symbol", "known_industry", "industry", "ln(n) AS score"
+    )
 
     return (
         evidence.unionByName(priors)
+        .where("industry IS NOT NULL")
         .groupBy("symbol", "known_industry", "industry")
         .agg(F.sum("score").alias("score"))
         .selectExpr("*", "exp(score - max(score) OVER (PARTITION BY symbol)) AS odds")
