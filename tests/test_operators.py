@@ -163,9 +163,9 @@ def test_tiles_give_every_pair_once(shared, weights, tile_side):
     assert Counter(map(tuple, pairs)) == weights
 
 
-@pytest.mark.parametrize("wide_from", [2, 20, 1000])
-def test_neighbour_counts_are_exact_with_any_number_of_wide_groups(shared, weights, wide_from):
-    assert dict(neighbour_counts(shared, wide_from).collect()) == Counter(node for pair in weights for node in pair)
+@pytest.mark.parametrize("per_salt", [2, 20, 1000])
+def test_neighbour_counts_are_exact_however_groups_are_split(shared, weights, per_salt):
+    assert dict(neighbour_counts(shared, per_salt).collect()) == Counter(node for pair in weights for node in pair)
 
 
 def test_components_of_double_ties(shared, weights):
@@ -181,6 +181,8 @@ def test_components_of_double_ties(shared, weights):
 def test_two_huge_groups_are_linked_without_their_pairs(spark):
     memberships = spark.range(50_000).selectExpr("string(id) AS node", "explode(array(1L, 2L)) AS group")
     assert double_ties(shared_memberships(memberships)).count() == 50_000
+    neighbours = neighbour_counts(shared_memberships(memberships))
+    assert neighbours.groupBy("neighbors").count().collect() == [(49_999, 50_000)]
 
 
 def test_page_rank_solves_its_equations_with_salted_links(shared, weights, monkeypatch):

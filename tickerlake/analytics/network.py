@@ -45,7 +45,8 @@ def co_mention_groups(news: DataFrame) -> DataFrame:
 def co_mention_rank(news: DataFrame) -> DataFrame:
     """How central each symbol is: its neighbours, its shared articles and its weighted PageRank."""
     shared = stored_copy(shared_memberships(_mentions(news)))
-    ranks, neighbours = run_together(news.sparkSession, [lambda: page_rank(shared), lambda: neighbour_counts(shared)])
+    steps = [lambda: page_rank(shared), lambda: stored_copy(neighbour_counts(shared))]
+    ranks, neighbours = run_together(news.sparkSession, steps)
     return ranks.join(neighbours, "node").selectExpr("node AS symbol", "neighbors", "strength", "score")
 
 

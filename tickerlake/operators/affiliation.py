@@ -7,11 +7,11 @@ work on the memberships themselves.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.pairs import TILE_SIDE, pairs_sharing, shared_memberships
+from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import Total, row_count, with_totals
 from tickerlake.workspace import checkpointed
 
-_MASK_BITS = 63
+MEMBERS_PER_SALT = 4096
 
 
 def double_ties(shared: DataFrame) -> DataFrame:
@@ -38,39 +38,22 @@ def double_ties(shared: DataFrame) -> DataFrame:
     return on_cycles.selectExpr("coalesce(top.node, middle.node) AS a", "coalesce(far.node, first_via) AS b")
 
 
-def neighbour_counts(shared: DataFrame, wide_from: int = TILE_SIDE) -> DataFrame:
+def neighbour_counts(shared: DataFrame, members_per_salt: int = MEMBERS_PER_SALT) -> DataFrame:
     """Per `node`, the exact number of other nodes with which it shares a group, as `neighbors`.
 
-    Membership of the widest groups becomes a bit mask, and nodes with equal masks are counted together. Only
-    the remaining groups are matched node by node.
+    Each group becomes bitmaps over ranges of 32,768 numbered nodes, and a node counts the union of its groups'.
+    Nodes are numbered in order of their widest group, so that a wide group needs few bitmaps.
     """
-    widest = shared.where(F.col("group_size") >= wide_from).select("group_size", "group").distinct()
-    bits = (
-        widest.orderBy(F.desc("group_size"), "group")
-        .limit(_MASK_BITS)
-        .selectExpr("posexplode(sort_array(collect_list(group))) AS (bit, group)")
-    )
-    mask = Total(F.bit_or, F.expr("coalesce(shiftleft(1L, bit), 0)"))
-    numbered = shared.join(F.broadcast(bits), "group", "left")
-    marked = checkpointed(with_totals(numbered, ["node"], ["group"], {"mask": mask}))
-    masks = marked.where("bit IS NOT NULL").select("node", "mask").distinct()
-
-    kinds = masks.groupBy("mask").agg(F.count("*").alias("nodes"))
-    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)"
-    by_bit = kinds.selectExpr("mask AS node", "nodes", f"explode({set_bits}) AS group")
-    through_wide = (
-        pairs_sharing(shared_memberships(by_bit))
-        .distinct()
-        .selectExpr("stack(2, a.node, b.nodes, b.node, a.nodes) AS (mask, nodes)")
-        .unionByName(kinds.selectExpr("mask", "nodes - 1 AS nodes"))
-        .groupBy("mask")
-        .agg(F.sum("nodes").alias("neighbors"))
-    )
-
-    further = pairs_sharing(marked.where("bit IS NULL").drop("bit")).where("a.mask & b.mask = 0").distinct()
-    return (
-        further.selectExpr("explode(array(a.node, b.node)) AS node", "1L AS neighbors")
-        .unionByName(masks.join(checkpointed(through_wide), "mask").drop("mask"))
-        .groupBy("node")
-        .agg(F.sum("neighbors").alias("neighbors"))
+    widest = shared.groupBy("node").agg(F.max(F.struct("group_size", "group")).alias("widest"))
+    numbers = widest.orderBy("widest").select("node", (F.monotonically_increasing_id() + 1).alias("number"))
+    salted = shared.withColumn("salts", F.expr(f"group_size div {members_per_salt} + 1"))
+    bitmaps = (
+        look_up(salted, numbers, ["node"], ["group"])
+        .groupBy("group", "salts", F.bitmap_bucket_number("number").alias("range"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("members"))
+        .selectExpr("group", "range", "members", "explode(sequence(0, salts - 1)) AS salt")
     )
+    # The bitmaps are far larger than their compressed size suggests, so they must not be broadcast.
+    met = salted.withColumn("salt", F.pmod(F.xxhash64("node"), "salts")).join(bitmaps.hint("merge"), ["group", "salt"])
+    reached = met.groupBy("node", "range").agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("nodes"))
+    return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbors"))

@@ -6,16 +6,18 @@ a third of the steps of power iteration.
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.totals import Total, row_count, with_totals
-from tickerlake.workspace import stored_copy
+from tickerlake.workspace import cached, stored_copy
 
 LINKS_PER_SALT = 500_000
 
+_LINKS_PER_TASK = 1_000_000
 _STEPS_PER_COPY = 4
 _MOST_STEPS = 400
 
@@ -28,15 +30,16 @@ def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # `share` is what a node gives along each unit of its strength.
     state = nodes.selectExpr("node", "node_salts", f"1D / strength / {1 - damping}D AS share", "0D AS last_share")
     boosts = _chebyshev_boosts(damping)
-    for _ in range(_MOST_STEPS // _STEPS_PER_COPY):
-        for boost in islice(boosts, _STEPS_PER_COPY):
-            state = _step(state, links, boost)
-        state = stored_copy(state)
-        # The error that remains is about the last change, summed over all further steps.
-        count, change = state.selectExpr("count(*)", "max(abs(try_divide(last_share, plain) - 1))").first()
-        if not count or 2 * change / (1 - damping) <= tolerance:
-            score = f"plain * strength * {1 - damping}D / {count} AS score"
-            return state.join(nodes, "node").selectExpr("node", "strength", score)
+    with _partitioned(links, "node") as by_node, _partitioned(links, "pool") as by_pool:
+        for _ in range(_MOST_STEPS // _STEPS_PER_COPY):
+            for boost in islice(boosts, _STEPS_PER_COPY):
+                state = _step(state, by_node, by_pool, boost)
+            state = stored_copy(state)
+            # The error that remains is about the last change, summed over all further steps.
+            count, change = state.selectExpr("count(*)", "max(abs(try_divide(last_share, plain) - 1))").first()
+            if not count or 2 * change / (1 - damping) <= tolerance:
+                score = f"plain * strength * {1 - damping}D / {count} AS score"
+                return state.join(nodes, "node").selectExpr("node", "strength", score)
     raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
 
 
@@ -67,21 +70,27 @@ def _links(shared: DataFrame, damping: float) -> DataFrame:
     )
 
 
+def _partitioned(links: DataFrame, end: str) -> AbstractContextManager[DataFrame]:
+    """The links, shuffled and sorted once for all joins on this end. Lost partitions are read again from `links`."""
+    key = [end, f"{end}_salt"]
+    return cached(links.repartition(links.count() // _LINKS_PER_TASK + 1, *key).sortWithinPartitions(*key))
+
+
 def _along_links(values: DataFrame, links: DataFrame, end: str) -> DataFrame:
     """Join one row per `node` or `pool` to its links. A row with very many is copied once for each salt."""
     copies = values.selectExpr(f"* EXCEPT ({end}_salts)", f"explode(sequence(0, {end}_salts - 1)) AS {end}_salt")
     return links.join(copies, [end, f"{end}_salt"])
 
 
-def _step(state: DataFrame, links: DataFrame, boost: float) -> DataFrame:
+def _step(state: DataFrame, by_node: DataFrame, by_pool: DataFrame, boost: float) -> DataFrame:
     """One step: `plain` is the result of power iteration, and `share` overshoots it by `boost`."""
-    given = _along_links(state, links, "node").groupBy("pool")
+    given = _along_links(state, by_node, "node").groupBy("pool")
     pools = given.agg(
         F.expr("max(pool_salts) AS pool_salts"),
         F.expr("sum(share) AS pooled"),
         F.expr("sum(last_share) AS pooled_before"),
     )
-    drawn = _along_links(pools, links, "pool").groupBy("node")
+    drawn = _along_links(pools, by_pool, "pool").groupBy("node")
     plain = "(sum(weight * pooled) + 1D / max(strength))"
     older = "max(IF(strength IS NULL, NULL, pooled_before))"
     return drawn.agg(
