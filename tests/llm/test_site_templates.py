@@ -21,6 +21,7 @@ SINGLE_PAGES = {
     "<div class='has-sidebar'><div class=sidebar>S</div><div class=reader><p>A</div></div>": "A",
     "<form><div role=navigation>N</div><article>A</article></form>": "A",
     "<div><a href=/>Home</a> | <a href=/b>Blog</a></div><div><p>The main text</div><div>(c)</div>": "The main text",
+    "<article><div class=entry-header><h1>Title</h1>May 1</div><p>A</article>": "Title\n\nA",
     "<nav>only furniture</nav>": "",
     "</div></p><p>cut <a href='": "cut",
     "<p>&#" + "9" * 5000 + ";": "�",

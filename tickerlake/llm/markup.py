@@ -173,6 +173,6 @@ def _declared(tag: str, attributes: str) -> tuple[str, bool]:
     for name in " ".join(values.get(key, "") for key in naming).split():
         words = {part.lower() for part in _NAME_PART.findall(name)}
         if words & _FURNITURE_WORDS and not words & _WRAPPER_WORDS:
-            return tag, True
+            return "header" if "header" in words else tag, True
     is_article = values.get("role") == "article" or values.get("itemprop") == "articleBody"
     return "article" if is_article else tag, tag in _FURNITURE_TAGS
