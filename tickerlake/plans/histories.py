@@ -5,10 +5,10 @@ increments may come in any order, and twice.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import reduce
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tickerlake.operators.selection import keep_last
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.quarantine import set_aside_once
 from tickerlake.sources.stored import Layout, StoredTable
-from tickerlake.workspace import new_folder, run_together
+from tickerlake.workspace import new_folder
 
 
 class History(ABC):
@@ -56,32 +56,44 @@ class History(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def apply(self, polls: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Upsert one increment, wholly or not at all, and record `notes` with it."""
-        changes = self.changes(polls)
-        preparations = [partial(self.table.parts_of, changes, self.find_by)]
-        if (rejects := self.rejects(polls)) is not None:
-            preparations.append(partial(set_aside_once, rejects, self.quarantine, "polls", self.reject_key))
-        parts, *_ = run_together(polls.sparkSession, preparations)
-        self.table.upsert(changes, self.merge, notes, parts)
+    def apply(self, polls: DataFrame) -> None:
+        """Upsert one increment, wholly or not at all."""
+        self._set_aside(polls)
+        self._upsert(polls, {})
 
     def catch_up(self, polls: DataFrame) -> None:
         """Apply the polls in one increment per UTC quarter of `fetched_at`, resuming where a run stopped.
 
         Each commit records a digest of every day's polls. Only days with another digest are applied again.
         """
+        if increments := list(self._increments(polls)):
+            self._set_aside(polls.where(reduce(or_, [is_new for is_new, _ in increments])))
+        for is_new, notes in increments:
+            self._upsert(polls.where(is_new), notes)
+
+    def _increments(self, polls: DataFrame) -> Iterator[tuple[Column, Mapping[str, object]]]:
+        """For each quarter with changed days: which polls those hold, and the notes that mark them as applied."""
         day = utc_day("fetched_at")
-        days = polls.groupBy(F.trunc(day, "quarter").cast("string"), day.cast("string")).agg(
-            content_digest("seq"), F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))
+        days = polls.groupBy(day.alias("day")).agg(
+            content_digest("seq").alias("digest"),
+            F.unix_micros(F.min("fetched_at")).alias("earliest"),
+            F.unix_micros(F.max("fetched_at")).alias("latest"),
         )
-        days = sorted(days.toDF("quarter", "day", "digest", "earliest", "latest").collect())
-        for quarter, its_days in groupby(days, attrgetter("quarter")):
+        days = days.selectExpr("string(trunc(day, 'quarter')) AS quarter", "string(day) AS day", "* EXCEPT (day)")
+        for quarter, its_days in groupby(sorted(days.collect()), attrgetter("quarter")):
             applied = self.table.notes.get(quarter, {})
             if new := [row for row in its_days if applied.get(row.day) != row.digest]:
                 first, last = (F.timestamp_micros(F.lit(moment)) for moment in (new[0].earliest, new[-1].latest))
-                digests = {row.day: row.digest for row in new}
-                is_new = F.col("fetched_at").between(first, last) & day.cast("string").isin(*digests)
-                self.apply(polls.where(is_new), {quarter: applied | digests})
+                within, digests = F.col("fetched_at").between(first, last), {row.day: row.digest for row in new}
+                yield within & day.cast("string").isin(*digests) if applied else within, {quarter: applied | digests}
+
+    def _set_aside(self, polls: DataFrame) -> None:
+        if (rejects := self.rejects(polls)) is not None:
+            set_aside_once(rejects, self.quarantine, "polls", self.reject_key)
+
+    def _upsert(self, polls: DataFrame, notes: Mapping[str, object]) -> None:
+        changes = self.changes(polls)
+        self.table.upsert(changes, self.merge, notes, self.table.parts_of(changes, self.find_by))
 
 
 class PriceHistory(History):

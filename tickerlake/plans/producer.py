@@ -62,10 +62,11 @@ def publish_runs(
     if strict:
         require_success(verdicts)
     records = stored_copy(as_entries(latest_records(responses, verdicts, watchlist), max_bytes))
-    topic.publish(pack(records, topic.shards).withColumn("msg_time", F.current_timestamp()), delivery)
+    messages = pack(records, topic.shards).withColumn("msg_time", F.current_timestamp())
     run_together(
         responses.sparkSession,
         [
+            lambda: topic.publish(messages, delivery),
             lambda: set_aside(verdicts.where("reason IS NOT NULL"), quarantine, "responses", delivery),
             lambda: set_aside(records.where("reason IS NOT NULL"), quarantine, "unsent_records", delivery),
         ],

@@ -17,6 +17,7 @@ from tickerlake.operators.selection import union_all, watched_symbols
 from tickerlake.plans.all_fields import with_all_fields
 from tickerlake.plans.landing_audit import landed_items, landing_rejects
 from tickerlake.plans.star import BUILDERS, dim_date, standing_records
+from tickerlake.session import briefly_set
 from tickerlake.sources.captures import read_capture
 from tickerlake.sources.exports import read_export, write_export
 from tickerlake.sources.landing import read_landing_folder, write_landing_folder
@@ -92,7 +93,9 @@ def stored_items(files: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The `landed_items` that a table or the quarantine needs, written once and partitioned by feed."""
     watched = watched_symbols(watchlist).withColumn("watched", F.lit(True))
     items = look_up(landed_items(files), watched, ["symbol"], ["file_name"])
-    return stored_copy(items.where(f"watched OR feed = '{LISTING}' OR reason IS NOT NULL"), partition_by=["feed"])
+    # Records are read whole, so splitting them into hundreds of Parquet columns would only cost time.
+    with briefly_set(files.sparkSession, {"spark.sql.variant.inferShreddingSchema": False}):
+        return stored_copy(items.where(f"watched OR feed = '{LISTING}' OR reason IS NOT NULL"), partition_by=["feed"])
 
 
 def feed_records(items: DataFrame, feed: str) -> DataFrame:
