@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
@@ -36,7 +37,7 @@ def test_copies_chains_and_a_crowd_are_counted_exactly(spark):
     linked = true_links(vectors)
     components = least_reachable(linked).tolist()
 
-    found = near_duplicate_vectors(embeddings(spark, vectors), shape=IndexShape(tile_side=128)).collect()
+    found = near_duplicate_vectors(embeddings(spark, vectors), shape=IndexShape(max_tile_side=128)).collect()
     counts = linked.sum(axis=1).tolist()
     assert_same_rows(found, [(at, counts[at], least, at == least) for at, least in enumerate(components)])
 
@@ -54,7 +55,15 @@ def test_a_tight_crowd_is_not_compared_pair_by_pair(spark):
     random = np.random.default_rng(3)
     crowd = embeddings(spark, turned(np.repeat(np.eye(1, 16), 2000, axis=0), 0.995, random))
     vectors = crowd.selectExpr("struct(vec_id AS high, 0L AS low) AS node", "embedding", "1L AS copies")
-    assert pivot_index._tiles(pivot_index._described(vectors, 0.95, IndexShape()), IndexShape()).isEmpty()
+    assert pivot_index._tiles(pivot_index._described(vectors, 0.95, IndexShape()), 2000, IndexShape()).isEmpty()
+
+
+def test_a_tile_of_several_strips_counts_each_pair_once():
+    size = 600
+    same = {"list": 0, "is_left": True, "is_right": True, "embedding": [1.0], "pivots": [0], "copies": 2}
+    tile = pa.Table.from_pylist([same | {"node": node} for node in range(size)])
+    found = pivot_index._search_tile(tile, 0.95, IndexShape()).to_pydict()
+    assert found == {"node": list(range(size)), "links": [2 * (size - 1)] * size, "tied_to": [0] * size}
 
 
 def test_near_duplicates_among_odd_rows(spark):

@@ -30,6 +30,7 @@ from tickerlake.workspace import stored_copy
 _NO_CORE = -1
 _CROWD_IN_SAMPLE = 4
 _SCORES_AT_ONCE = 1 << 21
+_STRIP = 256
 _NODE = "struct<high: long, low: long>"
 _FINDINGS = f"node {_NODE}, links long, tied_to {_NODE}"
 
@@ -41,7 +42,7 @@ class IndexShape:
     description: int = 24
     lists: int = 6
     min_shared: int = 5
-    tile_side: int = 1024
+    max_tile_side: int = 8192
     max_sample_rows: int = 16384
 
 
@@ -67,7 +68,7 @@ def near_duplicate_vectors(
         node = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
         rows = embeddings.where(usable(dimension)).select("vec_id", node.alias("node"), "embedding")
         vectors = stored_copy(rows.groupBy("node", "embedding").agg(F.count("*").alias("copies")))
-        findings = stored_copy(_findings(_described(vectors, threshold, shape), threshold, shape))
+        findings = stored_copy(_findings(_described(vectors, threshold, shape), count, threshold, shape))
         links = findings.selectExpr("node AS a", "tied_to AS b")
         grouped = with_component_id(stored_copy(rows.drop("embedding")), links, "vec_id")
         counted = look_up(grouped, findings.groupBy("node").agg(F.sum("links").alias("n_links")), ["node"], ["vec_id"])
@@ -117,7 +118,7 @@ def _described(vectors: DataFrame, threshold: float, shape: IndexShape) -> DataF
     return stored_copy(vectors.mapInArrow(describe, columns.schema))
 
 
-def _findings(described: DataFrame, threshold: float, shape: IndexShape) -> DataFrame:
+def _findings(described: DataFrame, count: int, threshold: float, shape: IndexShape) -> DataFrame:
     """Rows that add `links` to a `node` and tie it to another: from its copies, from its core and from each tile."""
     copies = described.where("copies > 1").selectExpr("node", "copies - 1 AS links", "node AS tied_to")
 
@@ -128,14 +129,16 @@ def _findings(described: DataFrame, threshold: float, shape: IndexShape) -> Data
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, threshold, shape)
 
-    tiles = _tiles(described, shape).repartition(block_count(described), "list", "left", "right")
+    tiles = _tiles(described, count, shape).repartition(block_count(described), "list", "left", "right")
     return copies.union(within_cores).union(tiles.groupBy("list", "left", "right").applyInArrow(search, _FINDINGS))
 
 
-def _tiles(described: DataFrame, shape: IndexShape) -> DataFrame:
+def _tiles(described: DataFrame, count: int, shape: IndexShape) -> DataFrame:
     """The postings of each list, in blocks, and repeated for each block `left` or `right` that they must meet."""
+    # Lists grow with the root of the count. A usual one should fit one block, so that its postings travel once.
+    side = min(max(2 * math.sqrt(count), _STRIP), shape.max_tile_side)
     postings = described.withColumn("list", F.explode(F.slice("pivots", 1, shape.lists)))
-    parts = postings.groupBy("list", "core").agg(F.ceil(F.count("*") / shape.tile_side).alias("blocks"))
+    parts = postings.groupBy("list", "core").agg(F.ceil(F.count("*") / side).alias("blocks"))
     parts = parts.withColumn("parts", F.collect_list(F.struct("core", "blocks")).over(Window.partitionBy("list")))
     return (
         look_up(postings, parts, ["list", "core"], ["node"])
@@ -156,26 +159,30 @@ def _tiles(described: DataFrame, shape: IndexShape) -> DataFrame:
 
 
 def _search_tile(tile: pa.Table, threshold: float, shape: IndexShape) -> pa.Table:
-    left, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
+    copies, links, forest = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), Forest(len(tile))
+    for a, b in _verified_pairs(tile, threshold, shape):
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        forest.link(a, b)
+    findings = pa.table({"node": tile["node"], "links": links, "tied_to": tile["node"].take(forest.roots)})
+    return findings.filter(links > 0)
+
+
+def _verified_pairs(tile: pa.Table, threshold: float, shape: IndexShape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows of a tile that share no lower list, one strip of the tile at a time."""
+    left, all_right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
+    units = directions(as_matrix(tile["embedding"]))
     pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     posted = pivots[:, : shape.lists]
     lower = np.where(posted < tile["list"][0].as_py(), posted, -1)
-
-    candidates = _shared_pivots(pivots[left], pivots[right]) >= min(shape.min_shared, pivots.shape[1])
-    candidates &= _shared_pivots(lower[left], posted[right]) == 0
-    if np.array_equal(left, right):
-        candidates = np.triu(candidates, 1)
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, units = left[rows], right[columns], directions(as_matrix(tile["embedding"]))
-    a, b = np.nonzero(candidates[rows][:, columns] & (units[left] @ units[right].T >= threshold))
-    a, b = left[a], right[b]
-
-    copies = tile["copies"].to_numpy()
-    links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
-    forest = Forest(len(tile))
-    forest.link(a, b)
-    findings = pa.table({"node": tile["node"], "links": links, "tied_to": tile["node"].take(forest.roots)})
-    return findings.filter(links > 0)
+    for right in (all_right[first : first + _STRIP] for first in range(0, len(all_right), _STRIP)):
+        candidates = _shared_pivots(pivots[left], pivots[right]) >= min(shape.min_shared, pivots.shape[1])
+        candidates &= _shared_pivots(lower[left], posted[right]) == 0
+        if np.array_equal(left, all_right):
+            candidates &= left[:, None] < right
+        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+        a, b = np.nonzero(candidates[rows][:, columns] & (units[left[rows]] @ units[right[columns]].T >= threshold))
+        yield left[rows][a], right[columns][b]
 
 
 def _shared_pivots(queries: np.ndarray, indexed: np.ndarray) -> np.ndarray:
