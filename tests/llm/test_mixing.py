@@ -64,6 +64,13 @@ def test_odd_rows(spark):
     assert_same_rows([row[:4] for row in mixed.collect()], [row for row in rows if (row[1] or "").strip()] * 2)
 
 
+def test_texts_are_shuffled_once_to_meet_their_positions_and_once_to_be_sorted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_text(mix_sources(corpus(session, {"a": 1}), schedules(session, a=[1.0])))
+    assert re.findall(r"Exchange (\w+)", plan[: plan.index("Scan")]) == ["rangepartitioning", "hashpartitioning"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     table = documents(spark, rows)

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from tests.compare import assert_same_rows
-from tests.llm.samples import documents, least_reachable, odd_documents, prose, with_clashes
+from tests.llm.samples import documents, least_reachable, odd_documents, plan_text, prose, with_clashes
 from tickerlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tickerlake.llm.trie_join import trie_links
 
@@ -68,5 +68,12 @@ def test_odd_rows(spark):
     assert_same_rows([row[:4] for row in kept.collect()], [rows[0], *worded])
 
 
+def test_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_text(drop_near_duplicates(documents(session, [(1, "text")])))
+    assert plan[: plan.index("Scan")].count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -38,6 +38,8 @@ def one_row_per_key(documents: DataFrame, key: Column) -> DataFrame:
 
     Of documents with the same key, the one whose columns other than `text` sort first as JSON is taken.
     """
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Against any other type a join casts, and then shuffles the texts again.
+    as_stored = key.cast(documents.select(key).dtypes[0][1])
+    keyed = documents.select(as_stored.alias("key"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return keyed.withColumn("place", place).where("place = 1").drop("place")

@@ -49,7 +49,7 @@ def drop_near_duplicates(
     """
     prints, links = _linked(documents, row_key().alias("key"), shingle_words, max_distance)
     kept = least_per_component(prints, links, "key")
-    return one_row_per_key(documents, row_key()).join(kept, "key", "left_semi").select("row.*")
+    return one_row_per_key(documents, row_key()).join(kept, "key").select("row.*")
 
 
 def _linked(documents: DataFrame, name: Column, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
