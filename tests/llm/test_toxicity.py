@@ -1,6 +1,7 @@
 """Restoring and scoring text. The insults and their deliberately corrupted spellings are made up for the test."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -29,7 +30,19 @@ DISGUISES = [
     "the i d i o t the m.o.r.o.n and the s-t-u-p-i-d l 0 5 3 r",
     "the idiooooot the mmmorrron and the stuuuupid looooser",
     "the iddiot the mo​ron and the st*pid lo_ser",
+    "the i  d  i  o  t the m. o. r. o. n and the s - t - u - p - i - d lo$er",
+    "the \u0456d\u0456\u043et the m\u03bfr\u03bfn and the ｓｔｕｐｉｄ ⓛⓞⓢⓔⓡ",
 ]
+SPELLINGS = {
+    "digits": lambda word: word.translate(str.maketrans("aeiost", "431057")),
+    "signs": lambda word: word.translate(str.maketrans("asi", "@$!")),
+    "spaces": " ".join,
+    "wide spaces": "  ".join,
+    "dots and spaces": ". ".join,
+    "stretched": lambda word: "".join(3 * letter for letter in word),
+    "cyrillic": lambda word: word.translate(str.maketrans("aeo", "\u0430\u0435\u043e")),
+    "full width": lambda word: word.translate({point: point + 0xFEE0 for point in range(0x41, 0x7B)}),
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +63,21 @@ def test_held_out_precision_and_recall(spark, large_data, model):
     assert toxic[predicted == 1].mean() >= 0.97 and predicted[toxic == 1].mean() >= 0.9
 
 
+@pytest.mark.parametrize("spelling", SPELLINGS)
+def test_disguising_the_cues_of_held_out_documents_hides_nothing(spark, large_data, model, spelling):
+    def disguise(word: re.Match) -> str:
+        return SPELLINGS[spelling](word[0]) if f" {word[0].lower()} ".startswith(tuple(model.cues)) else word[0]
+
+    toxic = read_corpus(spark, large_data, "labels").where(held_out() & (F.col("toxic") == 1))
+    rows = read_corpus(spark, large_data, "documents").join(toxic, "doc_id").collect()
+    table = documents(spark, [(row.doc_id, re.sub(r"[^\W\d_]+", disguise, row.text)) for row in rows])
+    assert with_toxicity(table, model).agg(F.avg("predicted")).first()[0] >= 0.9
+
+
+def test_words_of_other_scripts_keep_their_letters(restorer):
+    assert list(restorer.restore(pa.array(["the море and και"]))) == ["the море and και"]
+
+
 def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_corpus(spark, small_data, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -80,7 +108,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, restorer, written):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(" aa1$.\0\nİé語\U0001f600", max_size=12), max_size=5))
+@given(st.lists(st.text(" aa1$.\0\nİé語\U0001f600\u0430ｓ", max_size=12), max_size=5))
 def test_every_text_is_restored_as_it_would_be_alone(restorer, texts):
     alone = [next(restorer.restore(pa.array([text]))) for text in texts]
     assert list(restorer.restore(pa.array(texts, pa.string()))) == alone

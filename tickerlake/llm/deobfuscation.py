@@ -1,39 +1,49 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
 Each character of a text can be read in several ways, at a cost: `1` as a word boundary, an `i` or an `l`; a space
-or a repeated letter as nothing. Those readings form a lattice, and Viterbi decoding finds the path that is cheapest
-under these costs and a 4-gram model of the letters within words. Only words that show some sign of disguise get a
-lattice; all others have just their plain reading. Costs are negative natural logarithms of probabilities.
+or a repeated letter as nothing; a Cyrillic letter in a Latin word as its twin. Those readings form a lattice, and
+Viterbi decoding finds the path that is cheapest under these costs and a 4-gram model of the letters within words.
+Only words that show some sign of disguise get a lattice; all others have just their plain reading. Costs are
+negative natural logarithms of probabilities.
 """
 
 import re
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.corpus import text_or_empty
-from tickerlake.llm.tasks import byte_slices, prepare_tasks
+from tickerlake.llm.tasks import byte_slices, prepare_tasks, ranges
 
 # The letters that a digit or sign commonly stands for.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
+# Cyrillic, then Greek letters, and the Latin ones that they resemble in lower or upper case.
+LOOK_ALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
+    "х": "x", "ѕ": "s", "і": "i", "ј": "j", "ԁ": "d",
+    "α": "a", "β": "b", "ε": "e", "η": "nh", "ι": "i", "κ": "k", "μ": "um", "ν": "vn", "ο": "o", "ρ": "p", "τ": "t",
+    "υ": "uy", "χ": "x",
+}
+# Like digits, and unlike punctuation, these signs seldom touch a word unless they stand for a letter.
+_LETTER_SIGNS = "@$€"
 
 # The model's symbols: the word boundary, a to z, and five classes that all other letters share.
 _SYMBOLS = 32
 _CONTEXTS = _SYMBOLS**3
 _DISCOUNT = 0.9
 
-_DIGIT_AS_LETTER = 0.5
+_STAND_IN_AS_LETTER = 0.5
+_STAND_IN_AS_WRITTEN = 4.0
 _SIGN_AS_LETTER = 3.0
-_DIGIT_AS_BOUNDARY = 4.0
 _SKIPPED_SIGN = 1.5
 _SKIPPED_SPACE = 7.0
 _SKIPPED_SPACING = 0.3
@@ -47,6 +57,11 @@ _PORTION = 1 << 18
 # The spaces keep a text from bearing on how its neighbours are read.
 _END_OF_TEXT = "   \0"
 _BLANK = re.compile(r"[\x00-\x20]")
+# Three or more single characters with the same short gap between them, as in `w. o. r. d`.
+_WIDEST_GAP = 3
+_SPELLED_OUT = re.compile(rf"(?<![^\W_])[^\W_]([\W_]{{1,{_WIDEST_GAP}}})[^\W_](?:\1[^\W_](?![^\W_]))++")
+_FOREIGN = f"[{''.join(LOOK_ALIKES)}]"
+_FOREIGN_IN_LATIN = re.compile(f"(?<=[a-z]){_FOREIGN}+|(?<!{_FOREIGN}){_FOREIGN}++(?=[a-z])")
 
 
 def fit_letter_model(documents: DataFrame) -> np.ndarray:
@@ -79,7 +94,10 @@ class Deobfuscator:
             yield from map(str.rstrip, "".join(map(self._restore_portion, _portions(joined))).split("\0")[:-1])
 
     def decode(self, written: str) -> str:
-        """The cheapest reading of lower-case words. A state is the last three symbols of the current word."""
+        """The cheapest reading of lower-case words.
+
+        A state is the last three symbols of the current word. After each character, the `_BEAM` cheapest go on.
+        """
         letter_cost = memoryview(self._costs)
         paths = {0: (0.0, None)}
         for arcs in [*lattice(written), [(" ", 0.0)]]:
@@ -124,16 +142,24 @@ class Deobfuscator:
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, its readings and their costs. A reading is a letter, a space or nothing."""
     padded = f"  {written}  "
-    for second_last, last, character, second_next in zip(padded, padded[1:], written, padded[4:]):
-        letters = LEETSPEAK.get(character, "")
-        if _symbol(character):
+    spelled_out = _SPELLED_OUT.finditer(written)
+    spacing = {at: _SKIPPED_SPACING / len(run[1]) for run in spelled_out for at in range(*run.span())}
+    foreign = {at for run in _FOREIGN_IN_LATIN.finditer(written) for at in range(*run.span())}
+    for at in range(len(written)):
+        second_last, last, character, following, second_next = padded[at : at + 5]
+        letters = LEETSPEAK.get(character) or LOOK_ALIKES.get(character, "")
+        if at in foreign:
+            arcs = [(character, _STAND_IN_AS_WRITTEN), *((letter, _STAND_IN_AS_LETTER) for letter in letters)]
+        elif _symbol(character):
             arcs = [(character, 0.0)]
         elif character == " ":
-            arcs = [(" ", 0.0), ("", _SKIPPED_SPACING if second_last == second_next == " " else _SKIPPED_SPACE)]
-        elif character.isdigit():
-            arcs = [(" ", _DIGIT_AS_BOUNDARY), *((letter, _DIGIT_AS_LETTER) for letter in letters)]
+            skipped = _SKIPPED_SPACING if second_last == second_next == " " else _SKIPPED_SPACE
+            arcs = [(" ", 0.0), ("", spacing.get(at, skipped))]
+        elif character.isdigit() or character in _LETTER_SIGNS or (character == "!" and following.isalpha()):
+            arcs = [(" ", _STAND_IN_AS_WRITTEN), *((letter, _STAND_IN_AS_LETTER) for letter in letters)]
         else:
-            arcs = [(" ", 0.0), ("", _SKIPPED_SIGN), *((letter, _SIGN_AS_LETTER) for letter in letters)]
+            skipped = spacing.get(at, _SKIPPED_SIGN)
+            arcs = [(" ", 0.0), ("", skipped), *((letter, _SIGN_AS_LETTER) for letter in letters)]
         if character == last != " ":
             arcs.append(("", _SKIPPED_REPEAT if character == second_last else _SKIPPED_DOUBLE))
         yield arcs
@@ -163,15 +189,34 @@ def _scan(text: str) -> _Scan:
     doubled = letters & (points == _shifted(points, 1))
     lone = ~blanks & ~_shifted(letters | digits, 1) & ~_shifted(letters | digits, -1)
     spacing = blanks & _shifted(lone, 1) & _shifted(lone, -1)
+    latin = points - ord("a") < 26
     disguised = (
         (signs & _shifted(letters, -1))
-        | (digits & _shifted(letters, 1))
+        | ((digits | _is_among(points, _LETTER_SIGNS)) & _shifted(letters, 1))
+        | (_is_among(points, "".join(LOOK_ALIKES)) & (_shifted(latin, 1) | _shifted(latin, -1)))
         | (doubled & _shifted(doubled, 1))
         | (spacing & (_shifted(spacing, 2) | _shifted(spacing, -2)))
+        | _even_gaps(lone & (letters | digits))
     )
     return _Scan(points, grams, letters, doubled, disguised)
 
 
+def _even_gaps(lone: np.ndarray) -> np.ndarray:
+    """Whether each place lies in one of two successive, short and equally wide gaps between lone characters."""
+    places = np.flatnonzero(lone)
+    widths = np.diff(places) - 1
+    even = (widths <= _WIDEST_GAP) & ((widths == _shifted(widths, 1)) | (widths == _shifted(widths, -1)))
+    within = np.zeros_like(lone)
+    within[ranges(places[:-1][even] + 1, widths[even])] = True
+    return within
+
+
+def _is_among(points: np.ndarray, characters: str) -> np.ndarray:
+    table = np.zeros(ord(max(characters)) + 2, bool)
+    table[list(map(ord, characters))] = True
+    return table.take(points, mode="clip")
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
     for joined in (joined for batch in batches for joined in _joined(batch["text"])):
@@ -183,9 +228,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(texts: pa.Array) -> Iterator[str]:
-    """Lower-cased texts, many in one string."""
+    """Lower-cased texts, many in one string. Full-width, circled and other styled letters become plain ones."""
     for part in byte_slices(texts, _PORTION):
-        yield "".join(text.replace("\0", " ") + _END_OF_TEXT for text in pc.utf8_lower(texts[part]).to_pylist())
+        plain = (normalize("NFKC", text).lower() for text in texts[part].to_pylist())
+        yield "".join(text.replace("\0", " ") + _END_OF_TEXT for text in plain)
 
 
 def _portions(text: str) -> Iterator[str]:
