@@ -76,12 +76,12 @@ def test_near_duplicates_among_odd_rows(spark):
 
 
 @pytest.mark.parametrize("radius", [0, 7, 8, 45, 52, 128])
-def test_probing_retrieves_every_code_within_the_radius(radius):
+def test_probing_retrieves_every_code_within_the_radius_once(radius):
     codes = np.random.default_rng(4).integers(0, 2**64, (3000, 2), np.uint64)
     codes[1:20] = codes[0] ^ (codes[1:20] & codes[21:40] & codes[41:60] & codes[61:80])
-    index = MultiIndex(codes)
-    found = {row for errors in range(radius // index.tables + 1) for row in index.probe(codes[0], errors, radius)}
-    assert found == set(np.flatnonzero(np.bitwise_count(codes ^ codes[0]).sum(axis=1) <= radius))
+    index, met = MultiIndex(codes), np.zeros(len(codes), bool)
+    found = [row for errors in range(radius // index.tables + 1) for row in index.probe(codes[0], errors, radius, met)]
+    assert sorted(found) == np.flatnonzero(np.bitwise_count(codes ^ codes[0]).sum(axis=1) <= radius).tolist()
 
 
 def recall(rows, vectors: np.ndarray) -> float:
@@ -128,6 +128,15 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4, 5]
 
 
+def test_a_third_of_all_rows_may_be_copies_of_one_vector(spark):
+    vectors = np.random.default_rng(6).standard_normal((900, 8))
+    vectors[::3] = vectors[0]
+    vectors[50] = vectors[0] + 0.01
+    table = embeddings(spark, vectors)
+    found = sorted(nearest_neighbours(table.union(table), table.where("vec_id IN (0, 50, 300)")).collect())
+    assert [row.vec_id for row in found] == [3, 6, 9, 12, 15, *[0, 3, 6, 9, 12] * 2]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]], ids=["none", "unusable", "one"])
 def test_too_few_rows(spark, rows):
     table = embeddings(spark, rows)

@@ -6,11 +6,13 @@ the radius. Those are reranked by their exact cosine. The radius of a query shri
 a better one is unlikely to lie beyond it. Close neighbours thus cost few probes, and far ones are still found.
 
 Rows are dealt into shards and queries into blocks, both of bounded size. A task searches one shard for one block.
+Equal vectors share one entry of its index, so a large group of copies costs a query no more than a single row.
 """
 
 import math
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,15 @@ class BinaryCoder:
         return math.ceil(bits * flip + margin * math.sqrt(bits * flip * (1 - flip)))
 
 
+class _Entries(NamedTuple):
+    """Per distinct vector: one of its `rows`, and where in `ids` its own ones start and how many they are."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+
 class MultiIndex:
     """One table per substring, from each of its values to the rows that have it."""
 
@@ -76,20 +87,24 @@ class MultiIndex:
         buckets = self._buckets(codes).ravel()
         self._rows = np.argsort(buckets, kind="stable") // self.tables
         self._sizes = np.bincount(buckets, minlength=self.tables << _SUBSTRING_BITS).astype(np.int32)
-        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        self._filled = self._sizes > 0
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         return codes.view(np.uint16) + (np.arange(self.tables) << _SUBSTRING_BITS)
 
-    def probe(self, code: np.ndarray, errors: int, radius: int) -> np.ndarray:
-        """Rows within `radius`, found by a substring with exactly `errors` differing bits. A row may come twice.
+    def probe(self, code: np.ndarray, errors: int, radius: int, met: np.ndarray) -> np.ndarray:
+        """Rows within `radius`, found by a substring with exactly `errors` differing bits.
 
-        Together, the probes for 0 to `radius // tables` errors give every row within the radius.
+        Together, the probes for 0 to `radius // tables` errors give every row within the radius. They give it once
+        if they share `met`, a flag per row that each probe sets for the rows it has looked at.
         """
         needed = self._buckets(code)[: radius - errors * self.tables + 1]
         buckets = (needed[:, None] ^ _flips(errors)).ravel()
-        buckets = buckets[self._sizes[buckets] > 0]
-        rows = self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
+        buckets = buckets.compress(self._filled.take(buckets))
+        before = met.copy()
+        met[self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))] = True
+        rows = np.flatnonzero(met ^ before)
         distances = sum(np.bitwise_count(words[rows] ^ word).astype(np.int16) for words, word in zip(self._words, code))
         return rows[distances <= radius]
 
@@ -145,18 +160,25 @@ def _cells(rows: DataFrame, count: int, asked: DataFrame, side: int) -> DataFram
 def _search_cell(cell: pa.Table, coder: BinaryCoder, k: int, margin: float) -> pa.Table:
     is_query, ids, vectors = cell["is_query"].to_numpy(), cell["vec_id"].to_numpy(), as_matrix(cell["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
-    codes, indexed = coder.codes(vectors / norms[:, None]), np.flatnonzero(~is_query)
-    index = MultiIndex(codes[indexed])
+    codes = coder.codes(vectors / norms[:, None])
+    # Ties go to the smaller id, so only the first k ids of equal vectors can win, or the next if one is the query's.
+    entries = _distinct_vectors(vectors, ids, np.flatnonzero(~is_query), k + 1)
+    index = MultiIndex(codes[entries.rows])
     found = [(ids[:0], ids[:0], norms[:0])]
     for query in np.flatnonzero(is_query):
         best_ids, best_scores, errors, radius = ids[:0], norms[:0], 0, coder.rotation.shape[1]
+        met = np.zeros(len(entries.rows), bool)
         while errors * index.tables <= radius:
-            rows = indexed[index.probe(codes[query], errors, radius)]
-            rows = rows[ids[rows] != ids[query]]
+            near = index.probe(codes[query], errors, radius, met)
+            rows = entries.rows[near]
             # A matrix product might round equal vectors differently, and so break their tie.
             scores = (vectors[rows] * vectors[query]).sum(axis=1) / (norms[rows] * norms[query])
             good = scores >= (best_scores[-1] if len(best_ids) == k else -np.inf)
-            best_ids, best_scores = _best(np.append(best_ids, ids[rows[good]]), np.append(best_scores, scores[good]), k)
+            copies = entries.counts[near[good]]
+            best_ids = np.append(best_ids, entries.ids[ranges(entries.starts[near[good]], copies)])
+            best_scores = np.append(best_scores, scores[good].repeat(copies))
+            others = best_ids != ids[query]
+            best_ids, best_scores = _best(best_ids[others], best_scores[others], k)
             if len(best_ids) == k:
                 radius = min(radius, coder.radius(vectors[query] / norms[query], best_scores[-1], margin))
             errors += 1
@@ -164,6 +186,15 @@ def _search_cell(cell: pa.Table, coder: BinaryCoder, k: int, margin: float) -> p
     return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
 
+def _distinct_vectors(vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, ids_each: int) -> _Entries:
+    """One entry for each distinct vector among `rows`, with the least `ids_each` of its distinct ids."""
+    as_bytes = vectors[rows].view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    _, firsts, entry = np.unique(as_bytes, return_index=True, return_inverse=True)
+    members = np.unique(np.column_stack([entry, ids[rows]]), axis=0)
+    counts = np.bincount(members[:, 0])
+    return _Entries(rows[firsts], members[:, 1], np.cumsum(counts) - counts, counts.clip(max=ids_each))
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The `k` distinct ids with the highest scores, best first."""
     order = np.lexsort((ids, -scores))
