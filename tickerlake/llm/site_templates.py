@@ -50,7 +50,7 @@ def extract_main_text(
     @F.arrow_udf("text string, template_chars long")
     def main_text(htmls: pa.Array, recurring: pa.Array, dominant: pa.Array) -> pa.Array:
         found = [
-            _extract(parse_page(html.as_py()), set(some.as_py() or ()), set(most.as_py() or ()))
+            _extract(parse_page(html.as_py()), _digest_set(some), _digest_set(most))
             for html, some, most in zip(htmls, recurring, dominant)
         ]
         return pa.array(found, pa.struct({"text": pa.string(), "template_chars": pa.int64()}))
@@ -95,6 +95,11 @@ def _hosted(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", text_or_empty("html").alias("html"), host.alias("host"))
 
 
+def _digest_set(digests: pa.ListScalar) -> set[int]:
+    """Converted in one go: one by one, a large host's digests would cost each page more than parsing it."""
+    return set(digests.values.to_numpy().tolist()) if digests.is_valid else set()
+
+
 def _outline(page: Page) -> tuple[int, list[int]]:
     """A hash that copies of an article share, whatever furniture surrounds them, and the page's subtree digests."""
     article = xxh3_64_intdigest("\n".join(block.text for block in _article(page, page.blocks)).encode()) >> 1
