@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickerlake.operators import pagerank, totals
+from tickerlake.operators import lookup, pagerank, totals
 from tickerlake.operators.affiliation import double_ties, neighbour_counts
 from tickerlake.operators.chunking import chunk_by_bytes, chunk_by_count
 from tickerlake.operators.components import connected_components
@@ -23,6 +23,18 @@ from tickerlake.operators.totals import Total, row_count, with_totals
 from tickerlake.workspace import stored_copy
 
 
+@pytest.mark.parametrize("salt_by", [["at"], []], ids=["salted", "unsalted"])
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1], ids=["small facts", "large facts"])
+def test_looking_up_equals_a_left_join(spark, monkeypatch, broadcast_bytes, salt_by):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(["hot", None, f"k{at}"][at % 3], at) for at in range(90)]
+    facts = [("hot", 1), ("hot", 2), ("k2", None), ("k5", 5), ("unused", 6), (None, 7)]
+    frames = spark.createDataFrame(rows, "key string, at int"), spark.createDataFrame(facts, "key string, fact int")
+    found = lookup.look_up(*frames, ["key"], salt_by)
+    known = {"hot": [1, 2], "k5": [5]}
+    assert_same_rows(found.collect(), [(key, at, fact) for key, at in rows for fact in known.get(key, [None])])
+
+
 def test_running_aggregates_equal_a_plain_window(spark):
     chance = random.Random(1)
     rows = [(chance.choice(["hot", "hot", "cold", None]), at, chance.choice([None, 1, 5, -3])) for at in range(300)]

@@ -16,11 +16,14 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Seq
 
     The facts are measured, and broadcast if they are small, so that the rows stay where they are. Otherwise both
     sides are salted. A fact is repeated only for the salts that its key really has, so rare keys cost nothing.
+    Leave `salt_by` empty if no key repeats in `rows`; they are then read only once.
     """
     facts = stored_copy(facts)
     size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(keys), "left")
+    if not salt_by:
+        return rows.join(facts, list(keys), "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), block_count(rows)))
     spread = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")

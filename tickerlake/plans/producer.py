@@ -88,7 +88,7 @@ def latest_records(responses: DataFrame, verdicts: DataFrame, watchlist: DataFra
     good = verdicts.where(f"reason IS NULL AND feed <> '{LISTING}'")
     latest = good.groupBy("run", "feed", F.col("request_key").alias("symbol")).agg(F.max("seq").alias("seq"))
     details = responses.where(f"status = 200 AND feed <> '{LISTING}'")
-    chosen = look_up(details, only_watched(latest, watchlist).select("seq", "symbol"), ["seq"], ["seq"])
+    chosen = look_up(details, only_watched(latest, watchlist).select("seq", "symbol"), ["seq"], salt_by=[])
     return _latest_listings(responses).unionByName(_wrapped(chosen.where("symbol IS NOT NULL")))
 
 
