@@ -20,6 +20,7 @@ from tickerlake.operators.ranks import median, ranked_values
 from tickerlake.operators.running import quantile_blocks, with_running
 from tickerlake.operators.sliding import with_trailing
 from tickerlake.operators.totals import Total, row_count, with_totals
+from tickerlake.session import briefly_set
 from tickerlake.workspace import stored_copy
 
 
@@ -209,3 +210,54 @@ def test_page_rank_solves_its_equations_with_salted_links(shared, weights, monke
     ranks = sorted(pagerank.page_rank(shared).collect())
     assert [(row.node, row.strength) for row in ranks] == list(zip(nodes, strengths))
     assert [row.score for row in ranks] == pytest.approx(scores, rel=1e-9)
+
+
+def shuffle_total(rows, metric):
+    """Compute `rows`, and add up a metric of all the shuffles that this took."""
+
+    def total(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(total(plan.children().apply(index)) for index in range(plan.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture(scope="module")
+def ring(spark):
+    """100 nodes, each of which shares 30 groups of two with the next."""
+    ends = "explode(array(string(id % 100), string((id + 1) % 100))) AS node"
+    return stored_copy(shared_memberships(spark.range(3000).selectExpr(ends, "id AS group")))
+
+
+def test_a_page_rank_step_shuffles_a_tie_once_however_many_groups_it_has(spark, ring, monkeypatch):
+    shuffled = []
+
+    def measured_copy(rows):
+        shuffled.append(shuffle_total(rows, "shuffleRecordsWritten"))
+        return stored_copy(rows)
+
+    monkeypatch.setattr(pagerank, "stored_copy", measured_copy)
+    with briefly_set(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        ranks = pagerank.page_rank(ring).collect()
+    assert [(row.strength, row.score) for row in ranks] == 100 * [(60, pytest.approx(0.01, rel=1e-9))]
+    # The stored nodes are dealt out once. A step travels each tie both ways, and to each private pool and back.
+    assert 0 < shuffled[-1] <= 100 + 400 * pagerank._STEPS_PER_COPY
+
+
+def test_neighbours_in_narrow_groups_are_counted_without_shuffling_bitmaps(ring):
+    neighbours = neighbour_counts(ring)
+    assert 0 < shuffle_total(neighbours, "dataSize") < 200 * ring.count()
+    assert dict(neighbours.collect()) == {str(node): 2 for node in range(100)}
+
+
+def test_a_partner_in_both_a_narrow_and_a_wide_group_counts_once(spark):
+    # The first wide group needs two ranges of numbers. Of each ten nodes, only the pair 0 and 1 spans both wide groups.
+    groups = "explode(array(IF(id % 10 > 0, -1L, -2L), id div 2)) AS group"
+    neighbours = neighbour_counts(shared_memberships(spark.range(50_000).selectExpr("id AS node", groups)))
+    expected = {node: {0: 5_000, 1: 45_000}.get(node % 10, 44_999) for node in range(50_000)}
+    assert dict(neighbours.collect()) == expected

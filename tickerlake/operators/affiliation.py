@@ -1,7 +1,7 @@
 """Graph measures for nodes that are tied by the groups that they belong to.
 
 They all take `shared_memberships`. The node-to-node graph would have n² edges for a group of n, so these operators
-work on the memberships themselves.
+work on the memberships themselves, and list pairs only for groups of a few members.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.lookup import look_up
 from tickerlake.operators.totals import Total, row_count, with_totals
-from tickerlake.workspace import checkpointed
+from tickerlake.workspace import checkpointed, stored_copy
 
 MEMBERS_PER_SALT = 4096
 
+_MOST_LISTED_MEMBERS = 16
+
 
 def double_ties(shared: DataFrame) -> DataFrame:
     """Links `(a, b)` that connect exactly what all pairs sharing two or more groups would connect.
@@ -38,14 +40,38 @@ def double_ties(shared: DataFrame) -> DataFrame:
     return on_cycles.selectExpr("coalesce(top.node, middle.node) AS a", "coalesce(far.node, first_via) AS b")
 
 
+def narrow_ties(shared: DataFrame, most_members: int) -> DataFrame:
+    """Per `node` and `other` node, itself included: how many groups of up to `most_members` they share, as `weight`."""
+    narrow = shared.where(F.col("group_size") <= most_members)
+    groups = narrow.groupBy("group").agg(F.collect_list(F.struct("node")).alias("members"))
+    pairs = groups.withColumn("node", F.explode("members.node")).withColumn("other", F.explode("members.node"))
+    return pairs.where("other IS NOT NULL").groupBy("node", "other").agg(F.count("*").alias("weight"))
+
+
 def neighbour_counts(shared: DataFrame, members_per_salt: int = MEMBERS_PER_SALT) -> DataFrame:
     """Per `node`, the exact number of other nodes with which it shares a group, as `neighbors`.
 
-    Each group becomes bitmaps over ranges of 32,768 numbered nodes, and a node counts the union of its groups'.
-    Nodes are numbered in order of their widest group, so that a wide group needs few bitmaps.
+    Each wide group becomes bitmaps over ranges of 32,768 numbered nodes, and a node counts the union of its groups'.
+    Nodes are numbered in order of their widest group, so that a wide group needs few bitmaps. A bitmap takes 4 KB
+    however empty it is, so partners in narrow groups are listed instead, and count unless that union has them.
     """
-    widest = shared.groupBy("node").agg(F.max(F.struct("group_size", "group")).alias("widest"))
-    numbers = widest.orderBy("widest").select("node", (F.monotonically_increasing_id() + 1).alias("number"))
+    wide = shared.where(F.col("group_size") > _MOST_LISTED_MEMBERS)
+    widest = wide.groupBy("node").agg(F.max(F.struct("group_size", "group")).alias("widest"))
+    numbers = stored_copy(widest.orderBy("widest").selectExpr("node", "monotonically_increasing_id() + 1 AS number"))
+    ties = look_up(narrow_ties(shared, _MOST_LISTED_MEMBERS), numbers.toDF("other", "number"), ["other"], ["node"])
+    # A partner that is in no wide group has no number, and so neither a range nor a bit.
+    listed = ties.groupBy("node", F.bitmap_bucket_number("number").alias("range")).agg(
+        F.count("*").alias("partners"), F.collect_list(F.bitmap_bit_position("number")).alias("bits")
+    )
+    is_set = "getbit(int(conv(hex(substring(members, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1"
+    further = f"partners - size(filter(bits, bit -> {is_set}))"
+    reached = _reached_bitmaps(wide, numbers, members_per_salt).join(listed, ["node", "range"], "full")
+    nodes = f"coalesce(bitmap_count(members), 0) + coalesce({further}, 0)"
+    return reached.groupBy("node").agg(F.expr(f"sum({nodes}) - 1 AS neighbors"))
+
+
+def _reached_bitmaps(shared: DataFrame, numbers: DataFrame, members_per_salt: int) -> DataFrame:
+    """Per `node` and `range` of numbers, the `members` of all its groups as a bitmap."""
     salted = shared.withColumn("salts", F.expr(f"group_size div {members_per_salt} + 1"))
     bitmaps = (
         look_up(salted, numbers, ["node"], ["group"])
@@ -55,5 +81,4 @@ def neighbour_counts(shared: DataFrame, members_per_salt: int = MEMBERS_PER_SALT
     )
     # The bitmaps are far larger than their compressed size suggests, so they must not be broadcast.
     met = salted.withColumn("salt", F.pmod(F.xxhash64("node"), "salts")).join(bitmaps.hint("merge"), ["group", "salt"])
-    reached = met.groupBy("node", "range").agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("nodes"))
-    return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("neighbors"))
+    return met.groupBy("node", "range").agg(F.bitmap_or_agg("members").alias("members"))

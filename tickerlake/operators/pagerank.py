@@ -1,39 +1,52 @@
 """Weighted PageRank of nodes that are tied once for every group that they share.
 
-Rank flows from the nodes into one pool per group and back, so a step costs as much as there are memberships, not
-as much as there are pairs. Ties are undirected, which lets Chebyshev acceleration (Golub and Varga, 1961) do with
-a third of the steps of power iteration.
+Rank flows from the nodes into pools and back. A wide group is one pool, so it costs as much as it has members, not
+as much as it has pairs. Narrow groups are merged into weighted ties, so a pair costs the same however often it
+meets. Ties are undirected, which lets Chebyshev acceleration (Golub and Varga, 1961) do with a third of the steps
+of power iteration.
 """
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickerlake.operators.totals import Total, row_count, with_totals
+from tickerlake.operators.affiliation import narrow_ties
 from tickerlake.workspace import cached, stored_copy
 
 LINKS_PER_SALT = 500_000
 
+_MOST_UNPOOLED_MEMBERS = 4
 _LINKS_PER_TASK = 1_000_000
+_LINKS_WORTH_A_CORE = 50_000
 _STEPS_PER_COPY = 4
 _MOST_STEPS = 400
 
 
+class _End(NamedTuple):
+    """The links that leave each `node` or each `pool`. `hubs` has the `salts` of those with very many, if any."""
+
+    name: str
+    links: DataFrame
+    partitions: int
+    hubs: DataFrame | None
+
+
 def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Per `node` of `shared_memberships`: its `strength`, and its `score` to within the relative `tolerance`."""
-    links = stored_copy(_links(shared, damping))
+    links = stored_copy(_links(shared))
     nodes = links.where("strength IS NOT NULL")
 
     # `share` is what a node gives along each unit of its strength.
-    state = nodes.selectExpr("node", "node_salts", f"1D / strength / {1 - damping}D AS share", "0D AS last_share")
+    state = nodes.selectExpr("node", f"1D / strength / {1 - damping}D AS share", "0D AS last_share")
     boosts = _chebyshev_boosts(damping)
     with _partitioned(links, "node") as by_node, _partitioned(links, "pool") as by_pool:
         for _ in range(_MOST_STEPS // _STEPS_PER_COPY):
             for boost in islice(boosts, _STEPS_PER_COPY):
-                state = _step(state, by_node, by_pool, boost)
+                state = _step(state, by_node, by_pool, damping, boost)
             state = stored_copy(state)
             # The error that remains is about the last change, summed over all further steps.
             count, change = state.selectExpr("count(*)", "max(abs(try_divide(last_share, plain) - 1))").first()
@@ -43,61 +56,74 @@ def page_rank(shared: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     raise ArithmeticError(f"PageRank didn't reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
 
 
-def _links(shared: DataFrame, damping: float) -> DataFrame:
-    """What each node draws from each of its pools.
+def _links(shared: DataFrame) -> DataFrame:
+    """With what `weight` each node draws from each of its pools, and whether it also `gives` to that pool.
 
-    Every node also has a private pool. Through it the node takes back out what it put into the others, and its
-    state travels with the flow, so that a step reads the state only once.
+    Every node has a private pool, from which its partners in narrow groups draw. Through it the node also takes
+    back out what it put into the others, and its state travels with the flow, so that a step reads the state only
+    once. Only that link has a `strength`.
     """
-    totals = {"strength": Total(F.sum, F.col("group_size") - 1), "groups": row_count()}
-    members = with_totals(shared, ["node"], ["group"], totals)
-    common = members.selectExpr(
-        "node", "groups", "concat('group ', group) AS pool", "group_size", f"{damping}D / strength AS weight"
-    )
-    nodes = members.select("node", "groups", "strength").distinct()
-    private = nodes.selectExpr(
-        "*", "concat('node ', node) AS pool", "1L AS group_size", f"-{damping}D * groups / strength AS weight"
-    )
-    return common.unionByName(private, allowMissingColumns=True).selectExpr(
-        "node",
-        "pool",
-        "weight",
-        "strength",
-        f"groups div {LINKS_PER_SALT} + 1 AS node_salts",
-        f"group_size div {LINKS_PER_SALT} + 1 AS pool_salts",
-        "pmod(xxhash64(pool), node_salts) AS node_salt",
-        "pmod(xxhash64(node), pool_salts) AS pool_salt",
-    )
-
-
-def _partitioned(links: DataFrame, end: str) -> AbstractContextManager[DataFrame]:
+    wide = f"group_size > {_MOST_UNPOOLED_MEMBERS}"
+    members = shared.where("node IS NOT NULL")
+    nodes = members.groupBy("node").agg(F.expr("sum(group_size - 1) AS strength"), F.expr(f"count_if({wide}) AS pools"))
+    ties = narrow_ties(members, _MOST_UNPOOLED_MEMBERS).where("node <> other")
+    private = nodes.selectExpr("node", "concat('n', node) AS pool", "-pools AS weight", "true AS gives", "strength")
+    common = members.where(wide).selectExpr("node", "concat('g', group) AS pool", "1L AS weight", "true AS gives")
+    direct = ties.selectExpr("node", "concat('n', other) AS pool", "weight", "false AS gives")
+    return private.unionByName(common.unionByName(direct), allowMissingColumns=True)
+
+
+@contextmanager
+def _partitioned(links: DataFrame, end: str) -> Iterator[_End]:
     """The links, shuffled and sorted once for all joins on this end. Lost partitions are read again from `links`."""
-    key = [end, f"{end}_salt"]
-    return cached(links.repartition(links.count() // _LINKS_PER_TASK + 1, *key).sortWithinPartitions(*key))
+    count, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+    # A single partition doesn't count as partitioned by key, so joins would shuffle it again in every step.
+    partitions = max(count // _LINKS_PER_TASK + 1, min(count // _LINKS_WORTH_A_CORE, cores), 2)
+    hubs = stored_copy(links.groupBy(end).agg(F.expr(f"count(*) div {LINKS_PER_SALT} + 1 AS salts")).where("salts > 1"))
+    leaving, key = links.where("gives") if end == "node" else links, [end]
+    if hubs.isEmpty():
+        hubs = None
+    else:
+        salt = F.expr("pmod(xxhash64(node, pool), coalesce(salts, 1))")
+        leaving = leaving.join(F.broadcast(hubs), end, "left").withColumn("salt", salt).drop("salts")
+        key.append("salt")
+    with cached(leaving.repartition(partitions, *key).sortWithinPartitions(*key)) as kept:
+        yield _End(end, kept, partitions, hubs)
+
+
+def _gathered(flows: DataFrame, end: _End) -> GroupedData:
+    """Group what arrives at an end in the partitions of its links, so that the next join needs no shuffle.
+
+    What a hub gets is too much for one task, so if there are any, flows are first summed where they arise.
+    """
+    return (flows.repartition(end.partitions, end.name) if end.hubs is None else flows).groupBy(end.name)
 
 
-def _along_links(values: DataFrame, links: DataFrame, end: str) -> DataFrame:
-    """Join one row per `node` or `pool` to its links. A row with very many is copied once for each salt."""
-    copies = values.selectExpr(f"* EXCEPT ({end}_salts)", f"explode(sequence(0, {end}_salts - 1)) AS {end}_salt")
-    return links.join(copies, [end, f"{end}_salt"])
+def _along_links(values: DataFrame, end: _End) -> DataFrame:
+    """Join one row per `node` or `pool` to its links. The row of a hub is copied once for each salt."""
+    if end.hubs is None:
+        return end.links.join(values.hint("merge"), end.name)
+    salted = values.join(F.broadcast(end.hubs), end.name, "left")
+    copies = salted.selectExpr("* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
+    return end.links.join(copies.hint("merge"), [end.name, "salt"])
 
 
-def _step(state: DataFrame, by_node: DataFrame, by_pool: DataFrame, boost: float) -> DataFrame:
+def _step(state: DataFrame, by_node: _End, by_pool: _End, damping: float, boost: float) -> DataFrame:
     """One step: `plain` is the result of power iteration, and `share` overshoots it by `boost`."""
-    given = _along_links(state, by_node, "node").groupBy("pool")
-    pools = given.agg(
-        F.expr("max(pool_salts) AS pool_salts"),
-        F.expr("sum(share) AS pooled"),
-        F.expr("sum(last_share) AS pooled_before"),
+    given = _along_links(state, by_node).selectExpr("pool", "share", "IF(strength IS NULL, NULL, last_share) AS older")
+    pools = _gathered(given, by_pool).agg(F.expr("sum(share) AS pooled"), F.expr("max(older) AS older"))
+    drawn = _along_links(pools, by_pool).selectExpr(
+        "node",
+        "strength",
+        "weight * pooled AS flow",
+        "IF(strength IS NULL, NULL, pooled) AS last_share",
+        "IF(strength IS NULL, NULL, older) AS older",
     )
-    drawn = _along_links(pools, by_pool, "pool").groupBy("node")
-    plain = "(sum(weight * pooled) + 1D / max(strength))"
-    older = "max(IF(strength IS NULL, NULL, pooled_before))"
-    return drawn.agg(
-        F.expr("max(node_salts) AS node_salts"),
-        F.expr("max(IF(strength IS NULL, NULL, pooled)) AS last_share"),
+    plain = f"({damping}D * sum(flow) + 1) / max(strength)"
+    return _gathered(drawn, by_node).agg(
+        F.expr("max(last_share) AS last_share"),
         F.expr(f"{plain} AS plain"),
-        F.expr(f"{older} + {boost}D * ({plain} - {older}) AS share"),
+        F.expr(f"max(older) + {boost}D * ({plain} - max(older)) AS share"),
     )
 
 
